@@ -76,7 +76,7 @@ def _decimal_overflow(c: Column, precision: int, scale: int) -> Column:
     ``try_cast`` to the declared decimal rounds half up and gives null exactly when
     the value does not fit (NaN and infinity included).
     """
-    return c.isNotNull() & F.try_cast(c, f"decimal({precision},{scale})").isNull()
+    return c.isNotNull() & c.try_cast(f"decimal({precision},{scale})").isNull()
 
 
 def conformance_errors(clean: DataFrame, id_cols: tuple[str, ...] = ("id", "source_file", "line_no")) -> DataFrame:

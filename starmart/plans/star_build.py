@@ -86,7 +86,7 @@ def clean_loans(raw: DataFrame, spec: loans.RefreshSpec = loans.RefreshSpec(), s
             raise MissingDimensionField(f"order column lost to pruning: {c}")
     complete = drop_null_rows(raw.select(*kept))
     parsed = parse_fields(complete, (spec.date_field,), spec.percent_fields, strict=strict)
-    star_cols = list(spec.order) + [c for c in loans.REQUIRED_FIELDS if c in kept]
+    star_cols = [c for c in ("id",) if c in kept] + list(spec.order) + [c for c in loans.REQUIRED_FIELDS if c in kept]
     rows = materialize(select_available(parsed, star_cols))
     return CleanLoans(raw=raw, plan=plan, kept=kept, rows=rows, clean_row_count=rows.count())
 
