@@ -77,3 +77,32 @@ def nan_to_null(c: str | Column) -> Column:
     """Floating NaN becomes null; other values pass through."""
     col = _col(c)
     return F.when(~F.isnan(col), col)
+
+
+def full_casefold_normal_form(c: str | Column, collapse_inner: bool = False) -> Column:
+    """Trim, optionally collapse inner white space, and apply full Unicode case folding.
+
+    Full folding (``'Straße'`` -> ``'strasse'``) has no JVM built-in, so this is an
+    Arrow-batched pandas UDF. Callers apply it to *distinct* raw values only, after
+    an aggregation, so its cost follows the number of distinct values, not of rows.
+    The function body is self-contained so that it ships to Python workers by value.
+    """
+    from pyspark.sql.functions import pandas_udf
+
+    @pandas_udf("string")
+    def fold(values):
+        import re
+
+        import pandas as pd
+
+        def one(v):
+            if v is None or (isinstance(v, float) and v != v):
+                return None
+            t = v.strip()
+            if collapse_inner:
+                t = re.sub(r"\s+", " ", t)
+            return t.casefold()
+
+        return pd.Series([one(v) for v in values], dtype="object")
+
+    return fold(_col(c))

@@ -2,27 +2,35 @@
 
 ``sequence_ids`` numbers rows 0..n-1 (plus a start) in the order of some columns:
 
-1. A scan-side tiebreak (``monotonically_increasing_id`` taken before any shuffle,
-   so it is deterministic for a file scan) makes every sort key unique. Without it
-   a hot key -- say one file line repeated for a third of the table -- could not be
-   split by the range partitioner.
+1. A scan-side tiebreak (``monotonically_increasing_id``) makes every sort key
+   unique, so the range partitioner can split even a hot key -- say one file line
+   repeated for a third of the table.
 2. ``repartitionByRange`` cuts the ordered key space into N contiguous ranges,
    and ``sortWithinPartitions`` orders each range.
 3. ``monotonically_increasing_id`` read right after the sort is
    ``(partition << 33) + position``, i.e. the row's rank inside its range.
-4. A grouped count per partition gives at most N rows; a cumulative sum over
-   them gives each range's offset. That table is bounded by N, so broadcasting it
-   is safe at any data size.
+4. The ranged frame is stored once, then counted per partition: at most N small
+   rows reach the driver, which turns them into offsets. The offsets enter the
+   plan as a literal array, so numbering needs no join and no second shuffle.
 
-Cost: one sampling job, one range shuffle and a sort -- the same work as an
+The ranged frame is checkpointed when the input order is not reproducible (for
+example the output of an aggregation), so the counts and the numbered rows come
+from the same stored data even if executors are lost. For a stable input (a
+file scan or a checkpoint) a persist is enough: any lost block is recomputed
+identically.
+
+Cost: one sampling job, one range shuffle and a sort -- the work of an
 ``ORDER BY`` -- and nothing funnels through one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.session import materialize
+
 _POSITION_BITS = 33
 
 
@@ -38,26 +46,29 @@ def sequence_ids(
     id_col: str,
     start: int = 0,
     num_partitions: int | None = None,
+    stable_input: bool = False,
 ) -> DataFrame:
     """Add ``id_col`` = start + rank of the row by ``order_cols`` (ties in any order)."""
     n = _partitions(df, num_partitions)
-    tagged = df.withColumn("_tie", F.monotonically_increasing_id())
+    keys = [F.col(c).asc_nulls_first() for c in order_cols]
     ranged = (
-        tagged.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in order_cols], F.col("_tie"))
-        .sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in order_cols], "_tie")
+        df.withColumn("_tie", F.monotonically_increasing_id())
+        .repartitionByRange(n, *keys, F.col("_tie"))
+        .sortWithinPartitions(*keys, "_tie")
         .withColumn("_mid", F.monotonically_increasing_id())
-        .withColumn("_part", F.shiftright(F.col("_mid"), _POSITION_BITS))
-        .withColumn("_pos", F.col("_mid").bitwiseAND((1 << _POSITION_BITS) - 1))
-    )
-    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.select(
-        "_part",
-        (F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
-    ).fillna(0, subset=["_offset"])
-    numbered = ranged.join(F.broadcast(offsets), "_part").withColumn(
-        id_col, (F.col("_offset") + F.col("_pos") + F.lit(start)).cast("bigint")
     )
-    return numbered.drop("_tie", "_mid", "_part", "_pos", "_offset")
+    ranged = ranged.persist(StorageLevel.MEMORY_AND_DISK) if stable_input else materialize(ranged)
+    part = F.shiftright(F.col("_mid"), _POSITION_BITS)
+    sizes = {int(r[0]): int(r[1]) for r in ranged.groupBy(part).count().collect()}
+    offsets, total = [], 0
+    for p in range(max(sizes, default=-1) + 1):
+        offsets.append(total)
+        total += sizes.get(p, 0)
+    if not offsets:
+        return ranged.withColumn(id_col, F.lit(None).cast("bigint")).drop("_tie", "_mid")
+    offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), (part + 1).cast("int"))
+    position = F.col("_mid").bitwiseAND((1 << _POSITION_BITS) - 1)
+    return ranged.withColumn(id_col, (offset + position + F.lit(start)).cast("bigint")).drop("_tie", "_mid")
 
 
 def first_appearance_ids(
@@ -78,3 +89,32 @@ def first_appearance_ids(
     expanded = firsts.select(value_col, *[F.col(f"_first.{c}").alias(f"_first_{c}") for c in order_cols])
     numbered = sequence_ids(expanded, [f"_first_{c}" for c in order_cols], id_col, start)
     return numbered.select(value_col, id_col)
+
+
+def with_previous(
+    df: DataFrame,
+    group_cols: list[str],
+    order_cols: list[str],
+    carry: list[str],
+    prefix: str = "prev_",
+) -> DataFrame:
+    """Add the ``carry`` columns of the previous row of the same group in ``order_cols`` order.
+
+    Equivalent to ``lag(c).over(Window.partitionBy(group_cols).orderBy(order_cols))``,
+    but skew-proof: rows are numbered in (group, order) order by
+    :func:`sequence_ids`, and each row joins the row numbered one less. The join
+    key is unique, so no group -- however hot -- lands in a single task. A
+    previous row from another group yields nulls.
+    """
+    seq = sequence_ids(df, group_cols + order_cols, "_seq")
+    prev = seq.select(
+        (F.col("_seq") + 1).alias("_seq"),
+        *[F.col(g).alias(f"_pg_{g}") for g in group_cols],
+        *[F.col(c).alias(f"{prefix}{c}") for c in carry],
+    )
+    joined = seq.join(prev, "_seq", "left")
+    same = F.lit(True)
+    for g in group_cols:
+        same = same & F.col(g).eqNullSafe(F.col(f"_pg_{g}"))
+    out = joined.withColumns({f"{prefix}{c}": F.when(same, F.col(f"{prefix}{c}")) for c in carry})
+    return out.drop("_seq", *[f"_pg_{g}" for g in group_cols])

@@ -49,9 +49,15 @@ def lookup_keys(df: DataFrame, dim: DataFrame, key: str, id_col: str) -> DataFra
     return join_small(df, dim.select(key, id_col), key, "left")
 
 
-def fact_identity(df: DataFrame, order_cols: list[str], id_col: str = "loan_fact_id", start: int = 1) -> DataFrame:
-    """A unique increasing id per row in ``order_cols`` order, from ``start``, without gaps."""
-    return sequence_ids(df, order_cols, id_col, start)
+def fact_identity(
+    df: DataFrame, order_cols: list[str], id_col: str = "loan_fact_id", start: int = 1, stable_input: bool = True
+) -> DataFrame:
+    """A unique increasing id per row in ``order_cols`` order, from ``start``, without gaps.
+
+    ``stable_input``: ``df`` is a scan or a checkpoint, so recomputing it yields the
+    same rows in the same order.
+    """
+    return sequence_ids(df, order_cols, id_col, start, stable_input=stable_input)
 
 
 def star_join(fact: DataFrame, dims: list[tuple[DataFrame, str]]) -> DataFrame:
