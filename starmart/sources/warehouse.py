@@ -50,11 +50,11 @@ class Warehouse:
         """
         path = self.location(table, version)
         df.write.mode("errorifexists").parquet(path)
-        self._point(table, path)
+        self.point(table, path)
         self.written.append(table)
         return self.read(table)
 
-    def _point(self, table: str, path: str) -> None:
+    def point(self, table: str, path: str) -> None:
         name = self.name(table)
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
