@@ -171,3 +171,22 @@ def with_full(lean: LeanStar, spark: SparkSession, source_dir: str):
         read_table(spark, source_dir, loans.STATUS_ATTRIBUTES),
         read_table(spark, source_dir, loans.OWNERSHIP_CODES),
     )
+
+
+def csv_star_refresh(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """The full refresh started from delivered CSV text: parse, type, prune, clean, build, write.
+
+    Records with more fields than their header are set aside; the declared text
+    types are applied (unconvertible values become null) before profiling.
+    """
+    from starmart.plans.csv_loads import parse_lines, typed_records
+    from starmart.plans.star_build import clean_loans, lean_star
+    from starmart.sources.csv_text import records_by_name
+
+    lines = read_table(spark, source_dir, loans.CSV_LINES)
+    records = typed_records(records_by_name(parse_lines(lines), loans.CSV_RECORD_COLUMNS))
+    star = lean_star(clean_loans(records))
+    wh = warehouse or Warehouse(spark)
+    written = write_lean_star(wh, star)
+    written.counts = run_counts(written)
+    return written.fact
