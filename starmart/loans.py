@@ -43,6 +43,48 @@ DATE_DIMENSION = ("issue_d", "issue_d_id", "issue_d_dim")
 FACT_TABLE = "loans_fact"
 STAR_TABLES = ["home_ownership_dim", "loan_status_dim", "issue_d_dim", "loans_fact"]
 
+#: Columns of the delivered listings table and whether each is floating point
+#: (where NaN counts as missing), in table order.
+LISTING_COLUMNS = [
+    ("id", False),
+    ("member_id", False),
+    ("source_file", False),
+    ("line_no", False),
+    ("loan_amnt", True),
+    ("funded_amnt", True),
+    ("funded_amnt_inv", True),
+    ("term", False),
+    ("int_rate", False),
+    ("installment", True),
+    ("grade", False),
+    ("sub_grade", False),
+    ("emp_title", False),
+    ("emp_length", False),
+    ("home_ownership", False),
+    ("annual_inc", True),
+    ("verification_status", False),
+    ("issue_d", False),
+    ("loan_status", False),
+    ("pymnt_plan", False),
+    ("purpose", False),
+    ("title", False),
+    ("desc", False),
+    ("zip_code", False),
+    ("addr_state", False),
+    ("dti", True),
+    ("delinq_2yrs", True),
+    ("earliest_cr_line", False),
+    ("revol_util", False),
+    ("mths_since_last_delinq", True),
+    ("mths_since_last_record", True),
+    ("next_pymnt_d", False),
+    ("last_pymnt_d", False),
+    ("application_type", False),
+    ("annual_inc_joint", True),
+    ("dti_joint", True),
+    ("settlement_status", False),
+]
+
 #: Texts that the delivered CSV files use for a missing value (compared exactly).
 MISSING_TOKENS = [
     "",

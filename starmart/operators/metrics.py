@@ -12,12 +12,33 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def mean(c: str | Column) -> Column:
-    """sum / count as a double; exact sum first, one division at the end."""
-    col = F.col(c) if isinstance(c, str) else c
+#: Scale used to sum floating inputs exactly (rates and amounts carry far fewer digits).
+EXACT_SCALE = 10
+
+
+def _as_exact(col: Column, decimal_input: bool) -> Column:
+    return col if decimal_input else col.cast(f"decimal(38,{EXACT_SCALE})")
+
+
+def mean(c: str | Column, decimal_input: bool = True) -> Column:
+    """sum / count as a double; an exact (decimal) sum first, one division at the end.
+
+    The result does not depend on how rows were split across tasks.
+    """
+    col = _as_exact(F.col(c) if isinstance(c, str) else c, decimal_input)
     return F.try_divide(F.sum(col).cast("double"), F.count(col).cast("double"))
 
 
+def stddev_sample(c: str | Column) -> Column:
+    """Sample standard deviation (null for fewer than two values).
+
+    Spark's built-in moment aggregate merges partial (count, mean, M2) states, which
+    stays numerically stable and gives exactly 0 for identical values.
+    """
+    col = F.col(c) if isinstance(c, str) else c
+    return F.stddev_samp(col.cast("double"))
+
+
 def amount_metrics() -> list[Column]:
     loan, funded = F.col("loan_amnt"), F.col("funded_amnt")
     return [
@@ -28,7 +49,7 @@ def amount_metrics() -> list[Column]:
         mean(funded).alias("avg_funded_amount"),
         F.min(loan).alias("min_loan_amount"),
         F.max(loan).alias("max_loan_amount"),
-        F.stddev_samp(loan.cast("double")).alias("stddev_loan_amount"),
+        stddev_sample(loan).alias("stddev_loan_amount"),
     ]
 
 
@@ -38,7 +59,7 @@ def rate_metrics() -> list[Column]:
         mean(rate).alias("avg_interest_rate"),
         F.min(rate).alias("min_interest_rate"),
         F.max(rate).alias("max_interest_rate"),
-        F.stddev_samp(rate.cast("double")).alias("stddev_interest_rate"),
+        stddev_sample(rate).alias("stddev_interest_rate"),
     ]
 
 
@@ -54,9 +75,9 @@ def payment_metrics() -> list[Column]:
 def funding_metrics() -> list[Column]:
     ratio = F.col("funding_ratio")
     return [
-        F.avg(ratio.cast("double")).alias("avg_funding_ratio"),
+        mean(ratio).alias("avg_funding_ratio"),
         F.count_if(ratio == 1).alias("fully_funded_count"),
-        F.avg(F.col("monthly_payment_ratio").cast("double")).alias("avg_payment_to_loan_ratio"),
+        mean("monthly_payment_ratio").alias("avg_payment_to_loan_ratio"),
     ]
 
 

@@ -126,5 +126,5 @@ def numeric_summary(df: DataFrame, column: str) -> DataFrame:
         F.count_if(c > 0).alias("positive_count"),
         F.min(c).cast("double").alias("min_amount"),
         F.max(c).cast("double").alias("max_amount"),
-        F.avg(c).cast("double").alias("mean_amount"),
+        F.try_divide(F.sum(c.cast("decimal(38,10)")).cast("double"), F.count(c).cast("double")).alias("mean_amount"),
     )

@@ -324,3 +324,19 @@ def quality_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
         out = out.unionByName(p)
     return out
 
+
+
+def orphan_fact_keys(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Stored fact rows whose non-null dimension id has no dimension row (empty when consistent)."""
+    from starmart.operators.star import orphan_keys
+
+    wh = warehouse or Warehouse(spark)
+    stored = write_full_star(wh, load_full_star(spark, source_dir, batch_id=wh.run))
+    return orphan_keys(
+        stored.fact,
+        [
+            (stored.ownership_dim, "home_ownership_id"),
+            (stored.status_dim, "loan_status_id"),
+            (stored.date_dim, "issue_d_id"),
+        ],
+    )

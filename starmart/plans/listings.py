@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starmart import loans
 from starmart.functions.text import full_casefold_normal_form, month_year_date, percent_fraction, strip_spaces
+from starmart.operators import metrics as M
 from starmart.operators.profile import present
 from starmart.sources.tables import read_table
 
@@ -84,8 +85,8 @@ def grade_state_portfolio(spark: SparkSession, source_dir: str) -> DataFrame:
         .groupBy("grade", "addr_state")
         .agg(
             F.count(F.lit(1)).cast("bigint").alias("loan_count"),
-            F.sum(amount).cast("double").alias("total_amount"),
-            F.avg(percent_fraction("int_rate")).alias("avg_rate"),
+            F.sum(amount.cast(f"decimal(38,{M.EXACT_SCALE})")).cast("double").alias("total_amount"),
+            M.mean(percent_fraction("int_rate"), decimal_input=False).alias("avg_rate"),
             F.count_if(charged_off()).alias("_co"),
         )
         .withColumn("charged_off_share", F.col("_co") / F.col("loan_count"))

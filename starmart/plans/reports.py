@@ -16,7 +16,7 @@ from starmart import loans
 from starmart.functions.calendar import calendar_columns, fiscal_calendar
 from starmart.operators import metrics as M
 from starmart.operators.star import join_small
-from starmart.plans.star_build import LEAN_STAR_SQL, FullStar, LeanStar, load_full_star, load_lean_star
+from starmart.plans.star_build import FULL_STAR_SQL, LEAN_STAR_SQL, FullStar, LeanStar, load_full_star, load_lean_star
 from starmart.sources.tables import read_table
 
 TREND_KEYS = ["year", "month", "month_name", "quarter", "fiscal_year", "fiscal_quarter"]
@@ -90,12 +90,15 @@ def monthly_trends_report(
     ``status_flags`` maps loan_status to is_performing (exact text; unmapped -> null).
     """
     ids = ["issue_d_id", "home_ownership_id", "loan_status_id"]
+    # Exact decimal partial sums: the report does not depend on how rows were split.
+    amount = F.col("loan_amnt").cast(f"decimal(38,{M.EXACT_SCALE})")
+    rate = F.col("int_rate").cast(f"decimal(38,{M.EXACT_SCALE})")
     pre = fact.groupBy(*ids).agg(
         F.count(F.lit(1)).alias("_n"),
-        F.sum("loan_amnt").alias("_amt"),
-        F.count("loan_amnt").alias("_amt_n"),
-        F.sum("int_rate").alias("_rate"),
-        F.count("int_rate").alias("_rate_n"),
+        F.sum(amount).alias("_amt"),
+        F.count(amount).alias("_amt_n"),
+        F.sum(rate).alias("_rate"),
+        F.count(rate).alias("_rate_n"),
     )
     status = join_small(status_dim.select("loan_status_id", "loan_status"), status_flags.select("loan_status", "is_performing"), "loan_status", "left")
     grouped = (
@@ -105,9 +108,9 @@ def monthly_trends_report(
         .groupBy("issue_d")
         .agg(
             F.sum("_n").alias("loan_count"),
-            F.sum("_amt").alias("total_volume"),
-            F.try_divide(F.sum("_amt"), F.sum("_amt_n").cast("double")).alias("avg_loan_size"),
-            F.try_divide(F.sum("_rate"), F.sum("_rate_n").cast("double")).alias("avg_rate"),
+            F.sum("_amt").cast("double").alias("total_volume"),
+            F.try_divide(F.sum("_amt").cast("double"), F.sum("_amt_n").cast("double")).alias("avg_loan_size"),
+            F.try_divide(F.sum("_rate").cast("double"), F.sum("_rate_n").cast("double")).alias("avg_rate"),
             *[F.sum(F.when(F.col("home_ownership") == v, F.col("_n")).otherwise(0)).alias(k) for k, v in OWNERSHIP_COUNTS.items()],
             F.sum(F.when(F.col("is_performing"), F.col("_n")).otherwise(0)).alias("performing_loans"),
             F.sum(F.when(~F.col("is_performing"), F.col("_n")).otherwise(0)).alias("non_performing_loans"),
@@ -293,7 +296,7 @@ def fiscal_quarter_portfolio(spark: SparkSession, source_dir: str) -> DataFrame:
             F.sum("loan_amnt").alias("total_loan_amount"),
             M.mean("int_rate").alias("avg_interest_rate"),
             F.sum("installment").alias("total_monthly_payment"),
-            F.avg(F.col("funding_ratio").cast("double")).alias("avg_funding_ratio"),
+            M.mean("funding_ratio").alias("avg_funding_ratio"),
             F.count_if(F.col("is_performing")).alias("performing_loans"),
         )
         .withColumn("performing_rate", M.performing_rate())
@@ -339,3 +342,115 @@ SELECT year(issue_d)::INTEGER AS year, month(issue_d)::INTEGER AS month, strftim
 FROM m
 WINDOW w AS (ORDER BY issue_d)
 """
+
+
+LATEST_TRENDS_SQL = (
+    "SELECT year, month, loan_count, loan_count_change, total_volume, volume_change, avg_rate, rate_change, "
+    "performing_rate FROM (" + MONTHLY_TRENDS_SQL + ") ORDER BY year DESC, month DESC"
+)
+
+_CALENDAR_SQL = """year(issue_d)::INTEGER AS year, quarter(issue_d)::INTEGER AS quarter, month(issue_d)::INTEGER AS month,
+       strftime(issue_d, '%B') AS month_name,
+       (CASE WHEN month(issue_d) >= 4 THEN year(issue_d) ELSE year(issue_d) - 1 END)::INTEGER AS fiscal_year,
+       (((month(issue_d) + 8) % 12) // 3 + 1)::INTEGER AS fiscal_quarter"""
+
+#: Portfolio summary per ownership, status and issue month.
+LOAN_SUMMARY_SQL = "WITH " + FULL_STAR_SQL + """,
+g AS (
+  SELECT home_ownership, home_ownership_desc, loan_status, status_category, is_performing, issue_d,
+         count(*) AS loan_count, sum(loan_amnt) AS total_loan_amount, sum(funded_amnt) AS total_funded_amount,
+         CAST(sum(loan_amnt) AS DOUBLE) / count(loan_amnt) AS avg_loan_amount,
+         CAST(sum(funded_amnt) AS DOUBLE) / count(funded_amnt) AS avg_funded_amount,
+         min(loan_amnt) AS min_loan_amount, max(loan_amnt) AS max_loan_amount,
+         stddev_samp(CAST(loan_amnt AS DOUBLE)) AS stddev_loan_amount,
+         CAST(sum(int_rate) AS DOUBLE) / count(int_rate) AS avg_interest_rate,
+         min(int_rate) AS min_interest_rate, max(int_rate) AS max_interest_rate,
+         stddev_samp(CAST(int_rate AS DOUBLE)) AS stddev_interest_rate,
+         sum(installment) AS total_monthly_payment,
+         CAST(sum(installment) AS DOUBLE) / count(installment) AS avg_monthly_payment,
+         sum(annual_payment_amount) AS total_annual_payment,
+         avg(funding_ratio) AS avg_funding_ratio,
+         count(*) FILTER (WHERE funding_ratio = 1) AS fully_funded_count,
+         avg(monthly_payment_ratio) AS avg_payment_to_loan_ratio
+  FROM star_rows
+  GROUP BY home_ownership, home_ownership_desc, loan_status, status_category, is_performing, issue_d
+)
+SELECT home_ownership, home_ownership_desc, loan_status, status_category, is_performing,
+       """ + _CALENDAR_SQL + """,
+       loan_count::BIGINT AS loan_count, loan_count::DOUBLE / sum(loan_count) OVER () AS loan_percentage,
+       total_loan_amount::DECIMAL(28,2) AS total_loan_amount, total_funded_amount::DECIMAL(28,2) AS total_funded_amount,
+       avg_loan_amount, avg_funded_amount, min_loan_amount, max_loan_amount, stddev_loan_amount,
+       avg_interest_rate, min_interest_rate, max_interest_rate, stddev_interest_rate,
+       total_monthly_payment::DECIMAL(28,2) AS total_monthly_payment, avg_monthly_payment,
+       total_annual_payment::DECIMAL(31,2) AS total_annual_payment,
+       avg_funding_ratio, fully_funded_count::BIGINT AS fully_funded_count, avg_payment_to_loan_ratio
+FROM g
+"""
+
+SUMMARY_FOR_YEAR_SQL = (
+    "SELECT home_ownership, loan_status, month, loan_count, loan_percentage, total_loan_amount FROM ("
+    + LOAN_SUMMARY_SQL
+    + ") WHERE year = 2016 ORDER BY total_loan_amount DESC"
+)
+
+STAR_JOIN_ROWS_SQL = "WITH " + FULL_STAR_SQL + """
+SELECT loan_fact_id::BIGINT AS loan_fact_id, home_ownership, loan_status, status_category, is_performing, issue_d,
+       loan_amnt, funded_amnt, int_rate, installment
+FROM star_rows
+"""
+
+SAMPLE_STAR_SQL = (
+    "SELECT loan_fact_id, loan_amnt, home_ownership, loan_status, issue_d FROM ("
+    + STAR_JOIN_ROWS_SQL
+    + ") ORDER BY loan_fact_id LIMIT 5"
+)
+
+AMOUNT_METRICS_BY_STATUS_SQL = "WITH " + FULL_STAR_SQL + """
+SELECT loan_status, count(*)::BIGINT AS loan_count, sum(loan_amnt)::DECIMAL(28,2) AS total_loan_amount,
+       sum(funded_amnt)::DECIMAL(28,2) AS total_funded_amount,
+       CAST(sum(loan_amnt) AS DOUBLE) / count(loan_amnt) AS avg_loan_amount,
+       CAST(sum(funded_amnt) AS DOUBLE) / count(funded_amnt) AS avg_funded_amount,
+       min(loan_amnt) AS min_loan_amount, max(loan_amnt) AS max_loan_amount,
+       stddev_samp(CAST(loan_amnt AS DOUBLE)) AS stddev_loan_amount
+FROM star_rows GROUP BY loan_status
+"""
+
+RATE_METRICS_BY_TERM_SQL = "WITH " + FULL_STAR_SQL + """
+SELECT term, count(*)::BIGINT AS loan_count, CAST(sum(int_rate) AS DOUBLE) / count(int_rate) AS avg_interest_rate,
+       min(int_rate) AS min_interest_rate, max(int_rate) AS max_interest_rate,
+       stddev_samp(CAST(int_rate AS DOUBLE)) AS stddev_interest_rate
+FROM typed_fact GROUP BY term
+"""
+
+PAYMENT_METRICS_BY_OWNERSHIP_SQL = "WITH " + FULL_STAR_SQL + """
+SELECT home_ownership, sum(installment)::DECIMAL(28,2) AS total_monthly_payment,
+       CAST(sum(installment) AS DOUBLE) / count(installment) AS avg_monthly_payment,
+       sum(annual_payment_amount)::DECIMAL(31,2) AS total_annual_payment
+FROM star_rows GROUP BY home_ownership
+"""
+
+FUNDING_METRICS_BY_MONTH_SQL = "WITH " + FULL_STAR_SQL + """
+SELECT issue_d, avg(funding_ratio) AS avg_funding_ratio,
+       (count(*) FILTER (WHERE funding_ratio = 1))::BIGINT AS fully_funded_count,
+       avg(monthly_payment_ratio) AS avg_payment_to_loan_ratio
+FROM star_rows GROUP BY issue_d
+"""
+
+PERFORMING_RATE_BY_OWNERSHIP_SQL = "WITH " + FULL_STAR_SQL + """
+SELECT home_ownership, count(*)::BIGINT AS loan_count,
+       (count(*) FILTER (WHERE is_performing))::BIGINT AS performing_loans,
+       (count(*) FILTER (WHERE NOT is_performing))::BIGINT AS non_performing_loans,
+       (count(*) FILTER (WHERE is_performing))::DOUBLE / count(*) AS performing_rate
+FROM star_rows GROUP BY home_ownership
+"""
+
+FISCAL_QUARTER_PORTFOLIO_SQL = "WITH " + FULL_STAR_SQL + """
+SELECT (CASE WHEN month(issue_d) >= 4 THEN year(issue_d) ELSE year(issue_d) - 1 END)::INTEGER AS fiscal_year,
+       (((month(issue_d) + 8) % 12) // 3 + 1)::INTEGER AS fiscal_quarter,
+       count(*)::BIGINT AS loan_count, sum(loan_amnt)::DECIMAL(28,2) AS total_loan_amount,
+       CAST(sum(int_rate) AS DOUBLE) / count(int_rate) AS avg_interest_rate,
+       sum(installment)::DECIMAL(28,2) AS total_monthly_payment,
+       avg(funding_ratio) AS avg_funding_ratio,
+       (count(*) FILTER (WHERE is_performing))::DOUBLE / count(*) AS performing_rate
+FROM star_rows GROUP BY ALL
+"""

@@ -278,27 +278,38 @@ def write_full_star(warehouse: Warehouse, star: FullStar) -> FullStar:
 #: Clean loan rows: columns at most 30% null and with at most 26 nulls (NaN counts
 #: as null) survive; rows with a null in any surviving column are dropped; then
 #: issue_d becomes a date, int_rate a fraction, and _ord the file order.
-CLEAN_LOANS_SQL = """
-src AS (SELECT *, row_number() OVER () AS _rid FROM loan_listings),
-flags AS (
-  SELECT _rid,
-         COLUMNS(* EXCLUDE (_rid)) IS NULL
-         OR coalesce(CASE WHEN typeof(COLUMNS(* EXCLUDE (_rid))) IN ('DOUBLE', 'FLOAT')
-                          THEN isnan(TRY_CAST(COLUMNS(* EXCLUDE (_rid)) AS DOUBLE)) END, false)
-  FROM src
-),
-cells AS (UNPIVOT flags ON COLUMNS(* EXCLUDE (_rid)) INTO NAME col VALUE miss),
-prof AS (SELECT col, count(*) FILTER (WHERE miss) AS nulls, count(*) AS n FROM cells GROUP BY col),
-kept AS (SELECT col FROM prof WHERE nulls * 100.0 / n <= 30 AND nulls <= 26),
-bad AS (SELECT DISTINCT _rid FROM cells JOIN kept USING (col) WHERE miss),
+def _missing_sql(name: str, floating: bool) -> str:
+    quoted = f'"{name}"'
+    # NaN is tested on the text form: column statistics never hold NaN, and a
+    # plan may otherwise fold isnan() to false from them.
+    nan = f"lower(CAST({quoted} AS VARCHAR)) IN ('nan', '-nan')"
+    return f"({quoted} IS NULL OR {nan})" if floating else f"({quoted} IS NULL)"
+
+
+#: One row: the listing row count and, per column, its missing count and whether
+#: the two pruning rules keep it.
+LISTING_NULLS_SQL = (
+    "nulls AS (SELECT count(*) AS _rows, "
+    + ", ".join(f'count(*) FILTER (WHERE {_missing_sql(n, f)}) AS "n_{n}"' for n, f in loans.LISTING_COLUMNS)
+    + " FROM loan_listings),\n"
+    + "kept AS (SELECT "
+    + ", ".join(f'("n_{n}" * 100.0 / _rows <= 30 AND "n_{n}" <= 26) AS "k_{n}"' for n, _ in loans.LISTING_COLUMNS)
+    + " FROM nulls)"
+)
+
+#: True for rows with no missing value in a kept column.
+_COMPLETE_SQL = "NOT (" + " OR ".join(f'("k_{n}" AND {_missing_sql(n, f)})' for n, f in loans.LISTING_COLUMNS) + ")"
+
+CLEAN_LOANS_SQL = LISTING_NULLS_SQL + """,
+flagged AS (SELECT loan_listings.*, """ + _COMPLETE_SQL + """ AS _complete FROM loan_listings, kept),
 parsed AS (
-  SELECT src.*,
+  SELECT src.* EXCLUDE (_complete),
          make_date(CAST(substr(issue_d, 5, 4) AS INTEGER),
                    list_position(['jan','feb','mar','apr','may','jun','jul','aug','sep','oct','nov','dec'],
                                  lower(substr(issue_d, 1, 3))), 1) AS issue_date,
          CAST(regexp_replace(trim(int_rate), '%+$', '') AS DOUBLE) / 100 AS rate,
          dense_rank() OVER (ORDER BY source_file, line_no) AS _ord
-  FROM src WHERE _rid NOT IN (SELECT _rid FROM bad)
+  FROM flagged AS src WHERE _complete
 )
 """
 
@@ -311,7 +322,7 @@ status_dim AS (SELECT loan_status, row_number() OVER (ORDER BY min(_ord)) - 1 AS
 date_dim AS (SELECT issue_date AS issue_d, row_number() OVER (ORDER BY min(_ord)) - 1 AS issue_d_id
              FROM parsed GROUP BY issue_date),
 fact AS (
-  SELECT p._ord, p._rid, p.id, p.source_file, p.line_no, p.application_type, p.loan_amnt, p.funded_amnt, p.term,
+  SELECT p._ord, p.id, p.source_file, p.line_no, p.application_type, p.loan_amnt, p.funded_amnt, p.term,
          p.rate AS int_rate, p.installment, o.home_ownership_id, s.loan_status_id, d.issue_d_id
   FROM parsed p
   LEFT JOIN own_dim o USING (home_ownership)
@@ -326,3 +337,33 @@ SELECT application_type, loan_amnt, funded_amnt, term, int_rate, installment,
        issue_d_id::BIGINT AS issue_d_id
 FROM fact
 """
+
+#: The declared full fact (decimals, identity key, derived measures) and the star
+#: rows joined to the enriched dimensions, over LEAN_STAR_SQL.
+FULL_STAR_SQL = LEAN_STAR_SQL + """,
+full_fact AS (
+  SELECT row_number() OVER (ORDER BY _ord) AS loan_fact_id,
+         home_ownership_id, loan_status_id, issue_d_id, application_type,
+         CAST(loan_amnt AS DECIMAL(18,2)) AS loan_amnt, CAST(funded_amnt AS DECIMAL(18,2)) AS funded_amnt, term,
+         CAST(int_rate AS DECIMAL(8,6)) AS int_rate, CAST(installment AS DECIMAL(18,2)) AS installment,
+         id, source_file, line_no
+  FROM fact
+),
+typed_fact AS (
+  SELECT *,
+         CASE WHEN loan_amnt <> 0 THEN CAST(funded_amnt AS DOUBLE) / CAST(loan_amnt AS DOUBLE) END AS funding_ratio,
+         CASE WHEN loan_amnt <> 0 THEN CAST(installment AS DOUBLE) / CAST(loan_amnt AS DOUBLE) END AS monthly_payment_ratio,
+         installment * 12 AS annual_payment_amount
+  FROM full_fact
+),
+star_rows AS (
+  SELECT f.*, o.home_ownership, c.home_ownership_desc, s.loan_status, a.loan_status_desc, a.status_category,
+         a.is_performing, d.issue_d
+  FROM typed_fact f
+  JOIN own_dim o USING (home_ownership_id)
+  JOIN status_dim s USING (loan_status_id)
+  JOIN date_dim d USING (issue_d_id)
+  LEFT JOIN status_attributes a ON a.loan_status = s.loan_status
+  LEFT JOIN ownership_codes c ON c.home_ownership = o.home_ownership
+)
+"""
