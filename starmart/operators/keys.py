@@ -26,13 +26,16 @@ Cost: one sampling job, one range shuffle and a sort -- the work of an
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.session import materialize
 
 _POSITION_BITS = 33
 
+#: Largest frame numbered with a single ordered window (only after counting it).
+SMALL_ROWS = 100_000
+
 
 def _partitions(df: DataFrame, num_partitions: int | None) -> int:
     if num_partitions:
@@ -47,10 +50,21 @@ def sequence_ids(
     start: int = 0,
     num_partitions: int | None = None,
     stable_input: bool = False,
+    small_rows: int | None = None,
 ) -> DataFrame:
-    """Add ``id_col`` = start + rank of the row by ``order_cols`` (ties in any order)."""
-    n = _partitions(df, num_partitions)
+    """Add ``id_col`` = start + rank of the row by ``order_cols`` (ties in any order).
+
+    ``small_rows``: the frame's row count when the caller has counted it and it is
+    at most ``SMALL_ROWS``; numbering then uses a single ordered window instead of
+    the range-partitioned plan. Only valid when ``order_cols`` is unique.
+    """
     keys = [F.col(c).asc_nulls_first() for c in order_cols]
+    if small_rows is not None:
+        # Proven small (the caller counted it): one ordered window over at most
+        # ``SMALL_ROWS`` rows; the order key is unique, so ids are deterministic.
+        w = Window.orderBy(*keys)
+        return df.withColumn(id_col, (F.row_number().over(w) - 1 + F.lit(start)).cast("bigint"))
+    n = _partitions(df, num_partitions)
     ranged = (
         df.withColumn("_tie", F.monotonically_increasing_id())
         .repartitionByRange(n, *keys, F.col("_tie"))
@@ -86,8 +100,17 @@ def first_appearance_ids(
     """
     src = df if keep_nulls else df.where(F.col(value_col).isNotNull())
     firsts = src.groupBy(value_col).agg(F.min(F.struct(*order_cols)).alias("_first"))
-    expanded = firsts.select(value_col, *[F.col(f"_first.{c}").alias(f"_first_{c}") for c in order_cols])
-    numbered = sequence_ids(expanded, [f"_first_{c}" for c in order_cols], id_col, start)
+    expanded = materialize(
+        firsts.select(value_col, *[F.col(f"_first.{c}").alias(f"_first_{c}") for c in order_cols]), stable=True
+    )
+    rows = expanded.count()
+    numbered = sequence_ids(
+        expanded,
+        [f"_first_{c}" for c in order_cols],
+        id_col,
+        start,
+        small_rows=rows if rows <= SMALL_ROWS else None,
+    )
     return numbered.select(value_col, id_col)
 
 

@@ -33,15 +33,19 @@ def enrich_dimension(dim: DataFrame, attributes: DataFrame, key: str) -> DataFra
     return join_small(dim, attributes, key, "left")
 
 
-def sized_for_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """Count a (small, already materialised) side once to decide on broadcasting it."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "left", max_rows: int = BROADCAST_MAX_ROWS):
-    """Join, broadcasting ``small`` only when its measured size is within ``max_rows``."""
-    side = F.broadcast(small) if sized_for_broadcast(small, max_rows) else small
-    return big.join(side, on, how)
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "left", rows: int | None = None) -> DataFrame:
+    """Join a fact-sized frame to a dimension-sized one.
+
+    With ``rows`` (a count the caller already has) at most ``BROADCAST_MAX_ROWS``,
+    the small side is broadcast explicitly. Otherwise the choice is Spark's, from
+    measured sizes: the planner broadcasts a side whose file or cache statistics
+    are under ``spark.sql.autoBroadcastJoinThreshold``, and adaptive execution
+    re-checks the actual shuffle size at run time. Beyond that the join
+    shuffles both sides, and skewed keys are split by adaptive skew-join handling.
+    """
+    if rows is not None and rows <= BROADCAST_MAX_ROWS:
+        small = F.broadcast(small)
+    return big.join(small, on, how)
 
 
 def lookup_keys(df: DataFrame, dim: DataFrame, key: str, id_col: str) -> DataFrame:

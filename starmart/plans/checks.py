@@ -13,7 +13,18 @@ from starmart import loans
 from starmart.functions.rules import loan_business_rules, loan_range_rules
 from starmart.operators import profile as P
 from starmart.operators import quality as Q
-from starmart.plans.star_build import LeanStar, load_full_star, load_lean_star, write_full_star
+from starmart.plans.star_build import (
+    FULL_STAR_SQL,
+    LEAN_STAR_SQL,
+    LISTING_KEPT_CTE,
+    LISTING_NULLS_CTE,
+    LISTING_PROFILE_CTE,
+    LeanStar,
+    load_full_star,
+    load_lean_star,
+    missing_sql,
+    write_full_star,
+)
 from starmart.sources.tables import read_table
 from starmart.sources.warehouse import Warehouse
 
@@ -340,3 +351,183 @@ def orphan_fact_keys(spark: SparkSession, source_dir: str, warehouse: Warehouse
             (stored.date_dim, "issue_d_id"),
         ],
     )
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) stating what the checks return, for tests.
+
+_PCT = "null_count * 100.0::DOUBLE / _rows"
+
+NULL_PROFILE_SQL = "WITH " + LISTING_NULLS_CTE + ", " + LISTING_PROFILE_CTE + f"""
+SELECT column_name, position::INTEGER AS position, null_count::BIGINT AS null_count, {_PCT} AS null_pct FROM profile
+"""
+
+COLUMN_PRUNING_PLAN_SQL = "WITH " + LISTING_NULLS_CTE + ", " + LISTING_PROFILE_CTE + f"""
+SELECT column_name, position::INTEGER AS position, null_count::BIGINT AS null_count, {_PCT} AS null_pct,
+       {_PCT} <= 30 AS kept_by_pct, null_count <= 26 AS kept_by_count, ({_PCT} <= 30 AND null_count <= 26) AS kept
+FROM profile
+"""
+
+CRITICAL_MISSING_SQL = "WITH " + LISTING_NULLS_CTE + ", " + LISTING_PROFILE_CTE + f"""
+SELECT column_name, position::INTEGER AS position, {_PCT} AS null_pct FROM profile
+WHERE {_PCT} > 50 ORDER BY position LIMIT 5
+"""
+
+USABLE_COLUMNS_SQL = "WITH " + LISTING_NULLS_CTE + ", " + LISTING_PROFILE_CTE + f"""
+SELECT (count(*) FILTER (WHERE {_PCT} <= 30))::INTEGER AS usable_count,
+       count(*) FILTER (WHERE {_PCT} <= 30) > 5 AS passed
+FROM profile
+"""
+
+
+def _per_column_sql(expr) -> str:
+    """One row per listing column from one aggregate per column (``expr(name, floating)``)."""
+    aggs = ", ".join(f'{expr(n, f)} AS "v_{n}"' for n, f in loans.LISTING_COLUMNS)
+    rows = " UNION ALL ".join(
+        f"SELECT '{n}' AS column_name, \"v_{n}\" AS v FROM agg" for n, _ in loans.LISTING_COLUMNS
+    )
+    return f"WITH agg AS (SELECT {aggs} FROM loan_listings), cols AS ({rows})"
+
+
+def _distinct(n: str, floating: bool) -> str:
+    q = f'"{n}"'
+    return f"count(DISTINCT CASE WHEN NOT {missing_sql(n, floating)} THEN {q} END)"
+
+
+DISTINCT_VALUE_COUNTS_SQL = _per_column_sql(_distinct) + """
+SELECT column_name, v::BIGINT AS distinct_count FROM cols
+"""
+
+
+def _bytes(n: str, floating: bool) -> str:
+    q = f'"{n}"'
+    types = dict(loans.LISTING_COLUMNS)
+    text = n not in ("id", "member_id", "line_no") and not types[n]
+    return f"coalesce(sum(strlen({q})), 0)" if text else f"8 * count({q})"
+
+
+SIZE_PROFILE_SQL = _per_column_sql(_bytes) + """
+SELECT column_name, v::BIGINT AS logical_bytes, v::DOUBLE / sum(v) OVER () AS share FROM cols
+"""
+
+LOAN_AMOUNT_SUMMARY_SQL = """
+WITH v AS (SELECT CASE WHEN NOT isnan(loan_amnt) THEN loan_amnt END AS x FROM loan_listings)
+SELECT count(x)::BIGINT AS non_null_count, (count(*) FILTER (WHERE x > 0))::BIGINT AS positive_count,
+       min(x)::DOUBLE AS min_amount, max(x)::DOUBLE AS max_amount,
+       CAST(sum(CAST(x AS DECIMAL(38,10))) AS DOUBLE) / count(x) AS mean_amount
+FROM v
+"""
+
+INPUT_CONTRACT_SQL = """
+SELECT count(*)::BIGINT AS row_count,
+       (SELECT count(*) FROM duckdb_columns() WHERE table_name = 'loan_listings')::INTEGER AS column_count,
+       []::VARCHAR[] AS missing_required,
+       count(*) > 0 AS passed
+FROM loan_listings
+"""
+
+RANGE_COVERAGE_SQL = """
+WITH v AS (SELECT CASE WHEN NOT isnan(loan_amnt) THEN loan_amnt END AS x FROM loan_listings),
+a AS (SELECT count(x) AS n, count(*) FILTER (WHERE x BETWEEN 1000 AND 100000) AS k,
+             coalesce(bool_or(x > 0), false) AS pos FROM v)
+SELECT n::BIGINT AS non_null_count, k::BIGINT AS in_range_count,
+       CASE WHEN n > 0 THEN k * 100.0::DOUBLE / n END AS in_range_pct, pos AS any_positive,
+       pos AND coalesce(k * 100.0::DOUBLE / n > 50, false) AS passed
+FROM a
+"""
+
+RETENTION_RATE_SQL = "WITH " + LEAN_STAR_SQL + """
+SELECT (SELECT count(*) FROM loan_listings)::BIGINT AS raw_rows, count(*)::BIGINT AS clean_rows,
+       count(*) * 100.0::DOUBLE / (SELECT count(*) FROM loan_listings) AS retained_pct,
+       count(*) * 100.0::DOUBLE / (SELECT count(*) FROM loan_listings) >= 10 AS passed
+FROM parsed
+"""
+
+DIMENSION_CARDINALITY_SQL = "WITH " + LEAN_STAR_SQL + """
+SELECT 'home_ownership' AS dimension, (SELECT count(*) FROM own_dim)::BIGINT AS dimension_rows,
+       count(DISTINCT home_ownership)::BIGINT AS source_distinct,
+       (SELECT count(*) FROM own_dim) = count(DISTINCT home_ownership) AS passed FROM parsed
+UNION ALL
+SELECT 'loan_status', (SELECT count(*) FROM status_dim), count(DISTINCT loan_status),
+       (SELECT count(*) FROM status_dim) = count(DISTINCT loan_status) FROM parsed
+UNION ALL
+SELECT 'issue_d', (SELECT count(*) FROM date_dim), count(DISTINCT issue_date),
+       (SELECT count(*) FROM date_dim) = count(DISTINCT issue_date) FROM parsed
+"""
+
+FACT_INTEGRITY_SQL = "WITH " + LEAN_STAR_SQL + """
+SELECT (SELECT count(*) FROM parsed)::BIGINT AS prepared_rows, count(*)::BIGINT AS fact_rows,
+       (count(*) FILTER (WHERE home_ownership_id IS NULL))::BIGINT AS null_home_ownership_id,
+       (count(*) FILTER (WHERE loan_status_id IS NULL))::BIGINT AS null_loan_status_id,
+       (count(*) FILTER (WHERE issue_d_id IS NULL))::BIGINT AS null_issue_d_id,
+       count(*) = (SELECT count(*) FROM parsed) AND count(*) FILTER (WHERE home_ownership_id IS NULL
+         OR loan_status_id IS NULL OR issue_d_id IS NULL) = 0 AS passed
+FROM fact
+"""
+
+#: (rule name, SQL condition for a definite violation) in declared order.
+_RULES = [
+    ("loan_positive", "loan_amnt <= 0"),
+    ("funded_positive", "funded_amnt <= 0"),
+    ("funded_within_loan", "funded_amnt > loan_amnt"),
+    ("rate_in_unit_range", "(int_rate < 0 OR int_rate > 1)"),
+    ("installment_positive", "installment <= 0"),
+]
+_RANGES = [
+    ("loan_amount_range", "NOT (loan_amnt BETWEEN 1000 AND 100000)"),
+    ("interest_rate_range", "NOT (int_rate BETWEEN 0.01 AND 0.50)"),
+    ("funding_ratio_max", "funding_ratio > 1.0"),
+]
+
+BUSINESS_RULE_VIOLATIONS_SQL = "WITH " + FULL_STAR_SQL + "\n" + " UNION ALL ".join(
+    f"SELECT '{name}' AS rule_name, count(*)::BIGINT AS checked_rows, "
+    f"(count(*) FILTER (WHERE {cond}))::BIGINT AS violations FROM typed_fact"
+    for name, cond in _RULES
+)
+
+RANGE_RULE_WARNINGS_SQL = "WITH " + FULL_STAR_SQL + "\n" + " UNION ALL ".join(
+    f"SELECT '{name}' AS rule_name, (count(*) FILTER (WHERE {cond}))::BIGINT AS violations, "
+    f"count(*) FILTER (WHERE {cond}) > 0 AS warning FROM typed_fact"
+    for name, cond in _RANGES
+)
+
+_ISSUE = " OR ".join(f"coalesce({cond}, false)" for _, cond in _RULES)
+
+ISSUE_RATE_REPORT_SQL = "WITH " + FULL_STAR_SQL + f""",
+a AS (SELECT count(*) AS total, count(*) FILTER (WHERE {_ISSUE}) AS issues FROM typed_fact)
+SELECT total::BIGINT AS total_records, issues::BIGINT AS issue_records,
+       CASE WHEN total > 0 THEN round(issues * 100.0 / total, 2) END::DECIMAL(5,2) AS issue_percentage,
+       coalesce(round(issues * 100.0 / total, 2) > 5, false) AS warning
+FROM a
+"""
+
+SCHEMA_CONFORMANCE_ERRORS_SQL = "WITH " + LEAN_STAR_SQL + """
+SELECT id, source_file, line_no, column_name, reason FROM (
+  SELECT id, source_file, line_no, 'loan_amnt' AS column_name, 'overflow' AS reason, _ord FROM parsed
+    WHERE TRY_CAST(loan_amnt AS DECIMAL(18,2)) IS NULL
+  UNION ALL SELECT id, source_file, line_no, 'funded_amnt', 'overflow', _ord FROM parsed
+    WHERE TRY_CAST(funded_amnt AS DECIMAL(18,2)) IS NULL
+  UNION ALL SELECT id, source_file, line_no, 'installment', 'overflow', _ord FROM parsed
+    WHERE TRY_CAST(installment AS DECIMAL(18,2)) IS NULL
+  UNION ALL SELECT id, source_file, line_no, 'int_rate', 'overflow', _ord FROM parsed
+    WHERE rate IS NOT NULL AND TRY_CAST(rate AS DECIMAL(8,6)) IS NULL
+  UNION ALL SELECT id, source_file, line_no, 'term', 'too_long', _ord FROM parsed WHERE length(term) > 20
+  UNION ALL SELECT id, source_file, line_no, 'application_type', 'too_long', _ord FROM parsed
+    WHERE length(application_type) > 50
+  UNION ALL SELECT id, source_file, line_no, 'home_ownership', 'too_long', _ord FROM parsed
+    WHERE length(home_ownership) > 50
+  UNION ALL SELECT id, source_file, line_no, 'loan_status', 'too_long', _ord FROM parsed
+    WHERE length(loan_status) > 50
+)
+"""
+
+ORPHAN_FACT_KEYS_SQL = "WITH " + FULL_STAR_SQL + """
+SELECT loan_fact_id::BIGINT AS loan_fact_id, 'home_ownership_id' AS key_name, home_ownership_id::BIGINT AS key_value
+FROM typed_fact WHERE home_ownership_id IS NOT NULL AND home_ownership_id NOT IN (SELECT home_ownership_id FROM own_dim)
+UNION ALL
+SELECT loan_fact_id, 'loan_status_id', loan_status_id FROM typed_fact
+WHERE loan_status_id IS NOT NULL AND loan_status_id NOT IN (SELECT loan_status_id FROM status_dim)
+UNION ALL
+SELECT loan_fact_id, 'issue_d_id', issue_d_id FROM typed_fact
+WHERE issue_d_id IS NOT NULL AND issue_d_id NOT IN (SELECT issue_d_id FROM date_dim)
+"""

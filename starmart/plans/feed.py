@@ -15,6 +15,7 @@ from starmart import loans
 from starmart.functions.calendar import calendar_columns
 from starmart.operators.keys import with_previous
 from starmart.plans.listings import latest_versions
+from starmart.plans.refresh import calendar_sql
 from starmart.sources.tables import read_table
 from starmart.sources.warehouse import Warehouse
 
@@ -132,3 +133,58 @@ def loan_status_upsert(spark: SparkSession, source_dir: str, warehouse: Warehous
     wh = warehouse or Warehouse(spark)
     stored = wh.replace("loan_current_status", merged)
     return stored.select("loan_id", "loan_status", "status_source", "status_time")
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) stating what the feed jobs return, for tests.
+
+_DISTINCT_EVENTS = "SELECT * FROM loan_status_feed QUALIFY row_number() OVER (PARTITION BY event_id) = 1"
+
+STATUS_TRANSITION_COUNTS_SQL = f"""
+WITH e AS ({_DISTINCT_EVENTS}),
+s AS (
+  SELECT loan_status, lag(loan_status) OVER w AS prev_status, lag(event_id) OVER w AS prev_id
+  FROM e WHERE event_type = 'status'
+  WINDOW w AS (PARTITION BY loan_id ORDER BY event_time, event_id)
+)
+SELECT prev_status AS from_status, loan_status AS to_status, count(*)::BIGINT AS transitions
+FROM s WHERE prev_id IS NOT NULL AND prev_status IS DISTINCT FROM loan_status
+GROUP BY ALL
+"""
+
+FEED_LATE_ARRIVALS_SQL = f"""
+WITH e AS ({_DISTINCT_EVENTS}),
+l AS (SELECT event_time, epoch_us(received_at) - epoch_us(event_time) AS late_us FROM e)
+SELECT year(event_time)::INTEGER AS year, month(event_time)::INTEGER AS month, count(*)::BIGINT AS events,
+       (count(*) FILTER (WHERE late_us / 3.6e9 > 24))::BIGINT AS late_events,
+       max(late_us / 3.6e9)::DOUBLE AS max_lateness_hours
+FROM l GROUP BY ALL
+"""
+
+ORPHAN_FEED_EVENTS_SQL = f"""
+WITH e AS ({_DISTINCT_EVENTS})
+SELECT event_id, loan_id, event_type, event_time FROM e
+WHERE loan_id NOT IN (SELECT id FROM loan_listings)
+"""
+
+CALENDAR_ATTRIBUTES_SQL = """
+WITH days AS (SELECT DISTINCT CAST(event_time AS DATE) AS calendar_date FROM loan_status_feed)
+SELECT calendar_date, """ + calendar_sql("calendar_date") + """
+FROM days
+"""
+
+LOAN_STATUS_UPSERT_SQL = f"""
+WITH listed AS (
+  SELECT id AS loan_id, loan_status FROM loan_listings
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY source_file DESC, line_no DESC) = 1
+),
+e AS ({_DISTINCT_EVENTS}),
+latest_event AS (
+  SELECT loan_id, loan_status, event_time FROM e WHERE event_type = 'status'
+  QUALIFY row_number() OVER (PARTITION BY loan_id ORDER BY event_time DESC, event_id DESC) = 1
+)
+SELECT l.loan_id, coalesce(CASE WHEN f.loan_id IS NOT NULL THEN f.loan_status END, l.loan_status) AS loan_status,
+       CASE WHEN f.loan_id IS NOT NULL THEN 'feed' ELSE 'listing' END AS status_source,
+       f.event_time AS status_time
+FROM listed l LEFT JOIN latest_event f USING (loan_id)
+"""

@@ -159,3 +159,37 @@ def approx_monthly_distinct_borrowers(spark: SparkSession, source_dir: str, rsd:
             F.approx_count_distinct("member_id", rsd).cast("double").alias("approx_borrowers"),
         )
     )
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) stating what the listing analytics return, for tests.
+
+LATEST_LOAN_VERSION_SQL = """
+SELECT * FROM loan_listings
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY source_file DESC, line_no DESC) = 1
+"""
+
+DUPLICATE_LOAN_RECORDS_SQL = """
+SELECT id, count(*)::BIGINT AS record_count,
+       count(DISTINCT (source_file, line_no))::BIGINT AS distinct_records,
+       count(DISTINCT source_file)::BIGINT AS file_count,
+       (count(*) - count(DISTINCT (source_file, line_no)))::BIGINT AS exact_repeats,
+       count(DISTINCT loan_status) > 1 AS status_changed
+FROM loan_listings GROUP BY id HAVING count(*) > 1
+"""
+
+GRADE_STATE_PORTFOLIO_SQL = """
+WITH latest AS (""" + LATEST_LOAN_VERSION_SQL + """),
+v AS (
+  SELECT grade, addr_state, loan_amnt, loan_status,
+         CASE WHEN regexp_matches(regexp_replace(trim(int_rate), '%+$', ''),
+                                  '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$')
+              THEN CAST(regexp_replace(trim(int_rate), '%+$', '') AS DOUBLE) / 100 END AS rate
+  FROM latest WHERE loan_amnt IS NOT NULL AND NOT isnan(loan_amnt)
+)
+SELECT grade, addr_state, count(*)::BIGINT AS loan_count,
+       CAST(sum(CAST(loan_amnt AS DECIMAL(38,10))) AS DOUBLE) AS total_amount,
+       CAST(sum(CAST(rate AS DECIMAL(38,10))) AS DOUBLE) / count(rate) AS avg_rate,
+       (count(*) FILTER (WHERE lower(trim(loan_status)) LIKE '%charged off'))::DOUBLE / count(*) AS charged_off_share
+FROM v GROUP BY grade, addr_state
+"""

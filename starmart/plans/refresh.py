@@ -19,6 +19,7 @@ from starmart.functions.text import month_year_date, percent_fraction
 from starmart.operators.profile import present
 from starmart.operators.quality import flag_rows
 from starmart.plans.star_build import (
+    LEAN_STAR_SQL,
     LeanStar,
     full_star,
     load_full_star,
@@ -190,3 +191,98 @@ def csv_star_refresh(spark: SparkSession, source_dir: str, warehouse: Warehouse
     written = write_lean_star(wh, star)
     written.counts = run_counts(written)
     return written.fact
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) stating what the dimension jobs return, for tests.
+
+CATEGORY_DIMENSIONS_SQL = "WITH " + LEAN_STAR_SQL + """
+SELECT 'home_ownership' AS dimension, home_ownership AS value, home_ownership_id::BIGINT AS id FROM own_dim
+UNION ALL
+SELECT 'loan_status', loan_status, loan_status_id FROM status_dim
+"""
+
+def calendar_sql(d: str) -> str:
+    """Calendar attributes of date column ``d`` (weeks start on Sunday; fiscal year from April)."""
+    return f"""year({d})::INTEGER AS year, quarter({d})::INTEGER AS quarter, month({d})::INTEGER AS month,
+       day({d})::INTEGER AS day, strftime({d}, '%B') AS month_name, strftime({d}, '%A') AS day_name,
+       dayofyear({d})::INTEGER AS day_of_year,
+       (floor((dayofyear({d}) + dayofweek(date_trunc('year', {d})) - 1) / 7) + 1)::INTEGER AS week_of_year,
+       (CASE WHEN dayofweek({d}) IN (0, 6) THEN 1 ELSE 0 END)::INTEGER AS is_weekend,
+       (CASE WHEN {d} = last_day({d}) THEN 1 ELSE 0 END)::INTEGER AS is_month_end,
+       (CASE WHEN {d} = last_day({d}) AND month({d}) IN (3, 6, 9, 12) THEN 1 ELSE 0 END)::INTEGER AS is_quarter_end,
+       (CASE WHEN month({d}) = 12 AND day({d}) = 31 THEN 1 ELSE 0 END)::INTEGER AS is_year_end,
+       (CASE WHEN month({d}) >= 4 THEN year({d}) ELSE year({d}) - 1 END)::INTEGER AS fiscal_year,
+       (((month({d}) + 8) % 12) // 3 + 1)::INTEGER AS fiscal_quarter"""
+
+
+ISSUE_DATE_DIMENSION_SQL = "WITH " + LEAN_STAR_SQL + """
+SELECT issue_d_id::BIGINT AS issue_d_id, issue_d, """ + calendar_sql("issue_d") + """
+FROM date_dim
+"""
+
+STATUS_DIMENSION_ENRICHED_SQL = "WITH " + LEAN_STAR_SQL + """
+SELECT loan_status_id::BIGINT AS loan_status_id, s.loan_status, a.loan_status_desc, a.status_category, a.is_performing
+FROM status_dim s LEFT JOIN status_attributes a ON a.loan_status = s.loan_status
+"""
+
+OWNERSHIP_DIMENSION_ENRICHED_SQL = "WITH " + LEAN_STAR_SQL + """
+SELECT home_ownership_id::BIGINT AS home_ownership_id, o.home_ownership, c.home_ownership_desc
+FROM own_dim o LEFT JOIN ownership_codes c ON c.home_ownership = o.home_ownership
+"""
+
+FACT_IDENTITY_KEYS_SQL = "WITH " + LEAN_STAR_SQL + """
+SELECT row_number() OVER (ORDER BY _ord)::BIGINT AS loan_fact_id, source_file, line_no FROM parsed
+"""
+
+RUN_SUMMARY_SQL = "WITH " + LEAN_STAR_SQL + """
+SELECT 'raw_rows' AS measure, (SELECT count(*) FROM loan_listings)::BIGINT AS value
+UNION ALL SELECT 'raw_columns', (SELECT count(*) FROM duckdb_columns() WHERE table_name = 'loan_listings')
+UNION ALL SELECT 'clean_rows', (SELECT count(*) FROM parsed)
+UNION ALL SELECT 'clean_columns', (SELECT """ + " + ".join(
+    f'"k_{n}"::INTEGER' for n, _ in loans.LISTING_COLUMNS
+) + """ FROM kept)
+UNION ALL SELECT 'home_ownership_values', (SELECT count(*) FROM own_dim)
+UNION ALL SELECT 'loan_status_values', (SELECT count(*) FROM status_dim)
+UNION ALL SELECT 'issue_dates', (SELECT count(*) FROM date_dim)
+UNION ALL SELECT 'fact_rows', (SELECT count(*) FROM fact)
+"""
+
+_PERCENT_SQL = "CASE WHEN regexp_matches(regexp_replace(trim({c}), '%+$', ''), '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN CAST(regexp_replace(trim({c}), '%+$', '') AS DOUBLE) / 100 END"
+
+PARSE_TEXT_FIELDS_SQL = """
+SELECT id, source_file, line_no,
+       CASE WHEN regexp_matches(issue_d, '^[A-Za-z]{3}-[0-9]{4}$')
+                 AND list_position(['jan','feb','mar','apr','may','jun','jul','aug','sep','oct','nov','dec'],
+                                   lower(substr(issue_d, 1, 3))) > 0
+            THEN make_date(CAST(substr(issue_d, 5, 4) AS INTEGER),
+                           list_position(['jan','feb','mar','apr','may','jun','jul','aug','sep','oct','nov','dec'],
+                                         lower(substr(issue_d, 1, 3))), 1) END AS issue_date,
+       """ + _PERCENT_SQL.format(c="int_rate") + """ AS int_rate_value,
+       """ + _PERCENT_SQL.format(c="revol_util") + """ AS revol_util_value
+FROM loan_listings
+"""
+
+ROW_QUALITY_FLAGS_SQL = """
+WITH v AS (
+  SELECT id, source_file, line_no,
+         CASE WHEN NOT isnan(loan_amnt) THEN loan_amnt END AS loan_amnt,
+         CASE WHEN NOT isnan(funded_amnt) THEN funded_amnt END AS funded_amnt,
+         """ + _PERCENT_SQL.format(c="int_rate") + """ AS int_rate,
+         CASE WHEN NOT isnan(installment) THEN installment END AS installment
+  FROM loan_listings
+),
+f AS (
+  SELECT id, source_file, line_no,
+         list_filter([CASE WHEN loan_amnt <= 0 THEN 'loan_positive' END,
+                      CASE WHEN funded_amnt <= 0 THEN 'funded_positive' END,
+                      CASE WHEN funded_amnt > loan_amnt THEN 'funded_within_loan' END,
+                      CASE WHEN int_rate < 0 OR int_rate > 1 THEN 'rate_in_unit_range' END,
+                      CASE WHEN installment <= 0 THEN 'installment_positive' END], lambda x: x IS NOT NULL) AS failed
+  FROM v
+)
+SELECT id, source_file, line_no, (floor(100 * (5 - len(failed)) / 5))::SMALLINT AS data_quality_score,
+       len(failed) > 0 AS has_data_issues,
+       CASE WHEN len(failed) > 0 THEN array_to_string(failed, ';') END AS validation_errors
+FROM f
+"""

@@ -87,7 +87,7 @@ def clean_loans(raw: DataFrame, spec: loans.RefreshSpec = loans.RefreshSpec(), s
     complete = drop_null_rows(raw.select(*kept))
     parsed = parse_fields(complete, (spec.date_field,), spec.percent_fields, strict=strict)
     star_cols = [c for c in ("id",) if c in kept] + list(spec.order) + [c for c in loans.REQUIRED_FIELDS if c in kept]
-    rows = materialize(select_available(parsed, star_cols))
+    rows = materialize(select_available(parsed, star_cols), stable=True)
     return CleanLoans(raw=raw, plan=plan, kept=kept, rows=rows, clean_row_count=rows.count())
 
 
@@ -97,9 +97,9 @@ def lean_star(clean: CleanLoans, spec: loans.RefreshSpec = loans.RefreshSpec())
     rows = clean.rows
     dims = {}
     for key, id_col, _ in loans.CATEGORY_DIMENSIONS:
-        dims[key] = materialize(build_dimension(rows, key, order, id_col, spec.dimension_start))
+        dims[key] = materialize(build_dimension(rows, key, order, id_col, spec.dimension_start), stable=True)
     date_key, date_id, _ = loans.DATE_DIMENSION
-    dates = materialize(build_dimension(rows, date_key, order, date_id, spec.dimension_start))
+    dates = materialize(build_dimension(rows, date_key, order, date_id, spec.dimension_start), stable=True)
     fact = rows
     for key, id_col, _ in loans.CATEGORY_DIMENSIONS:
         fact = lookup_keys(fact, dims[key], key, id_col)
@@ -278,7 +278,7 @@ def write_full_star(warehouse: Warehouse, star: FullStar) -> FullStar:
 #: Clean loan rows: columns at most 30% null and with at most 26 nulls (NaN counts
 #: as null) survive; rows with a null in any surviving column are dropped; then
 #: issue_d becomes a date, int_rate a fraction, and _ord the file order.
-def _missing_sql(name: str, floating: bool) -> str:
+def missing_sql(name: str, floating: bool) -> str:
     quoted = f'"{name}"'
     # NaN is tested on the text form: column statistics never hold NaN, and a
     # plan may otherwise fold isnan() to false from them.
@@ -286,19 +286,34 @@ def _missing_sql(name: str, floating: bool) -> str:
     return f"({quoted} IS NULL OR {nan})" if floating else f"({quoted} IS NULL)"
 
 
-#: One row: the listing row count and, per column, its missing count and whether
-#: the two pruning rules keep it.
-LISTING_NULLS_SQL = (
+#: One row: the listing row count and every column's missing count (n_<column>).
+LISTING_NULLS_CTE = (
     "nulls AS (SELECT count(*) AS _rows, "
-    + ", ".join(f'count(*) FILTER (WHERE {_missing_sql(n, f)}) AS "n_{n}"' for n, f in loans.LISTING_COLUMNS)
-    + " FROM loan_listings),\n"
-    + "kept AS (SELECT "
+    + ", ".join(f'count(*) FILTER (WHERE {missing_sql(n, f)}) AS "n_{n}"' for n, f in loans.LISTING_COLUMNS)
+    + " FROM loan_listings)"
+)
+
+#: One row: whether the two pruning rules keep each column (k_<column>).
+LISTING_KEPT_CTE = (
+    "kept AS (SELECT "
     + ", ".join(f'("n_{n}" * 100.0 / _rows <= 30 AND "n_{n}" <= 26) AS "k_{n}"' for n, _ in loans.LISTING_COLUMNS)
     + " FROM nulls)"
 )
 
+#: One row per listing column: column_name, position, null_count, rows.
+LISTING_PROFILE_CTE = (
+    "profile AS ("
+    + " UNION ALL ".join(
+        f"SELECT '{n}' AS column_name, {i + 1} AS position, \"n_{n}\" AS null_count, _rows FROM nulls"
+        for i, (n, _) in enumerate(loans.LISTING_COLUMNS)
+    )
+    + ")"
+)
+
+LISTING_NULLS_SQL = LISTING_NULLS_CTE + ",\n" + LISTING_KEPT_CTE
+
 #: True for rows with no missing value in a kept column.
-_COMPLETE_SQL = "NOT (" + " OR ".join(f'("k_{n}" AND {_missing_sql(n, f)})' for n, f in loans.LISTING_COLUMNS) + ")"
+_COMPLETE_SQL = "NOT (" + " OR ".join(f'("k_{n}" AND {missing_sql(n, f)})' for n, f in loans.LISTING_COLUMNS) + ")"
 
 CLEAN_LOANS_SQL = LISTING_NULLS_SQL + """,
 flagged AS (SELECT loan_listings.*, """ + _COMPLETE_SQL + """ AS _complete FROM loan_listings, kept),

@@ -41,13 +41,19 @@ def run_id() -> str:
     return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of a frame that later steps read several times.
-
-    With a checkpoint folder configured the frame is written there (reliable
-    checkpoint, survives executor loss); otherwise it is persisted to memory and
-    disk, and a lost block is recomputed from its deterministic lineage.
+def materialize(df: DataFrame, stable: bool = False) -> DataFrame:
+    """Keep a frame that later steps read several times, cutting lineage where needed.
+
+    ``stable``: the frame is a deterministic function of stored files (scan,
+    filter, project), so a persist is enough -- a lost block is recomputed to the
+    same rows. Otherwise (for example the output of a shuffle whose row order
+    may change between attempts) the frame is written to the cluster's checkpoint
+    folder, after caching it so the checkpoint does not compute it twice. Without
+    a checkpoint folder the frame is persisted.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if stable or not df.sparkSession.sparkContext.getCheckpointDir():
+        return kept
+    saved = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return saved
