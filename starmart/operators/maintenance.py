@@ -87,7 +87,7 @@ def recluster(
     files = max(1, math.ceil(rows * row_bytes / target_file_bytes))
     rows_per_file = max(1, target_file_bytes // row_bytes)
     ordered = current.repartitionByRange(files, *by).sortWithinPartitions(*by)
-    path = warehouse.location(table, warehouse.run + "-reclustered")
+    path = warehouse.location(table)
     ordered.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
     warehouse.point(table, path)
     return warehouse.read(table)

@@ -38,7 +38,8 @@ class Warehouse:
         return f"`{self.database}`.`{table}`"
 
     def location(self, table: str, version: str | None = None) -> str:
-        return f"{self.root}/{table}/{version or self.run}"
+        """Folder of one version of ``table``; a new, unique folder when no version is given."""
+        return f"{self.root}/{table}/{version or run_id()}"
 
     def exists(self, table: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.database}.{table}")
