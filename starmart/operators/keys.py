@@ -141,3 +141,25 @@ def with_previous(
         same = same & F.col(g).eqNullSafe(F.col(f"_pg_{g}"))
     out = joined.withColumns({f"{prefix}{c}": F.when(same, F.col(f"{prefix}{c}")) for c in carry})
     return out.drop("_seq", *[f"_pg_{g}" for g in group_cols])
+
+
+#: Bits reserved for the line number inside a file-order key.
+LINE_BITS = 36
+
+
+def file_order_key(df: DataFrame, file_col: str, line_col: str, out_col: str = "_ord") -> DataFrame:
+    """Add one bigint that sorts like (file name, line): file rank << LINE_BITS | line.
+
+    The distinct file names form a small table (one row per delivered file); it is
+    counted, numbered, and broadcast back only when that count is within
+    ``SMALL_ROWS``. A single integer key lets later ``min``/``max`` run as hash
+    aggregates and lets range partitioning compare one long instead of a string.
+    """
+    from starmart.operators.star import join_small
+
+    files = materialize(df.select(file_col).distinct(), stable=True)
+    n = files.count()
+    ranked = sequence_ids(files, [file_col], "_file_rank", small_rows=n if n <= SMALL_ROWS else None)
+    keyed = join_small(df, ranked, file_col, "left", rows=n if n <= SMALL_ROWS else None)
+    key = F.shiftleft(F.col("_file_rank"), LINE_BITS) + F.col(line_col)
+    return keyed.withColumn(out_col, key.cast("bigint")).drop("_file_rank")

@@ -118,9 +118,11 @@ def fact_identity_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """loan_fact_id for every clean row, 1.. in file order, with its file position."""
     from starmart.operators.star import fact_identity
 
-    star = load_lean_star(spark, source_dir)
-    rows = star.clean.rows.select(*loans.FILE_ORDER)
-    return fact_identity(rows, list(loans.FILE_ORDER), "loan_fact_id", 1).select("loan_fact_id", *loans.FILE_ORDER)
+    from starmart.plans.star_build import ORDER_KEY, clean_loans
+
+    clean = clean_loans(read_table(spark, source_dir, loans.LISTINGS))
+    rows = clean.rows.select(ORDER_KEY, *loans.FILE_ORDER)
+    return fact_identity(rows, [ORDER_KEY], "loan_fact_id", 1).select("loan_fact_id", *loans.FILE_ORDER)
 
 
 # ------------------------------------------------------------- raw-row parsing and flags

@@ -26,12 +26,17 @@ from starmart import loans
 from starmart.functions.rules import loan_business_rules
 from starmart.operators.clean import PruningPlan, drop_null_rows, parse_fields, plan_pruning, select_available
 from starmart.operators.quality import conformance_errors, flag_rows
+from starmart.operators.keys import file_order_key
 from starmart.operators.star import build_dimension, date_dimension, enrich_dimension, fact_identity, lookup_keys
 from starmart.session import materialize, run_id
 from starmart.sources.tables import read_table
 from starmart.sources.warehouse import Warehouse
 
 
+#: Column of the cleaned rows holding their file order as one bigint.
+ORDER_KEY = "_ord"
+
+
 class MissingDimensionField(RuntimeError):
     """A field a dimension is built from did not survive cleaning."""
 
@@ -87,13 +92,15 @@ def clean_loans(raw: DataFrame, spec: loans.RefreshSpec = loans.RefreshSpec(), s
     complete = drop_null_rows(raw.select(*kept))
     parsed = parse_fields(complete, (spec.date_field,), spec.percent_fields, strict=strict)
     star_cols = [c for c in ("id",) if c in kept] + list(spec.order) + [c for c in loans.REQUIRED_FIELDS if c in kept]
-    rows = materialize(select_available(parsed, star_cols), stable=True)
+    # One bigint in file order (file rank, then line) serves every later ordering.
+    ordered = file_order_key(select_available(parsed, star_cols), spec.order[0], spec.order[1], ORDER_KEY)
+    rows = materialize(ordered, stable=True)
     return CleanLoans(raw=raw, plan=plan, kept=kept, rows=rows, clean_row_count=rows.count())
 
 
 def lean_star(clean: CleanLoans, spec: loans.RefreshSpec = loans.RefreshSpec()) -> LeanStar:
     """The three dimensions (ids from ``spec.dimension_start``) and the lean fact."""
-    order = list(spec.order)
+    order = [ORDER_KEY]
     rows = clean.rows
     dims = {}
     for key, id_col, _ in loans.CATEGORY_DIMENSIONS:
@@ -169,7 +176,7 @@ def full_star(
     ).withColumns(audit)
 
     clean = lean.clean.rows
-    numbered = fact_identity(clean, list(spec.order), "loan_fact_id", spec.fact_start)
+    numbered = fact_identity(clean, [ORDER_KEY], "loan_fact_id", spec.fact_start)
     fact = numbered
     for key, id_col, _ in loans.CATEGORY_DIMENSIONS:
         dim = lean.ownership_dim if key == "home_ownership" else lean.status_dim
