@@ -33,7 +33,9 @@ from starmart.operators.star import join_small
 #: Lines per block of the prefix-sum computation.
 BLOCK_LINES = 1 << 16
 
-_QUOTED = r'"([^"]|"")*"'
+#: A quoted section. Possessive quantifiers keep the regex engine from recursing
+#: once per character, which overflows the stack on very long quoted fields.
+_QUOTED = r'"(?:[^"]++|"")*+"'
 _CSV_OPTIONS = {
     "sep": ",",
     "quote": '"',
