@@ -21,8 +21,15 @@ from starmart.sources.warehouse import Warehouse
 
 
 def distinct_events(feed: DataFrame) -> DataFrame:
-    """Each event_id once (a repeated delivery repeats the whole row)."""
-    return feed.dropDuplicates(["event_id"])
+    """Each event_id once.
+
+    The feed promises that rows sharing an event_id are whole-row copies, so a
+    row-level ``distinct`` is exact here; it groups on the row itself with no
+    aggregation buffer, which Spark runs as a hash aggregate with map-side
+    de-duplication (a keyed ``dropDuplicates`` keeps ``first()`` buffers of text
+    columns and falls back to a sort-based aggregate).
+    """
+    return feed.distinct()
 
 
 def _feed(spark: SparkSession, source_dir: str) -> DataFrame:

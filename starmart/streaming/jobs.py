@@ -84,7 +84,8 @@ def monthly_volume_stream(spark: SparkSession, listings: DataFrame, root: str) -
     partials = BatchLedger(spark, f"{root}/partials", "issue_month date, record_count bigint, total_amount double")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        records = batch.dropDuplicates(list(loans.FILE_ORDER))
+        # Rows equal in (source_file, line_no) are whole-row copies: a row distinct is exact.
+        records = batch.distinct()
         monthly = (
             records.select(
                 month_year_date("issue_d").alias("issue_month"),

@@ -124,3 +124,22 @@ def test_typed_records_convert_strictly(spark, medium):
     # Footer lines put text into id; those values fail conversion and become null.
     assert failures["id"] > 0
     assert typed.where("id IS NULL").count() >= failures["id"]
+
+
+def test_csv_scan_reads_files_with_tokens_and_overflow(spark, scratch):
+    import tempfile
+
+    from starmart.sources.csv_files import csv_malformed_files, csv_scan
+
+    folder = tempfile.mkdtemp(prefix="csvfiles-", dir=scratch)
+    # Made-up delivery file: a quoted comma, escaped quotes, a missing-value token and an extra field.
+    with open(os.path.join(folder, "d1.csv"), "w", encoding="utf-8") as fh:
+        fh.write('loan_amnt,term,note\n100," 36 months","a, b"\nNA,"x ""y""",NONE\n300,z,w,extra\n')
+    df = csv_scan(spark, folder)
+    rows = sorted(df.select("loan_amnt", "term", "note", "has_extra_fields").collect(), key=lambda r: str(r[0]))
+    assert [tuple(r) for r in rows] == [
+        ("100", " 36 months", "a, b", False),
+        ("300", "z", "w", True),
+        (None, 'x "y"', "NONE", False),
+    ]
+    assert csv_malformed_files(df).count() == 1
