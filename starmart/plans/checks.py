@@ -354,7 +354,7 @@ def orphan_fact_keys(spark: SparkSession, source_dir: str, warehouse: Warehouse
 
 
 # ----------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) stating what the checks return, for tests.
+# Expected-result SQL (DuckDB dialect) stating what the checks return, for tests.
 
 _PCT = "null_count * 100.0::DOUBLE / _rows"
 

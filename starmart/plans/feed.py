@@ -143,7 +143,7 @@ def loan_status_upsert(spark: SparkSession, source_dir: str, warehouse: Warehous
 
 
 # ----------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) stating what the feed jobs return, for tests.
+# Expected-result SQL (DuckDB dialect) stating what the feed jobs return, for tests.
 
 _DISTINCT_EVENTS = "SELECT * FROM loan_status_feed QUALIFY row_number() OVER (PARTITION BY event_id) = 1"
 

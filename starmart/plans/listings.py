@@ -162,7 +162,7 @@ def approx_monthly_distinct_borrowers(spark: SparkSession, source_dir: str, rsd:
 
 
 # ----------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) stating what the listing analytics return, for tests.
+# Expected-result SQL (DuckDB dialect) stating what the listing analytics return, for tests.
 
 LATEST_LOAN_VERSION_SQL = """
 SELECT * FROM loan_listings

@@ -196,7 +196,7 @@ def csv_star_refresh(spark: SparkSession, source_dir: str, warehouse: Warehouse
 
 
 # ----------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) stating what the dimension jobs return, for tests.
+# Expected-result SQL (DuckDB dialect) stating what the dimension jobs return, for tests.
 
 CATEGORY_DIMENSIONS_SQL = "WITH " + LEAN_STAR_SQL + """
 SELECT 'home_ownership' AS dimension, home_ownership AS value, home_ownership_id::BIGINT AS id FROM own_dim

@@ -305,7 +305,7 @@ def fiscal_quarter_portfolio(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # ----------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) stating what the reports return, for tests.
+# Expected-result SQL (DuckDB dialect) stating what the reports return, for tests.
 
 #: Monthly trends over the lean star joined to its dimensions.
 MONTHLY_TRENDS_SQL = "WITH " + LEAN_STAR_SQL + """,

@@ -278,9 +278,9 @@ def write_full_star(warehouse: Warehouse, star: FullStar) -> FullStar:
 
 
 # ----------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) stating what the lean star holds, used by the
+# Expected-result SQL (DuckDB dialect) stating what the lean star holds, used by the
 # test suite to check the Spark jobs. Input tables are registered as views under
-# their own names. The CTEs below are shared by the reports' reference SQL.
+# their own names. The CTEs below are shared by the reports' expected-result SQL.
 
 #: Clean loan rows: columns at most 30% null and with at most 26 nulls (NaN counts
 #: as null) survive; rows with a null in any surviving column are dropped; then

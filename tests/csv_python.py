@@ -1,4 +1,4 @@
-"""A plain-Python reading of delivered CSV lines, used as the brute-force reference in tests."""
+"""A plain-Python reading of delivered CSV lines, used as the brute-force expectation in tests."""
 
 from __future__ import annotations
 

@@ -6,7 +6,7 @@ import pytest
 
 from starmart.plans import csv_loads
 from starmart.sources.csv_text import field_count, parse_lines
-from tests import csv_reference
+from tests import csv_python
 from tests.conftest import sf_dir
 
 
@@ -18,7 +18,7 @@ def _sorted(rows):
 def test_records_match_python_csv(spark, scale):
     d = sf_dir(scale)
     got = [tuple(r) for r in csv_loads.loan_csv_records(spark, d).collect()]
-    good, _ = csv_reference.records(os.path.join(d, "loan_csv_lines.parquet"))
+    good, _ = csv_python.records(os.path.join(d, "loan_csv_lines.parquet"))
     assert _sorted(got) == _sorted(good)
 
 
@@ -26,7 +26,7 @@ def test_records_match_python_csv(spark, scale):
 def test_malformed_rows_match_python_csv(spark, scale):
     d = sf_dir(scale)
     got = [tuple(r) for r in csv_loads.csv_malformed_rows(spark, d).collect()]
-    _, bad = csv_reference.records(os.path.join(d, "loan_csv_lines.parquet"))
+    _, bad = csv_python.records(os.path.join(d, "loan_csv_lines.parquet"))
     assert _sorted(got) == _sorted(bad)
 
 
@@ -41,7 +41,7 @@ def test_strict_mode_fails_on_malformed(spark, medium):
 def test_inferred_types_match_python(spark, scale):
     d = sf_dir(scale)
     got = [tuple(r) for r in csv_loads.infer_column_types(spark, d).collect()]
-    want = csv_reference.inferred_types(os.path.join(d, "loan_csv_lines.parquet"))
+    want = csv_python.inferred_types(os.path.join(d, "loan_csv_lines.parquet"))
     assert _sorted(got) == _sorted(want)
 
 
@@ -105,7 +105,7 @@ def test_field_count_ignores_quoted_commas(spark):
 
 def test_file_contracts(spark, medium):
     rows = csv_loads.csv_input_contract(spark, medium).collect()
-    good, _ = csv_reference.records(os.path.join(medium, "loan_csv_lines.parquet"))
+    good, _ = csv_python.records(os.path.join(medium, "loan_csv_lines.parquet"))
     per_file = {}
     for r in good:
         per_file[r[0]] = per_file.get(r[0], 0) + 1

@@ -1,4 +1,4 @@
-"""Profiles, checks, dimensions, listing analytics and feed jobs against reference SQL (DuckDB)."""
+"""Profiles, checks, dimensions, listing analytics and feed jobs against expected-result SQL run by DuckDB."""
 
 import pytest
 

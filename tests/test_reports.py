@@ -1,4 +1,4 @@
-"""Reports and star slices against reference SQL run by DuckDB on the same tables."""
+"""Reports and star slices against expected-result SQL run by DuckDB on the same tables."""
 
 import pytest
 
