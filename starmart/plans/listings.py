@@ -193,3 +193,93 @@ SELECT grade, addr_state, count(*)::BIGINT AS loan_count,
        (count(*) FILTER (WHERE lower(trim(loan_status)) LIKE '%charged off'))::DOUBLE / count(*) AS charged_off_share
 FROM v GROUP BY grade, addr_state
 """
+
+
+# ----------------------------------------------------------------------------
+# Delivery timing and status reconciliation.
+
+#: Delivery files are named for their quarter, e.g. listings_2016q1_000.csv.
+DELIVERY_QUARTER = r"(\d{4})q([1-4])"
+
+
+def delivery_lag_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per delivery file: records, records issued in an earlier quarter, and the longest lag.
+
+    The lag is the delivery quarter (from the file name) minus the issue quarter, in
+    quarters; records whose issue month does not parse are counted but not lagged.
+    """
+    raw = _raw(spark, source_dir)
+    issued = month_year_date("issue_d")
+    d_year = F.regexp_extract("source_file", DELIVERY_QUARTER, 1)
+    d_quarter = F.regexp_extract("source_file", DELIVERY_QUARTER, 2)
+    lag = (d_year.cast("int") * 4 + d_quarter.cast("int")) - (F.year(issued) * 4 + F.quarter(issued))
+    return (
+        raw.select(
+            "source_file",
+            F.when(d_year != "", d_year.cast("int")).alias("delivery_year"),
+            F.when(d_quarter != "", d_quarter.cast("int")).alias("delivery_quarter"),
+            F.when(d_year != "", lag).alias("_lag"),
+        )
+        .groupBy("source_file", "delivery_year", "delivery_quarter")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("records"),
+            F.count_if(F.col("_lag") >= 1).cast("bigint").alias("late_records"),
+            F.max("_lag").cast("int").alias("max_lag_quarters"),
+        )
+    )
+
+
+def feed_status_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loans whose newest servicing status disagrees with their latest listing.
+
+    Statuses are compared after trimming and lower-casing, so case and padding
+    variants of the same status do not count as disagreement. Both sides are
+    partially aggregated per loan before the join.
+    """
+    latest = latest_versions(_raw(spark, source_dir).select("id", "source_file", "line_no", "loan_status"))
+    events = read_table(spark, source_dir, loans.STATUS_FEED).where(F.col("event_type") == "status")
+    newest = events.groupBy("loan_id").agg(F.max(F.struct("event_time", "event_id", "loan_status")).alias("_e"))
+    joined = latest.join(newest, latest["id"] == newest["loan_id"], "inner")
+    listed, fed = F.lower(strip_spaces("loan_status")), F.lower(strip_spaces("_e.loan_status"))
+    return joined.where(~listed.eqNullSafe(fed)).select(
+        F.col("id").alias("loan_id"),
+        F.col("loan_status").alias("listed_status"),
+        "source_file",
+        F.col("_e.loan_status").alias("feed_status"),
+        F.col("_e.event_time").alias("status_time"),
+    )
+
+
+DELIVERY_LAG_PROFILE_SQL = """
+WITH r AS (
+  SELECT source_file,
+         TRY_CAST(regexp_extract(source_file, '([0-9]{4})q([1-4])', 1) AS INTEGER) AS dy,
+         TRY_CAST(regexp_extract(source_file, '([0-9]{4})q([1-4])', 2) AS INTEGER) AS dq,
+         CASE WHEN regexp_matches(issue_d, '^[A-Za-z]{3}-[0-9]{4}$')
+                   AND list_position(['jan','feb','mar','apr','may','jun','jul','aug','sep','oct','nov','dec'],
+                                     lower(substr(issue_d, 1, 3))) > 0
+              THEN make_date(CAST(substr(issue_d, 5, 4) AS INTEGER),
+                             list_position(['jan','feb','mar','apr','may','jun','jul','aug','sep','oct','nov','dec'],
+                                           lower(substr(issue_d, 1, 3))), 1) END AS d
+  FROM loan_listings
+)
+SELECT source_file, dy AS delivery_year, dq AS delivery_quarter, count(*)::BIGINT AS records,
+       (count(*) FILTER (WHERE (dy * 4 + dq) - (year(d) * 4 + quarter(d)) >= 1))::BIGINT AS late_records,
+       max((dy * 4 + dq) - (year(d) * 4 + quarter(d)))::INTEGER AS max_lag_quarters
+FROM r GROUP BY ALL
+"""
+
+FEED_STATUS_RECONCILIATION_SQL = """
+WITH listed AS (
+  SELECT id, source_file, loan_status FROM loan_listings
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY source_file DESC, line_no DESC) = 1
+),
+newest AS (
+  SELECT loan_id, loan_status, event_time FROM loan_status_feed WHERE event_type = 'status'
+  QUALIFY row_number() OVER (PARTITION BY loan_id ORDER BY event_time DESC, event_id DESC) = 1
+)
+SELECT l.id AS loan_id, l.loan_status AS listed_status, l.source_file, n.loan_status AS feed_status,
+       n.event_time AS status_time
+FROM listed l JOIN newest n ON n.loan_id = l.id
+WHERE lower(trim(l.loan_status)) IS DISTINCT FROM lower(trim(n.loan_status))
+"""

@@ -32,6 +32,8 @@ CASES = [
     ("latest_loan_version", listings.latest_loan_version, listings.LATEST_LOAN_VERSION_SQL),
     ("duplicate_loan_records", listings.duplicate_loan_records, listings.DUPLICATE_LOAN_RECORDS_SQL),
     ("grade_state_portfolio", listings.grade_state_portfolio, listings.GRADE_STATE_PORTFOLIO_SQL),
+    ("delivery_lag_profile", listings.delivery_lag_profile, listings.DELIVERY_LAG_PROFILE_SQL),
+    ("feed_status_reconciliation", listings.feed_status_reconciliation, listings.FEED_STATUS_RECONCILIATION_SQL),
     ("status_transition_counts", feed.status_transition_counts, feed.STATUS_TRANSITION_COUNTS_SQL),
     ("feed_late_arrivals", feed.feed_late_arrivals, feed.FEED_LATE_ARRIVALS_SQL),
     ("orphan_feed_events", feed.orphan_feed_events, feed.ORPHAN_FEED_EVENTS_SQL),
@@ -48,7 +50,8 @@ def test_query_matches_sql(spark, medium, name, query, sql):
     "name,query,sql",
     [c for c in CASES if c[0] in {"null_profile", "distinct_value_counts", "size_profile", "latest_loan_version",
                                    "duplicate_loan_records", "status_transition_counts", "orphan_feed_events",
-                                   "parse_text_fields", "feed_late_arrivals"}],
+                                   "parse_text_fields", "feed_late_arrivals", "delivery_lag_profile",
+                                   "feed_status_reconciliation"}],
 )
 def test_query_matches_sql_on_odd_rows(spark, name, query, sql):
     odd = sf_dir("odd")
