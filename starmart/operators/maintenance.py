@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starmart.operators.profile import approx_distinct
 from starmart.sources.warehouse import Warehouse
 
 #: Rough bytes per value by type, used only to size output files.
@@ -25,11 +26,10 @@ _WIDTH = {
 }
 
 
-def column_statistics(table: str, df: DataFrame, rsd: float = 0.02) -> DataFrame:
+def column_statistics(table: str, df: DataFrame) -> DataFrame:
     """One row per column: exact row and null counts, min and max as text, estimated distinct count.
 
-    A single aggregation per table; the distinct estimate is a mergeable
-    HyperLogLog++ sketch.
+    A single aggregation per table; the distinct estimate is a mergeable HLL sketch.
     """
     names = df.columns
     aggs = [F.count(F.lit(1)).alias("_rows")]
@@ -39,7 +39,7 @@ def column_statistics(table: str, df: DataFrame, rsd: float = 0.02) -> DataFrame
             F.count_if(c.isNull()).alias(f"_n{i}"),
             F.min(c).cast("string").alias(f"_lo{i}"),
             F.max(c).cast("string").alias(f"_hi{i}"),
-            F.approx_count_distinct(c, rsd).alias(f"_d{i}"),
+            approx_distinct(df, n).alias(f"_d{i}"),
         ]
     one = df.agg(*aggs)
     structs = [

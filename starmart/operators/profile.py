@@ -77,17 +77,34 @@ def distinct_value_counts(df: DataFrame) -> DataFrame:
     return _rows_per_column(one, fields)
 
 
-def approx_column_cardinality(df: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-null values per column.
+#: log2 of the number of HLL buckets: 2**14 buckets give about 0.8% standard error.
+SKETCH_LG_K = 14
 
-    Constant memory per column and mergeable partial sketches, so it stays cheap
-    for very wide and very long tables.
+
+def sketch_input(df: DataFrame, name: str) -> Column:
+    """A value the HLL sketch accepts: text and integers as they are, other types hashed."""
+    value = present(df, name)
+    kind = df.schema[name].dataType
+    if isinstance(kind, (T.StringType, T.LongType, T.IntegerType, T.BinaryType)):
+        return value
+    return F.when(value.isNotNull(), F.xxhash64(value))
+
+
+def approx_distinct(df: DataFrame, name: str, lg_k: int = SKETCH_LG_K) -> Column:
+    """Estimated distinct non-null values of one column from a mergeable HLL sketch."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(sketch_input(df, name), lg_k)).cast("double")
+
+
+def approx_column_cardinality(df: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Estimated distinct non-null values per column (HLL sketches, NaN not counted).
+
+    Each column's sketch is a few kilobytes and merges across tasks, so the cost is
+    one pass over the data however wide or long the table is.
     """
     names = df.columns
-    one = df.agg(*[F.approx_count_distinct(present(df, n), rsd).alias(f"_d{i}") for i, n in enumerate(names)])
+    one = df.agg(*[approx_distinct(df, n, lg_k).alias(f"_d{i}") for i, n in enumerate(names)])
     fields = [
-        (n, [("column_name", F.lit(n)), ("approx_distinct", F.col(f"_d{i}").cast("double"))])
-        for i, n in enumerate(names)
+        (n, [("column_name", F.lit(n)), ("approx_distinct", F.col(f"_d{i}"))]) for i, n in enumerate(names)
     ]
     return _rows_per_column(one, fields)
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starmart import loans
 from starmart.functions.text import full_casefold_normal_form, month_year_date, percent_fraction, strip_spaces
 from starmart.operators import metrics as M
-from starmart.operators.profile import present
+from starmart.operators.profile import SKETCH_LG_K, present
 from starmart.sources.tables import read_table
 
 
@@ -147,7 +147,8 @@ def approx_amount_quantiles(spark: SparkSession, source_dir: str, accuracy: int
     )
 
 
-def approx_monthly_distinct_borrowers(spark: SparkSession, source_dir: str, rsd: float = 0.01) -> DataFrame:
+def approx_monthly_distinct_borrowers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per issue month: records (exact) and an HLL-sketch estimate of distinct borrowers."""
     raw = _raw(spark, source_dir)
     month = month_year_date("issue_d")
     return (
@@ -156,7 +157,7 @@ def approx_monthly_distinct_borrowers(spark: SparkSession, source_dir: str, rsd:
         .groupBy("issue_month")
         .agg(
             F.count(F.lit(1)).cast("bigint").alias("loan_records"),
-            F.approx_count_distinct("member_id", rsd).cast("double").alias("approx_borrowers"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("member_id", SKETCH_LG_K)).cast("double").alias("approx_borrowers"),
         )
     )
 

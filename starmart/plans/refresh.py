@@ -176,11 +176,20 @@ def with_full(lean: LeanStar, spark: SparkSession, source_dir: str):
     )
 
 
-def csv_star_refresh(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def csv_star_refresh(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse: Warehouse | None = None,
+    spec: loans.RefreshSpec = loans.RefreshSpec(),
+) -> DataFrame:
     """The full refresh started from delivered CSV text: parse, type, prune, clean, build, write.
 
     Records with more fields than their header are set aside; the declared text
-    types are applied (unconvertible values become null) before profiling.
+    types are applied (unconvertible values become null) before profiling. The
+    pruning rules are the refresh's own; with the absolute null limit, a large
+    delivery whose dimension fields carry more missing values than the limit
+    stops with MissingDimensionField -- pass ``RefreshSpec(max_null_count=None)``
+    to prune by percentage only.
     """
     from starmart.plans.csv_loads import parse_lines, typed_records
     from starmart.plans.star_build import clean_loans, lean_star
@@ -188,7 +197,7 @@ def csv_star_refresh(spark: SparkSession, source_dir: str, warehouse: Warehouse
 
     lines = read_table(spark, source_dir, loans.CSV_LINES)
     records = typed_records(records_by_name(parse_lines(lines), loans.CSV_RECORD_COLUMNS))
-    star = lean_star(clean_loans(records))
+    star = lean_star(clean_loans(records, spec), spec)
     wh = warehouse or Warehouse(spark)
     written = write_lean_star(wh, star)
     written.counts = run_counts(written)
