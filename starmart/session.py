@@ -29,11 +29,20 @@ def build_session(master: str = "local[*]", app_name: str = "starmart", extra: d
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared folder the cluster names for checkpoints, if any."""
-    value = spark.sparkContext.getCheckpointDir()
+    """The shared folder the cluster names for checkpoints, if any.
+
+    When the session names one in ``spark.checkpoint.dir`` but the context has not
+    adopted it, the context is pointed at that same folder.
+    """
+    context = spark.sparkContext
+    value = context.getCheckpointDir()
     if value:
         return value
-    return spark.conf.get("spark.checkpoint.dir", None) or None
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    if named:
+        context.setCheckpointDir(named)
+        return context.getCheckpointDir()
+    return None
 
 
 def run_id() -> str:
@@ -52,7 +61,7 @@ def materialize(df: DataFrame, stable: bool = False) -> DataFrame:
     a checkpoint folder the frame is persisted.
     """
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if stable or not df.sparkSession.sparkContext.getCheckpointDir():
+    if stable or not checkpoint_dir(df.sparkSession):
         return kept
     saved = kept.checkpoint(eager=True)
     kept.unpersist()
