@@ -16,7 +16,6 @@ from starmart.operators import quality as Q
 from starmart.plans.star_build import (
     FULL_STAR_SQL,
     LEAN_STAR_SQL,
-    LISTING_KEPT_CTE,
     LISTING_NULLS_CTE,
     LISTING_PROFILE_CTE,
     LeanStar,

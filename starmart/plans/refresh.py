@@ -21,7 +21,6 @@ from starmart.operators.quality import flag_rows
 from starmart.plans.star_build import (
     LEAN_STAR_SQL,
     LeanStar,
-    full_star,
     load_full_star,
     load_lean_star,
     write_full_star,
@@ -168,14 +167,6 @@ def row_quality_flags(spark: SparkSession, source_dir: str, warehouse: Warehouse
     return flagged
 
 
-def with_full(lean: LeanStar, spark: SparkSession, source_dir: str):
-    return full_star(
-        lean,
-        read_table(spark, source_dir, loans.STATUS_ATTRIBUTES),
-        read_table(spark, source_dir, loans.OWNERSHIP_CODES),
-    )
-
-
 def csv_star_refresh(
     spark: SparkSession,
     source_dir: str,

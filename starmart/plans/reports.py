@@ -20,36 +20,8 @@ from starmart.plans.star_build import FULL_STAR_SQL, LEAN_STAR_SQL, FullStar, Le
 from starmart.sources.tables import read_table
 
 TREND_KEYS = ["year", "month", "month_name", "quarter", "fiscal_year", "fiscal_quarter"]
-TREND_MEASURES = [
-    "loan_count",
-    "loan_count_change",
-    "total_volume",
-    "avg_loan_size",
-    "volume_change",
-    "avg_rate",
-    "rate_change",
-    "rent_count",
-    "own_count",
-    "mortgage_count",
-    "performing_loans",
-    "non_performing_loans",
-    "performing_rate",
-]
 OWNERSHIP_COUNTS = {"rent_count": "RENT", "own_count": "OWN", "mortgage_count": "MORTGAGE"}
 
-SUMMARY_KEYS = [
-    "home_ownership",
-    "home_ownership_desc",
-    "loan_status",
-    "status_category",
-    "is_performing",
-    "year",
-    "quarter",
-    "month",
-    "month_name",
-    "fiscal_year",
-    "fiscal_quarter",
-]
 SUMMARY_MEASURES = [
     "loan_count",
     "loan_percentage",

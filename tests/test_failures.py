@@ -1,7 +1,6 @@
 """Checks must fail on data that breaks them; strict modes must stop the job."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from starmart import loans
 from starmart.operators.star import orphan_keys

@@ -6,7 +6,6 @@ import tempfile
 from pyspark.sql import functions as F
 
 from starmart.plans import csv_loads, feed, incremental
-from starmart.plans.star_build import LEAN_STAR_SQL
 from starmart.sources.tables import read_table
 from starmart.streaming import jobs
 from tests.oracle import assert_same_rows

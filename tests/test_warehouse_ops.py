@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from starmart.functions.rules import loan_business_rules
 from starmart.operators import quality as Q
 from starmart.plans import checks, operations, refresh, reports
-from starmart.plans.star_build import load_full_star, load_lean_star
+from starmart.plans.star_build import load_lean_star
 from starmart.sources.warehouse import Warehouse
-from tests.oracle import assert_same_rows
 
 
 @pytest.fixture(scope="module")
