@@ -48,9 +48,13 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "left", rows: in
     return big.join(small, on, how)
 
 
-def lookup_keys(df: DataFrame, dim: DataFrame, key: str, id_col: str) -> DataFrame:
-    """Replace nothing, add ``id_col``: row count unchanged, a miss gives null."""
-    return join_small(df, dim.select(key, id_col), key, "left")
+def lookup_keys(df: DataFrame, dim: DataFrame, key: str, id_col: str, rows: int | None = None) -> DataFrame:
+    """Add ``id_col`` by natural key: row count unchanged, a miss gives null.
+
+    ``rows``: the dimension's counted size, which lets the lookup broadcast it
+    explicitly when it is within ``BROADCAST_MAX_ROWS``.
+    """
+    return join_small(df, dim.select(key, id_col), key, "left", rows=rows)
 
 
 def fact_identity(

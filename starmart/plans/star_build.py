@@ -66,6 +66,7 @@ class LeanStar:
     date_dim: DataFrame
     fact: DataFrame
     counts: dict = field(default_factory=dict)
+    sizes: dict = field(default_factory=dict)  # counted dimension rows by natural key
 
 
 @dataclass
@@ -107,10 +108,13 @@ def lean_star(clean: CleanLoans, spec: loans.RefreshSpec = loans.RefreshSpec())
         dims[key] = materialize(build_dimension(rows, key, order, id_col, spec.dimension_start), stable=True)
     date_key, date_id, _ = loans.DATE_DIMENSION
     dates = materialize(build_dimension(rows, date_key, order, date_id, spec.dimension_start), stable=True)
+    # Counting the cached dimensions proves their size before they are broadcast.
+    sizes = {key: dims[key].count() for key in dims}
+    sizes[date_key] = dates.count()
     fact = rows
     for key, id_col, _ in loans.CATEGORY_DIMENSIONS:
-        fact = lookup_keys(fact, dims[key], key, id_col)
-    fact = lookup_keys(fact, dates, date_key, date_id)
+        fact = lookup_keys(fact, dims[key], key, id_col, rows=sizes[key])
+    fact = lookup_keys(fact, dates, date_key, date_id, rows=sizes[date_key])
     fact_cols = [c for c in spec.measures if c in rows.columns] + [
         "home_ownership_id",
         "loan_status_id",
@@ -122,6 +126,7 @@ def lean_star(clean: CleanLoans, spec: loans.RefreshSpec = loans.RefreshSpec())
         status_dim=dims["loan_status"],
         date_dim=date_dimension(dates, date_key, date_id, lean=True),
         fact=fact.select(*fact_cols),
+        sizes=sizes,
     )
 
 
@@ -180,8 +185,10 @@ def full_star(
     fact = numbered
     for key, id_col, _ in loans.CATEGORY_DIMENSIONS:
         dim = lean.ownership_dim if key == "home_ownership" else lean.status_dim
-        fact = lookup_keys(fact, dim, key, id_col)
-    fact = lookup_keys(fact, lean.date_dim.select("issue_d", "issue_d_id"), "issue_d", "issue_d_id")
+        fact = lookup_keys(fact, dim, key, id_col, rows=lean.sizes.get(key))
+    fact = lookup_keys(
+        fact, lean.date_dim.select("issue_d", "issue_d_id"), "issue_d", "issue_d_id", rows=lean.sizes.get("issue_d")
+    )
     fact = typed_fact(fact, batch, as_of, spec.batch_source)
     return FullStar(lean=lean, ownership_dim=own, status_dim=status, date_dim=dates, fact=fact, batch_id=batch)
 
@@ -265,7 +272,7 @@ def write_lean_star(warehouse: Warehouse, star: LeanStar) -> LeanStar:
     status = warehouse.replace("loan_status_dim", star.status_dim)
     dates = warehouse.replace("issue_d_dim", star.date_dim)
     fact = warehouse.replace(loans.FACT_TABLE, star.fact)
-    return LeanStar(star.clean, own, status, dates, fact, star.counts)
+    return LeanStar(star.clean, own, status, dates, fact, star.counts, star.sizes)
 
 
 def write_full_star(warehouse: Warehouse, star: FullStar) -> FullStar:
