@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from starmart import loans
 from starmart.operators.star import join_small
+from starmart.session import materialize
 
 #: Lines per block of the prefix-sum computation.
 BLOCK_LINES = 1 << 16
@@ -53,6 +54,7 @@ class ParsedCsv:
     headers: DataFrame  # source_file, header_line_no, header (array<string>), column_count
     records: DataFrame  # source_file, line_no, fields (array<string>), field_count, expected_count
     width: int  # number of fields parsed per record
+    files: int | None = None  # counted rows of ``headers`` (one per file), for broadcast joins
 
 
 def quote_count(c: Column) -> Column:
@@ -126,12 +128,18 @@ def _prefix_in_blocks(body: DataFrame) -> DataFrame:
 
 def parse_lines(lines: DataFrame, prefix: str = "id,", width: int | None = None) -> ParsedCsv:
     """Split delivered lines into records with their raw field texts."""
-    headers = file_headers(lines, prefix)
-    if width is None:
-        width = int(headers.agg(F.coalesce(F.max("column_count"), F.lit(1))).first()[0])
-    width = max(width, 1)
+    # One row per file, used three times below: keep it instead of rescanning every line,
+    # and count it so the joins can broadcast it with a proven size.
+    headers = materialize(file_headers(lines, prefix), stable=True)
+    stats = headers.agg(F.count(F.lit(1)), F.coalesce(F.max("column_count"), F.lit(1))).first()
+    files = int(stats[0])
+    width = max(int(stats[1]) if width is None else width, 1)
     body = join_small(
-        lines.select("source_file", "line_no", "line"), headers.select("source_file", "header_line_no"), "source_file", "inner"
+        lines.select("source_file", "line_no", "line"),
+        headers.select("source_file", "header_line_no"),
+        "source_file",
+        "inner",
+        rows=files,
     ).where(F.col("line_no") > F.col("header_line_no"))
     marked = _prefix_in_blocks(body.drop("header_line_no"))
     single = marked.where(~F.col("_odd_before") & (F.col("_q") == 0)).select("source_file", "line_no", F.col("line").alias("text"))
@@ -142,20 +150,24 @@ def parse_lines(lines: DataFrame, prefix: str = "id,", width: int | None = None)
         .select("source_file", "line_no", F.array_join(F.col("_parts.line"), "\n").alias("text"))
     )
     texts = single.unionByName(multi).where(F.col("text") != "")
-    header_fields = headers.select(
-        "source_file",
-        "header_line_no",
-        "column_count",
-        F.slice(split_fields(F.col("header_text"), width), 1, F.col("column_count")).alias("header"),
+    header_fields = materialize(
+        headers.select(
+            "source_file",
+            "header_line_no",
+            "column_count",
+            F.slice(split_fields(F.col("header_text"), width), 1, F.col("column_count")).alias("header"),
+        ),
+        stable=True,
     )
-    records = join_small(texts, header_fields.select("source_file", F.col("column_count").alias("expected_count")), "source_file", "inner").select(
+    expected = header_fields.select("source_file", F.col("column_count").alias("expected_count"))
+    records = join_small(texts, expected, "source_file", "inner", rows=files).select(
         "source_file",
         "line_no",
         split_fields(F.col("text"), width).alias("fields"),
         field_count(F.col("text")).alias("field_count"),
         "expected_count",
     )
-    return ParsedCsv(headers=header_fields, records=records, width=width)
+    return ParsedCsv(headers=header_fields, records=records, width=width, files=files)
 
 
 def missing_token_to_null(c: Column, tokens: list[str] = loans.MISSING_TOKENS) -> Column:
@@ -166,7 +178,7 @@ def missing_token_to_null(c: Column, tokens: list[str] = loans.MISSING_TOKENS) -
 def records_by_name(parsed: ParsedCsv, columns: list[str], tokens: list[str] = loans.MISSING_TOKENS) -> DataFrame:
     """Well-formed records (no more fields than the header) with columns mapped by header name."""
     ok = parsed.records.where(F.col("field_count") <= F.col("expected_count"))
-    with_header = join_small(ok, parsed.headers.select("source_file", "header"), "source_file", "inner")
+    with_header = join_small(ok, parsed.headers.select("source_file", "header"), "source_file", "inner", rows=parsed.files)
     cols = []
     for name in columns:
         pos = F.array_position(F.col("header"), F.lit(name)).cast("int")
