@@ -419,7 +419,7 @@ FROM v
 
 INPUT_CONTRACT_SQL = """
 SELECT count(*)::BIGINT AS row_count,
-       (SELECT count(*) FROM duckdb_columns() WHERE table_name = 'loan_listings')::INTEGER AS column_count,
+       (SELECT count(*) FROM (DESCRIBE loan_listings))::INTEGER AS column_count,
        []::VARCHAR[] AS missing_required,
        count(*) > 0 AS passed
 FROM loan_listings

@@ -239,7 +239,7 @@ SELECT row_number() OVER (ORDER BY _ord)::BIGINT AS loan_fact_id, source_file, l
 
 RUN_SUMMARY_SQL = "WITH " + LEAN_STAR_SQL + """
 SELECT 'raw_rows' AS measure, (SELECT count(*) FROM loan_listings)::BIGINT AS value
-UNION ALL SELECT 'raw_columns', (SELECT count(*) FROM duckdb_columns() WHERE table_name = 'loan_listings')
+UNION ALL SELECT 'raw_columns', (SELECT count(*) FROM (DESCRIBE loan_listings))
 UNION ALL SELECT 'clean_rows', (SELECT count(*) FROM parsed)
 UNION ALL SELECT 'clean_columns', (SELECT """ + " + ".join(
     f'"k_{n}"::INTEGER' for n, _ in loans.LISTING_COLUMNS
