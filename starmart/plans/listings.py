@@ -26,7 +26,8 @@ def latest_versions(raw: DataFrame, key: str = "id", order: tuple[str, ...] = lo
     """One row per ``key``: the record with the greatest ``order``; exact copies collapse.
 
     ``max`` over a struct led by the order columns picks the latest record in one
-    partially aggregated pass (no sort, no window).
+    partially aggregated pass. Callers project to the columns they need first, so
+    large text columns do not travel through the shuffle.
     """
     rest = [c for c in raw.columns if c not in order]
     latest = raw.groupBy(key).agg(F.max(F.struct(*order, *rest)).alias("_r"))
@@ -78,7 +79,8 @@ def charged_off(status: str = "loan_status"):
 
 def grade_state_portfolio(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current portfolio per grade and state from each loan's latest listing."""
-    latest = latest_versions(_raw(spark, source_dir))
+    needed = ["id", *loans.FILE_ORDER, "grade", "addr_state", "loan_amnt", "int_rate", "loan_status"]
+    latest = latest_versions(_raw(spark, source_dir).select(*needed))
     amount = present(latest, "loan_amnt")
     return (
         latest.where(amount.isNotNull())
@@ -115,7 +117,8 @@ def text_value_variants(spark: SparkSession, source_dir: str, columns: list[str]
 
 def top_emp_titles(spark: SparkSession, source_dir: str, top: int = 20) -> DataFrame:
     """The most frequent employer titles after trimming, collapsing spaces and case folding."""
-    latest = latest_versions(_raw(spark, source_dir)).where(F.col("emp_title").isNotNull())
+    latest = latest_versions(_raw(spark, source_dir).select("id", *loans.FILE_ORDER, "emp_title"))
+    latest = latest.where(F.col("emp_title").isNotNull())
     raw_counts = latest.groupBy("emp_title").agg(F.count(F.lit(1)).alias("_n"))
     normal = raw_counts.withColumn("title_normal", full_casefold_normal_form("emp_title", collapse_inner=True))
     grouped = normal.groupBy("title_normal").agg(

@@ -78,7 +78,10 @@ def risk_pipeline(numeric: list[str]) -> Pipeline:
 
 def default_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Train on closed loans with id % 5 != 0 and score the held-out closed loans."""
-    latest = latest_versions(read_table(spark, source_dir, loans.LISTINGS))
+    used = ["id", *loans.FILE_ORDER, "loan_status", "loan_amnt", "funded_amnt", "installment", "annual_inc", "dti",
+            "delinq_2yrs", "int_rate", "revol_util", "term", "mths_since_last_delinq", "mths_since_last_record",
+            *CATEGORICAL]
+    latest = latest_versions(read_table(spark, source_dir, loans.LISTINGS).select(*used))
     data, numeric = features(latest)
     closed = data.where(F.col("label").isNotNull()).cache()
     train = closed.where(F.pmod(F.col("id"), F.lit(5)) != 0)
