@@ -32,8 +32,13 @@ def distinct_events(feed: DataFrame) -> DataFrame:
     return feed.distinct()
 
 
-def _feed(spark: SparkSession, source_dir: str) -> DataFrame:
-    return distinct_events(read_table(spark, source_dir, loans.STATUS_FEED))
+def _feed(spark: SparkSession, source_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Distinct events, projected first: event_id determines the row, so the result is the same
+    and the de-duplication shuffle carries only the needed columns."""
+    feed = read_table(spark, source_dir, loans.STATUS_FEED)
+    if columns:
+        feed = feed.select("event_id", *[c for c in columns if c != "event_id"])
+    return distinct_events(feed)
 
 
 def status_transitions(events: DataFrame) -> DataFrame:
@@ -47,7 +52,7 @@ def status_transitions(events: DataFrame) -> DataFrame:
 
 
 def status_transition_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return status_transitions(_feed(spark, source_dir))
+    return status_transitions(_feed(spark, source_dir, ["loan_id", "event_type", "event_time", "loan_status"]))
 
 
 def lateness_hours() -> F.Column:
@@ -56,7 +61,7 @@ def lateness_hours() -> F.Column:
 
 def feed_late_arrivals(spark: SparkSession, source_dir: str, late_hours: float = 24.0) -> DataFrame:
     """Per event month: events, events arriving more than ``late_hours`` late, worst lateness."""
-    events = _feed(spark, source_dir).withColumn("_late", lateness_hours())
+    events = _feed(spark, source_dir, ["event_time", "received_at"]).withColumn("_late", lateness_hours())
     return (
         events.groupBy(F.year("event_time").alias("year"), F.month("event_time").alias("month"))
         .agg(
@@ -70,7 +75,7 @@ def feed_late_arrivals(spark: SparkSession, source_dir: str, late_hours: float =
 def orphan_feed_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """Events naming a loan id that no delivery lists (anti-join; skewed ids are split by AQE)."""
     ids = read_table(spark, source_dir, loans.LISTINGS).select(F.col("id").alias("loan_id")).distinct()
-    events = _feed(spark, source_dir)
+    events = _feed(spark, source_dir, ["loan_id", "event_type", "event_time"])
     return events.join(ids, "loan_id", "left_anti").select("event_id", "loan_id", "event_type", "event_time")
 
 
@@ -135,7 +140,7 @@ STATUS_RANK = ["_precedence", "status_time", "_event_id"]
 def loan_status_upsert(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Merge feed status events into the keyed current-status table and store the result."""
     listed = listed_status(read_table(spark, source_dir, loans.LISTINGS))
-    events = _feed(spark, source_dir)
+    events = _feed(spark, source_dir, ["loan_id", "event_type", "event_time", "loan_status"])
     merged = merge_newest(listed, feed_status(events, listed.select("loan_id")), "loan_id", STATUS_RANK)
     wh = warehouse or Warehouse(spark)
     stored = wh.replace("loan_current_status", merged)
