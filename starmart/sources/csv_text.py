@@ -150,14 +150,12 @@ def parse_lines(lines: DataFrame, prefix: str = "id,", width: int | None = None)
         .select("source_file", "line_no", F.array_join(F.col("_parts.line"), "\n").alias("text"))
     )
     texts = single.unionByName(multi).where(F.col("text") != "")
-    header_fields = materialize(
-        headers.select(
-            "source_file",
-            "header_line_no",
-            "column_count",
-            F.slice(split_fields(F.col("header_text"), width), 1, F.col("column_count")).alias("header"),
-        ),
-        stable=True,
+    # Derived from the cached header rows (one per file), so it costs nothing to recompute.
+    header_fields = headers.select(
+        "source_file",
+        "header_line_no",
+        "column_count",
+        F.slice(split_fields(F.col("header_text"), width), 1, F.col("column_count")).alias("header"),
     )
     expected = header_fields.select("source_file", F.col("column_count").alias("expected_count"))
     records = join_small(texts, expected, "source_file", "inner", rows=files).select(
