@@ -131,3 +131,59 @@ def test_incremental_uncommitted_batch_is_invisible(spark, small, scratch):
     )
     assert star.fact().count() == 0
     assert star.pending_files(listings) == files
+
+
+def _deliver(df, path):
+    """Write ``df`` as one parquet file, as a delivery lands in the stream's folder."""
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    table = pa.Table.from_pandas(df.toPandas(), preserve_index=False)
+    pq.write_table(table, path, coerce_timestamps="us", allow_truncated_timestamps=True)
+
+
+def _split_table(spark, source, table, folder, column):
+    """Deliver the first half of ``table`` (by ``column``) now; return the rest and its file name."""
+    df = read_table(spark, source, table)
+    values = sorted(r[0] for r in df.select(column).distinct().collect())
+    cut = values[len(values) // 2]
+    _deliver(df.where(F.col(column) < cut), os.path.join(folder, f"{table}.parquet"))
+    return df.where(F.col(column) >= cut), os.path.join(folder, f"{table}_late.parquet")
+
+
+def test_streams_resume_after_a_stop(spark, small, scratch):
+    feed_dir = tempfile.mkdtemp(prefix="feed-in-", dir=scratch)
+    rest, second = _split_table(spark, small, "loan_status_feed", feed_dir, "received_at")
+    root_up = tempfile.mkdtemp(prefix="upsert-resume-", dir=scratch)
+    root_pay = tempfile.mkdtemp(prefix="pay-resume-", dir=scratch)
+    jobs.streaming_status_upsert(spark, feed_dir, root_up)
+    jobs.streaming_payment_totals(spark, feed_dir, root_pay)
+    # The rest of the feed arrives after the stop; the same checkpoints resume.
+    _deliver(rest, second)
+    upsert = jobs.streaming_status_upsert(spark, feed_dir, root_up)
+    payments = jobs.streaming_payment_totals(spark, feed_dir, root_pay)
+    events = read_table(spark, small, "loan_status_feed")
+    want_up = feed.latest_status_events(events).select("loan_id", "loan_status", "event_time", "event_id")
+    assert _rows(upsert) == _rows(want_up)
+    distinct = events.where("event_type = 'payment'").distinct()
+    want_pay = distinct.groupBy("loan_id").agg(
+        F.count(F.lit(1)).alias("payment_count"), F.sum("amount").alias("total_paid"), F.max("event_time").alias("last_payment_time")
+    )
+    got = {r["loan_id"]: r for r in payments.collect()}
+    for r in want_pay.collect():
+        g = got[r["loan_id"]]
+        assert g["payment_count"] == r["payment_count"] and g["last_payment_time"] == r["last_payment_time"]
+        assert abs(g["total_paid"] - r["total_paid"]) < 1e-6
+    assert len(got) == want_pay.count()
+
+
+def test_monthly_volume_resumes_and_late_files_update_months(spark, small, scratch):
+    folder = tempfile.mkdtemp(prefix="listings-in-", dir=scratch)
+    rest, second = _split_table(spark, small, "loan_listings", folder, "source_file")
+    root = tempfile.mkdtemp(prefix="volume-resume-", dir=scratch)
+    first = jobs.streaming_monthly_volume(spark, folder, root).agg(F.sum("record_count")).first()[0]
+    _deliver(rest, second)
+    final = jobs.streaming_monthly_volume(spark, folder, root)
+    batch = jobs.streaming_monthly_volume(spark, small, tempfile.mkdtemp(prefix="volume-batch-", dir=scratch))
+    assert _rows(final) == _rows(batch)
+    assert first < final.agg(F.sum("record_count")).first()[0]
