@@ -87,43 +87,53 @@ def file_headers(lines: DataFrame, prefix: str = "id,") -> DataFrame:
     )
 
 
+def _block_summary(blocked: DataFrame) -> DataFrame:
+    """Per (file, block), from a light projection without the line text.
+
+    A block's effect on later blocks depends only on the quote parity entering it,
+    so both cases are summarised: total quotes mod 2, and the last line that starts
+    a record when the block is entered outside quotes (``_start_even``) or inside
+    them (``_start_odd``). Then a running pass over the (small) block table gives
+    each block the parity entering it and the last record start before it.
+    """
+    light = blocked.select("source_file", "_block", "line_no", "_q")
+    w = Window.partitionBy("source_file", "_block").orderBy("line_no")
+    local = light.withColumn("_p", F.coalesce(F.sum("_q").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) % 2)
+    per_block = local.groupBy("source_file", "_block").agg(
+        (F.sum("_q") % 2).alias("_q_total"),
+        F.max(F.when(F.col("_p") == 0, F.col("line_no"))).alias("_start_even"),
+        F.max(F.when(F.col("_p") == 1, F.col("line_no"))).alias("_start_odd"),
+    )
+    before = Window.partitionBy("source_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    with_carry = per_block.withColumn("_q_carry", F.coalesce(F.sum("_q_total").over(before), F.lit(0)) % 2)
+    last_start = F.when(F.col("_q_carry") == 0, F.col("_start_even")).otherwise(F.col("_start_odd"))
+    return with_carry.withColumn("_last_start", last_start).select(
+        "source_file",
+        "_block",
+        "_q_carry",
+        F.max("_last_start").over(before).alias("_s_carry"),
+    )
+
+
 def _prefix_in_blocks(body: DataFrame) -> DataFrame:
-    """Add ``_odd_before`` (quotes before the line, mod 2) and ``_start`` (line of its record)."""
+    """Add ``_odd_before`` (inside quotes at line start), ``_q`` (line's quote parity), ``_start``.
+
+    One windowed pass over the full lines, partitioned by (file, block) so no task
+    holds more than a block; block-level carries come from ``_block_summary``.
+    """
     blocked = body.withColumns(
         {
             "_block": F.floor(F.col("line_no") / F.lit(BLOCK_LINES)).cast("bigint"),
             "_q": (quote_count(F.col("line")) % 2).cast("int"),
         }
     )
-    in_block = Window.partitionBy("source_file", "_block").orderBy("line_no")
-    before = in_block.rowsBetween(Window.unboundedPreceding, -1)
-    local = blocked.withColumn("_q_before", F.coalesce(F.sum("_q").over(before), F.lit(0)))
-    totals = blocked.groupBy("source_file", "_block").agg(F.sum("_q").alias("_q_total"))
-    carry = totals.withColumn(
-        "_q_carry",
-        F.coalesce(
-            F.sum("_q_total").over(
-                Window.partitionBy("source_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
-    ).select("source_file", "_block", "_q_carry")
-    with_parity = join_small(local, carry, ["source_file", "_block"], "inner").withColumn(
-        "_odd_before", ((F.col("_q_before") + F.col("_q_carry")) % 2) == 1
-    )
-    # Record start: the latest line at or before this one that begins outside quotes.
-    starts = with_parity.withColumn("_s", F.when(~F.col("_odd_before"), F.col("line_no")))
-    local_start = starts.withColumn(
-        "_s_local", F.max("_s").over(in_block.rowsBetween(Window.unboundedPreceding, 0))
-    )
-    block_last = starts.groupBy("source_file", "_block").agg(F.max("_s").alias("_s_max"))
-    start_carry = block_last.withColumn(
-        "_s_carry",
-        F.max("_s_max").over(Window.partitionBy("source_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)),
-    ).select("source_file", "_block", "_s_carry")
-    return join_small(local_start, start_carry, ["source_file", "_block"], "inner").withColumn(
-        "_start", F.coalesce(F.col("_s_local"), F.col("_s_carry"))
-    )
+    summary = _block_summary(blocked)
+    joined = join_small(blocked, summary, ["source_file", "_block"], "inner")
+    w = Window.partitionBy("source_file", "_block").orderBy("line_no")
+    prior = F.coalesce(F.sum("_q").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    marked = joined.withColumn("_odd_before", ((prior + F.col("_q_carry")) % 2) == 1)
+    local_start = F.max(F.when(~F.col("_odd_before"), F.col("line_no"))).over(w.rowsBetween(Window.unboundedPreceding, 0))
+    return marked.withColumn("_start", F.coalesce(local_start, F.col("_s_carry")))
 
 
 def parse_lines(lines: DataFrame, prefix: str = "id,", width: int | None = None) -> ParsedCsv:
