@@ -291,6 +291,40 @@ def key_constraint_violations(spark: SparkSession, source_dir: str, warehouse: W
     )
 
 
+def fact_checks(fact: DataFrame, max_issue_pct: float = 5.0) -> DataFrame:
+    """Business rules, range rules and the issue rate of the fact from one aggregation pass.
+
+    Rows (check_name, observed, passed): 'rule:NAME' and 'range:NAME' with their
+    violations (pass at 0), and 'issue_rate' with the rounded percentage of
+    flagged rows (passes unless it exceeds ``max_issue_pct``; an empty fact passes).
+    """
+    rules = [("rule:", r) for r in loan_business_rules()] + [("range:", r) for r in loan_range_rules()]
+    one = fact.agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count_if(F.col("has_data_issues")).alias("_issues"),
+        *[F.count_if(r.failed()).alias(f"_v{i}") for i, (_, r) in enumerate(rules)],
+    )
+    pct = F.when(
+        F.col("_rows") > 0,
+        F.round(F.col("_issues").cast("decimal(38,0)") * 100 / F.col("_rows").cast("decimal(38,0)"), 2),
+    ).cast("decimal(5,2)")
+    structs = [
+        F.struct(
+            F.lit(prefix + r.name).alias("check_name"),
+            F.col(f"_v{i}").cast("double").alias("observed"),
+            (F.col(f"_v{i}") == 0).alias("passed"),
+        )
+        for i, (prefix, r) in enumerate(rules)
+    ] + [
+        F.struct(
+            F.lit("issue_rate").alias("check_name"),
+            pct.cast("double").alias("observed"),
+            (~F.coalesce(pct > F.lit(max_issue_pct), F.lit(False))).alias("passed"),
+        )
+    ]
+    return one.select(F.explode(F.array(*structs)).alias("r")).select("r.*")
+
+
 def quality_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every check's observed value and verdict in one report."""
     raw = _raw(spark, source_dir)
@@ -315,19 +349,7 @@ def quality_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
             F.col("passed"),
         ),
         rows(fact_integrity_of(lean), F.lit("fact_integrity"), "fact_rows", F.col("passed")),
-        rows(
-            Q.rule_violations(full.fact, loan_business_rules()),
-            F.concat(F.lit("rule:"), F.col("rule_name")),
-            "violations",
-            F.col("violations") == 0,
-        ),
-        rows(
-            Q.range_warnings(full.fact, loan_range_rules()),
-            F.concat(F.lit("range:"), F.col("rule_name")),
-            "violations",
-            F.col("violations") == 0,
-        ),
-        rows(Q.issue_rate(full.fact), F.lit("issue_rate"), "issue_percentage", ~F.col("warning")),
+        fact_checks(full.fact),
     ]
     out = parts[0]
     for p in parts[1:]:
