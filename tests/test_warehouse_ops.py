@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starmart.functions.rules import loan_business_rules
 from starmart.operators import quality as Q
 from starmart.plans import checks, operations, refresh, reports
-from starmart.plans.star_build import load_lean_star
+from starmart.plans.star_build import load_full_star, load_lean_star
 from starmart.sources.warehouse import Warehouse
 
 
@@ -162,3 +162,16 @@ def test_quality_scorecard_collects_every_check(spark, small):
     assert {"usable_columns", "range_coverage", "retention_rate", "fact_integrity", "issue_rate"} <= set(card)
     assert {f"rule:{r.name}" for r in loan_business_rules()} <= set(card)
     assert card["fact_integrity"]["passed"] is True
+
+
+def test_scorecard_fact_checks_equal_the_separate_checks(spark, small):
+    from starmart.functions.rules import loan_range_rules
+
+    full = load_full_star(spark, small).fact
+    card = {r["check_name"]: (r["observed"], r["passed"]) for r in checks.fact_checks(full).collect()}
+    for r in Q.rule_violations(full, loan_business_rules()).collect():
+        assert card["rule:" + r["rule_name"]] == (float(r["violations"]), r["violations"] == 0)
+    for r in Q.range_warnings(full, loan_range_rules()).collect():
+        assert card["range:" + r["rule_name"]] == (float(r["violations"]), r["violations"] == 0)
+    rate = Q.issue_rate(full).first()
+    assert card["issue_rate"] == (float(rate["issue_percentage"]), not rate["warning"])
