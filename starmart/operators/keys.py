@@ -54,12 +54,12 @@ def sequence_ids(
 ) -> DataFrame:
     """Add ``id_col`` = start + rank of the row by ``order_cols`` (ties in any order).
 
-    ``small_rows``: the frame's row count when the caller has counted it and it is
-    at most ``SMALL_ROWS``; numbering then uses a single ordered window instead of
-    the range-partitioned plan. Only valid when ``order_cols`` is unique.
+    ``small_rows``: the frame's row count when the caller has counted it; at most
+    ``SMALL_ROWS`` rows are numbered with a single ordered window instead of the
+    range-partitioned plan. Only valid when ``order_cols`` is unique.
     """
     keys = [F.col(c).asc_nulls_first() for c in order_cols]
-    if small_rows is not None:
+    if small_rows is not None and small_rows <= SMALL_ROWS:
         # Proven small (the caller counted it): one ordered window over at most
         # ``SMALL_ROWS`` rows; the order key is unique, so ids are deterministic.
         w = Window.orderBy(*keys)
