@@ -552,3 +552,23 @@ UNION ALL
 SELECT loan_fact_id, 'issue_d_id', issue_d_id FROM typed_fact
 WHERE issue_d_id IS NOT NULL AND issue_d_id NOT IN (SELECT issue_d_id FROM date_dim)
 """
+
+
+def _total_bytes_sql() -> str:
+    return " + ".join(_bytes(n, f) for n, f in loans.LISTING_COLUMNS)
+
+
+#: The dry-run report: row and column counts, required fields, critically sparse columns, logical size.
+LOAN_DRY_RUN_SQL = "WITH " + LISTING_NULLS_CTE + ", " + LISTING_PROFILE_CTE + """,
+cols AS (SELECT column_name FROM (DESCRIBE loan_listings)),
+size AS (SELECT (""" + _total_bytes_sql() + """) / 1048576.0 AS mb FROM loan_listings)
+SELECT 'rows' AS "check", NULL::VARCHAR AS subject, _rows::DOUBLE AS observed, _rows > 0 AS passed FROM nulls
+UNION ALL SELECT 'columns', NULL, (SELECT count(*) FROM cols)::DOUBLE, (SELECT count(*) FROM cols) > 0
+""" + "".join(
+    f"UNION ALL SELECT 'required:{r}', '{r}', (SELECT count(*) FROM cols WHERE column_name = '{r}')::DOUBLE, "
+    f"(SELECT count(*) FROM cols WHERE column_name = '{r}') = 1\n"
+    for r in loans.REQUIRED_FIELDS
+) + """UNION ALL SELECT 'missing:' || column_name, column_name, null_count * 100.0::DOUBLE / _rows, false
+  FROM profile WHERE null_count * 100.0::DOUBLE / _rows > 50
+UNION ALL SELECT 'size_mb', NULL, mb::DOUBLE, mb <= 500 FROM size
+"""

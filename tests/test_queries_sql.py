@@ -15,6 +15,7 @@ CASES = [
     ("size_profile", checks.size_profile, checks.SIZE_PROFILE_SQL),
     ("loan_amount_summary", checks.loan_amount_summary, checks.LOAN_AMOUNT_SUMMARY_SQL),
     ("input_contract", checks.input_contract, checks.INPUT_CONTRACT_SQL),
+    ("loan_dry_run", checks.loan_dry_run, checks.LOAN_DRY_RUN_SQL),
     ("range_coverage", checks.range_coverage, checks.RANGE_COVERAGE_SQL),
     ("retention_rate", checks.retention_rate, checks.RETENTION_RATE_SQL),
     ("dimension_cardinality", checks.dimension_cardinality, checks.DIMENSION_CARDINALITY_SQL),
@@ -51,7 +52,7 @@ def test_query_matches_sql(spark, medium, name, query, sql):
     [c for c in CASES if c[0] in {"null_profile", "distinct_value_counts", "size_profile", "latest_loan_version",
                                    "duplicate_loan_records", "status_transition_counts", "orphan_feed_events",
                                    "parse_text_fields", "feed_late_arrivals", "delivery_lag_profile",
-                                   "feed_status_reconciliation"}],
+                                   "feed_status_reconciliation", "loan_dry_run"}],
 )
 def test_query_matches_sql_on_odd_rows(spark, name, query, sql):
     odd = sf_dir("odd")
