@@ -572,3 +572,31 @@ UNION ALL SELECT 'columns', NULL, (SELECT count(*) FROM cols)::DOUBLE, (SELECT c
   FROM profile WHERE null_count * 100.0::DOUBLE / _rows > 50
 UNION ALL SELECT 'size_mb', NULL, mb::DOUBLE, mb <= 500 FROM size
 """
+
+
+def _key_rows_sql(table: str, source: str, unique: list[str], not_null: list[str]) -> list[str]:
+    rows = [
+        f"SELECT '{table}' AS table_name, 'unique' AS constraint_type, '{c}' AS column_name, "
+        f"(SELECT count(*) FROM (SELECT {c} FROM {source} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1))::BIGINT AS violations"
+        for c in unique
+    ]
+    rows += [
+        f"SELECT '{table}', 'not_null', '{c}', (SELECT count(*) FROM {source} WHERE {c} IS NULL)::BIGINT" for c in not_null
+    ]
+    return rows
+
+
+#: Declared key constraints checked over the built warehouse tables.
+KEY_CONSTRAINT_VIOLATIONS_SQL = "WITH " + FULL_STAR_SQL + """,
+date_rows AS (SELECT issue_d_id, issue_d, year(issue_d) AS year, quarter(issue_d) AS quarter,
+                     month(issue_d) AS month, day(issue_d) AS day FROM date_dim)
+""" + "\nUNION ALL\n".join(
+    _key_rows_sql(t, src, unique, not_null)[i]
+    for t, src, unique, not_null in [
+        (WAREHOUSE_KEYS[0][0], "own_dim", WAREHOUSE_KEYS[0][1], WAREHOUSE_KEYS[0][2]),
+        (WAREHOUSE_KEYS[1][0], "status_dim", WAREHOUSE_KEYS[1][1], WAREHOUSE_KEYS[1][2]),
+        (WAREHOUSE_KEYS[2][0], "date_rows", WAREHOUSE_KEYS[2][1], WAREHOUSE_KEYS[2][2]),
+        (WAREHOUSE_KEYS[3][0], "typed_fact", WAREHOUSE_KEYS[3][1], WAREHOUSE_KEYS[3][2]),
+    ]
+    for i in range(len(unique) + len(not_null))
+)

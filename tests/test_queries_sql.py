@@ -80,6 +80,13 @@ def test_loan_status_upsert_matches_sql(spark, medium, scratch):
     assert_same_rows(feed.loan_status_upsert(spark, medium, wh), medium, feed.LOAN_STATUS_UPSERT_SQL)
 
 
+def test_key_constraint_violations_match_sql(spark, medium, scratch):
+    from starmart.sources.warehouse import Warehouse
+
+    wh = Warehouse(spark, scratch + "/wh-keys", "keys_test")
+    assert_same_rows(checks.key_constraint_violations(spark, medium, wh), medium, checks.KEY_CONSTRAINT_VIOLATIONS_SQL)
+
+
 def test_orphan_fact_keys_empty_on_consistent_build(spark, small, scratch):
     from starmart.sources.warehouse import Warehouse
 
