@@ -124,3 +124,28 @@ def incremental_loan_append(
     star = IncrementalStar(spark, root or default_incremental_root(spark))
     star.load_pending(read_table(spark, source_dir, loans.LISTINGS), files_per_run)
     return star.fact().select(*loans.FACT_MEASURES, *[i for _, i in DIMENSIONS])
+
+
+# ----------------------------------------------------------------------------
+# Expected-result SQL (DuckDB dialect): appending every file in name order gives the
+# same fact as numbering each dimension by first appearance over all complete rows.
+
+_MONTHS = "['jan','feb','mar','apr','may','jun','jul','aug','sep','oct','nov','dec']"
+
+INCREMENTAL_LOAN_APPEND_SQL = f"""
+WITH c AS (
+  SELECT *, make_date(CAST(substr(issue_d, 5, 4) AS INTEGER), list_position({_MONTHS}, lower(substr(issue_d, 1, 3))), 1) AS d,
+         CAST(regexp_replace(trim(int_rate), '%+$', '') AS DOUBLE) / 100 AS rate,
+         dense_rank() OVER (ORDER BY source_file, line_no) AS o
+  FROM loan_listings
+  WHERE loan_amnt IS NOT NULL AND NOT isnan(loan_amnt) AND funded_amnt IS NOT NULL AND NOT isnan(funded_amnt)
+    AND term IS NOT NULL AND int_rate IS NOT NULL AND installment IS NOT NULL AND NOT isnan(installment)
+    AND home_ownership IS NOT NULL AND loan_status IS NOT NULL AND issue_d IS NOT NULL AND application_type IS NOT NULL
+),
+o AS (SELECT home_ownership, row_number() OVER (ORDER BY min(o)) - 1 AS i FROM c GROUP BY 1),
+s AS (SELECT loan_status, row_number() OVER (ORDER BY min(o)) - 1 AS i FROM c GROUP BY 1),
+dd AS (SELECT d, row_number() OVER (ORDER BY min(o)) - 1 AS i FROM c GROUP BY 1)
+SELECT application_type, loan_amnt, funded_amnt, term, rate AS int_rate, installment,
+       o.i::BIGINT AS home_ownership_id, s.i::BIGINT AS loan_status_id, dd.i::BIGINT AS issue_d_id
+FROM c JOIN o USING (home_ownership) JOIN s USING (loan_status) JOIN dd USING (d)
+"""

@@ -204,3 +204,28 @@ def payment_totals_stream(spark: SparkSession, feed: DataFrame, root: str) -> Da
 def streaming_payment_totals(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     root = root or default_stream_root(spark, "payment_totals")
     return payment_totals_stream(spark, table_stream(spark, source_dir, loans.STATUS_FEED), root)
+
+
+# ----------------------------------------------------------------------------
+# Expected-result SQL (DuckDB dialect): each stream's final result over the whole input.
+
+STREAMING_MONTHLY_VOLUME_SQL = """
+WITH r AS (SELECT DISTINCT ON (source_file, line_no) * FROM loan_listings),
+m AS (SELECT make_date(CAST(substr(issue_d, 5, 4) AS INTEGER),
+             list_position(['jan','feb','mar','apr','may','jun','jul','aug','sep','oct','nov','dec'],
+                           lower(substr(issue_d, 1, 3))), 1) AS issue_month, loan_amnt FROM r
+      WHERE issue_d IS NOT NULL AND loan_amnt IS NOT NULL AND NOT isnan(loan_amnt))
+SELECT issue_month, count(*)::BIGINT AS record_count, sum(loan_amnt) AS total_amount FROM m
+WHERE issue_month IS NOT NULL GROUP BY ALL
+"""
+
+STREAMING_STATUS_UPSERT_SQL = """
+SELECT loan_id, loan_status, event_time, event_id FROM loan_status_feed WHERE event_type = 'status'
+QUALIFY row_number() OVER (PARTITION BY loan_id ORDER BY event_time DESC, event_id DESC) = 1
+"""
+
+STREAMING_PAYMENT_TOTALS_SQL = """
+WITH e AS (SELECT * FROM loan_status_feed QUALIFY row_number() OVER (PARTITION BY event_id) = 1)
+SELECT loan_id, count(*)::BIGINT AS payment_count, sum(amount) AS total_paid, max(event_time) AS last_payment_time
+FROM e WHERE event_type = 'payment' GROUP BY loan_id
+"""

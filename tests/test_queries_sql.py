@@ -92,3 +92,19 @@ def test_orphan_fact_keys_empty_on_consistent_build(spark, small, scratch):
 
     wh = Warehouse(spark, scratch + "/wh-orphans", "orphans_test")
     assert checks.orphan_fact_keys(spark, small, wh).count() == 0
+
+
+def test_operational_jobs_match_sql(spark, medium, scratch):
+    from starmart.plans import incremental, operations
+    from starmart.sources.warehouse import Warehouse
+    from starmart.streaming import jobs
+
+    wh = Warehouse(spark, scratch + "/wh-ops-sql", "ops_sql_test")
+    assert_same_rows(operations.validate_load_verify(spark, medium, wh), medium, operations.VALIDATE_LOAD_VERIFY_SQL)
+    assert_same_rows(operations.jdbc_star_load(spark, medium), medium, operations.JDBC_STAR_LOAD_SQL)
+    wh2 = Warehouse(spark, scratch + "/wh-views-sql", "views_sql_test")
+    assert_same_rows(operations.register_report_views(spark, medium, wh2), medium, operations.REGISTER_REPORT_VIEWS_SQL)
+    assert_same_rows(incremental.incremental_loan_append(spark, medium), medium, incremental.INCREMENTAL_LOAN_APPEND_SQL)
+    assert_same_rows(jobs.streaming_monthly_volume(spark, medium), medium, jobs.STREAMING_MONTHLY_VOLUME_SQL)
+    assert_same_rows(jobs.streaming_status_upsert(spark, medium), medium, jobs.STREAMING_STATUS_UPSERT_SQL)
+    assert_same_rows(jobs.streaming_payment_totals(spark, medium), medium, jobs.STREAMING_PAYMENT_TOTALS_SQL)
