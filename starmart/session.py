@@ -66,3 +66,26 @@ def materialize(df: DataFrame, stable: bool = False) -> DataFrame:
     saved = kept.checkpoint(eager=True)
     kept.unpersist()
     return saved
+
+
+def shared_dir(spark: SparkSession) -> str:
+    """A folder that the driver and all executors see: the checkpoint folder.
+
+    Only a session on one machine may go without; it uses its warehouse folder.
+    """
+    folder = checkpoint_dir(spark)
+    if folder:
+        return folder
+    if not spark.sparkContext.isLocal():
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/checkpoints"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a frame to the shared folder and read it back.
+
+    This cuts lineage, survives lost executors and gives the planner true sizes.
+    """
+    path = f"{shared_dir(df.sparkSession).rstrip('/')}/{name}-{run_id()}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
