@@ -194,6 +194,17 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
 
 
+def tokenize(documents: DataFrame, vocabulary: str | None = None) -> DataFrame:
+    """The rows with ``n_tokens`` and ``token_ids`` (packed, little-endian 32 bits) in place of ``text``.
+
+    Columns that already have these names are replaced. A null text has no tokens.
+    """
+    codec = BytePairCodec(documents.sparkSession, vocabulary or default_vocabulary())
+    kept = [c for c in documents.columns if c.lower() not in ("text", "n_tokens", "token_ids")]
+    encoded = documents.select(*kept, codec.encode(F.col("text")).alias("token_ids"))
+    return encoded.select(*kept, F.expr("octet_length(token_ids) div 4").cast("long").alias("n_tokens"), "token_ids")
+
+
 def token_digests(documents: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """Encode and decode every text; doc_id, n_tokens, ids_sha256, decoded_sha256 for each row.
 
