@@ -2,8 +2,8 @@
 
 The distances of every vector to some pivots are computed once. For a query and a candidate
 they bound the distance between the two from below, by the largest difference over all pivots,
-and so bound the inner product from above. Candidates are evaluated in the order of their
-bounds, until the next bound lies below the worst score kept: then no better one can follow.
+and so bound the inner product from above. The candidates with the highest bounds are evaluated
+first; all whose bound lies below the worst score kept by then are skipped, as none can be better.
 """
 
 from __future__ import annotations
@@ -21,8 +21,8 @@ from starmart.sources.tables import read_table
 PIVOTS = 32
 #: Vectors on either side that one task compares at a time, about.
 BLOCK_ROWS = 4096
-#: Candidates evaluated before the first look at the bound; each later look comes after four times as many.
-STEP = 64
+#: Candidates of a block that are evaluated first.
+FIRST = 64
 #: Products of whole numbers are exact in floating point below this sum.
 EXACT = float(1 << 53)
 
@@ -68,20 +68,17 @@ def best_of_block(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataF
         square = float(np.dot(vector, vector))
         apart = np.abs(table - distances[:, None]).max(axis=0, initial=0) * (1 - 1e-9)
         bound = (square + squares - apart * apart) / 2
-        order = np.argsort(-bound, kind="stable")
-        order = order[ids[order] != query]
+        bound[ids == query] = -np.inf
+        first = np.argpartition(-bound, FIRST)[:FIRST] if len(bound) > FIRST else np.arange(len(bound))
         mine = vector if exact else vector.astype(np.int64)
-        best, scores = np.empty(0, np.int64), np.empty(0, whole.dtype)
-        start, step = 0, STEP
-        while start < len(order):
-            if len(best) == k and bound[order[start]] + 1e-6 * (1 + abs(bound[order[start]])) < scores[-1]:
-                break
-            some = order[start : start + step]
-            start, step = start + step, 4 * step
-            best, scores = np.append(best, some), np.append(scores, whole[some] @ mine)
-            first = np.lexsort((ids[best], -scores))[:k]
-            best, scores = best[first], scores[first]
-        found += [(query, i, int(s)) for i, s in zip(ids[best].tolist(), scores.tolist(), strict=True)]
+        worst = np.sort(whole[first] @ mine)[-k] if len(first) >= k and np.isfinite(bound[first]).all() else -np.inf
+        left = np.flatnonzero((bound + 1e-6 * (1 + np.abs(bound)) >= worst) & np.isfinite(bound))
+        scores = (whole @ mine)[left] if 2 * len(left) > len(bound) else whole[left] @ mine
+        if len(scores) > k:
+            high = scores >= np.partition(scores, -k)[-k]
+            left, scores = left[high], scores[high]
+        best = np.lexsort((ids[left], -scores))[:k]
+        found += [(query, i, int(s)) for i, s in zip(ids[left[best]].tolist(), scores[best].tolist(), strict=True)]
     return pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
 
 
