@@ -31,7 +31,10 @@ FRAGMENTS = 4
 #: Sketches added up by one task.
 SKETCHES_PER_TASK = 64
 CHUNK = 1 << 16
-MAX_SKETCH_BITS = 26
+#: Keys of texts to compare that are sent to every task (8 bytes each); more are joined by a shuffle.
+MAX_BROADCAST_KEYS = 2_000_000
+#: A sketch has 2^22 cells of one byte, whatever the size of the corpus.
+SKETCH_BITS = 22
 
 
 @dataclass(frozen=True)
@@ -75,11 +78,17 @@ def shingle_hashes(texts: list[str], length: int) -> list[np.ndarray]:
     return found
 
 
-def _sketch(documents: DataFrame, length: int, bits: int) -> np.ndarray:
-    """How often shingles occur in the corpus, counted up to 255 in 2^bits shared cells.
+def _coded(counts: np.ndarray) -> np.ndarray:
+    """Counts as single bytes, on a scale that keeps their order of size."""
+    return np.minimum(np.round(10 * np.log2(1 + counts)), 255).astype(np.uint8)
+
+
+def _sketch(documents: DataFrame, length: int) -> np.ndarray:
+    """How often shingles occur in the corpus, coded, in cells that some shingles share.
 
     Every task counts its own texts; the counts are added in groups of bounded size.
     """
+    bits, counts_of = SKETCH_BITS, np.exp2(np.arange(256) / 10) - 1
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyspark import TaskContext
@@ -89,16 +98,16 @@ def _sketch(documents: DataFrame, length: int, bits: int) -> np.ndarray:
             for _, texts in text_slices(batch["text"].tolist()):
                 np.add.at(cells, (np.concatenate(shingle_hashes(texts, length)) >> np.uint64(64 - bits)).astype(np.int64), 1)
         part = TaskContext.get().partitionId()
-        chunks = np.minimum(cells, 255).astype(np.uint8).reshape(-1, min(CHUNK, 1 << bits))
+        chunks = _coded(cells).reshape(-1, CHUNK)
         for chunk, own in enumerate(chunks):
             if own.any():
                 yield pd.DataFrame({"chunk": [chunk], "part": [part], "cells": [own.tobytes()]})
 
     def add(rows: pd.DataFrame) -> pd.DataFrame:
-        total = np.zeros(len(rows["cells"].iloc[0]), np.uint32)
+        total = np.zeros(CHUNK)
         for cells in rows["cells"]:
-            total += np.frombuffer(cells, np.uint8)
-        return pd.DataFrame({"chunk": rows["chunk"].iloc[:1], "part": rows["part"].iloc[:1], "cells": [np.minimum(total, 255).astype(np.uint8).tobytes()]})
+            total += counts_of[np.frombuffer(cells, np.uint8)]
+        return pd.DataFrame({"chunk": rows["chunk"].iloc[:1], "part": rows["part"].iloc[:1], "cells": [_coded(total).tobytes()]})
 
     texts = documents.select("text")
     schema = "chunk int, part int, cells binary"
@@ -108,19 +117,19 @@ def _sketch(documents: DataFrame, length: int, bits: int) -> np.ndarray:
         sketch = sketch.withColumn("part", F.col("part") % groups).groupBy("chunk", "part").applyInPandas(add, schema)
         if groups <= 1:
             break
-    cells = np.zeros(1 << bits, np.uint8).reshape(-1, min(CHUNK, 1 << bits))
+    cells = np.zeros((1 << bits) // CHUNK * CHUNK, np.uint8).reshape(-1, CHUNK)
     for row in sketch.collect():
         cells[row["chunk"]] = np.frombuffer(row["cells"], np.uint8)
     return cells.reshape(-1)
 
 
-def _sets(documents: DataFrame, similarity: Similarity, bits: int) -> DataFrame:
+def _sets(documents: DataFrame, similarity: Similarity) -> DataFrame:
     """Per row: doc_id, text_key, size and ``node`` (a hash of the set), its first shingles in the global order.
 
     ``rarity``: how common the rarest shingle is; a text that others were copied from has a high one.
     """
-    length, percent = similarity.words, similarity.percent
-    cells = documents.sparkSession.sparkContext.broadcast(_sketch(documents, length, bits))
+    length, percent, bits = similarity.words, similarity.percent, SKETCH_BITS
+    cells = documents.sparkSession.sparkContext.broadcast(_sketch(documents, length))
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -145,7 +154,9 @@ def _linked(pairs: DataFrame, documents: DataFrame, classes: DataFrame, similari
     """The pairs (a, b, size_a, size_b) that are similar enough, by overlaps summed over fragments."""
     length, percent = similarity.words, similarity.percent
     nodes = pairs.select(F.col("a").alias("node")).union(pairs.select(F.col("b").alias("node"))).distinct()
-    keys = classes.join(nodes, "node", "left_semi").select("text_key")
+    keys = stored(classes.join(nodes, "node", "left_semi").select("text_key"), "compared-texts")
+    if keys.count() <= MAX_BROADCAST_KEYS:
+        keys = F.broadcast(keys)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -159,14 +170,15 @@ def _linked(pairs: DataFrame, documents: DataFrame, classes: DataFrame, similari
             yield pd.DataFrame(rows, columns=["node", "fragment", "shingles"])
 
     chosen = documents.select("text", F.xxhash64("text").alias("text_key")).join(keys, "text_key", "left_semi").select("text")
-    parts = stored(chosen.mapInPandas(cut, "node long, fragment int, shingles binary").dropDuplicates(["node", "fragment"]), "shingle-fragments")
+    parts = chosen.mapInPandas(cut, "node long, fragment int, shingles binary").dropDuplicates(["node", "fragment"])
 
     @pandas_udf("long")
     def overlap(left: pd.Series, right: pd.Series) -> pd.Series:
         pair = ((np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)) for a, b in zip(left, right, strict=True))
         return pd.Series([len(np.intersect1d(a, b, assume_unique=True)) for a, b in pair], dtype="int64")
 
-    left = pairs.join(parts.select(F.col("node").alias("a"), "fragment", F.col("shingles").alias("left")), "a")
+    each = pairs.withColumn("fragment", F.explode(F.array(*map(F.lit, range(FRAGMENTS)))))
+    left = each.join(parts.select(F.col("node").alias("a"), "fragment", F.col("shingles").alias("left")), ["a", "fragment"])
     both = left.join(parts.select(F.col("node").alias("b"), "fragment", F.col("shingles").alias("right")), ["b", "fragment"])
     counted = both.select("a", "b", "size_a", "size_b", overlap("left", "right").alias("shared")).groupBy("a", "b", "size_a", "size_b").agg(F.sum("shared").alias("shared"))
     return counted.where(100 * F.col("shared") >= percent * (F.col("size_a") + F.col("size_b") - F.col("shared"))).select("a", "b")
@@ -180,12 +192,13 @@ def near_copy_groups(documents: DataFrame, similarity: Similarity = Similarity()
     """
     percent = similarity.percent
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text"), F.lit("")).alias("text"))
-    bits = min(MAX_SKETCH_BITS, max(12, (documents.count() * 64).bit_length()))
-    sets = stored(_sets(documents, similarity, bits), "shingle-sets")
-    classes = sets.where("size > 0").dropDuplicates(["node"]).select("node", "size", "text_key", "rarity", "head")
-    heads = classes.select("node", "size", "rarity", F.posexplode("head").alias("place", "shingle"))
-    shared = heads.groupBy("shingle").agg(F.count("*").alias("n"), F.max(F.struct("rarity", "node", "size")).alias("centre")).where("n > 1")
-    heads = stored(heads.join(shared.select("shingle", "centre"), "shingle"), "shared-shingles")
+    sets = stored(_sets(documents, similarity), "shingle-sets")
+    sets_with_words = sets.where("size > 0")
+    classes = stored(sets_with_words.groupBy("node").agg(F.min("text_key").alias("text_key"), F.max("size").alias("size"), F.max("rarity").alias("rarity")), "shingle-classes")
+    heads = sets_with_words.dropDuplicates(["node"]).select("node", F.posexplode("head").alias("place", "shingle")).repartition("shingle")
+    shared = heads.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").select("shingle")
+    heads = stored(heads.join(shared, "shingle").join(classes.drop("text_key"), "node"), "shared-shingles")
+    centres = heads.groupBy("shingle").agg(F.max(F.struct("rarity", "node", "size", "place")).alias("centre"))
 
     def ordered(pairs: DataFrame) -> DataFrame:
         swap = F.col("a") > F.col("b")
@@ -193,18 +206,20 @@ def near_copy_groups(documents: DataFrame, similarity: Similarity = Similarity()
         return pairs.select(*[F.when(swap, F.col(x)).otherwise(F.col(y)).alias(y) for x, y in names]).distinct()
 
     near = (F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent) & (F.col("a") != F.col("b"))
-    central = heads.select(F.col("node").alias("a"), F.col("size").alias("size_a"), F.col("centre.node").alias("b"), F.col("centre.size").alias("size_b"))
+    least = F.ceil(percent * (F.col("size_a") + F.col("size_b")) / (100.0 + percent) - 1e-6)
+    near &= F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b")) >= least
+    central = heads.join(centres, "shingle").select(
+        F.col("node").alias("a"), F.col("size").alias("size_a"), F.col("place").alias("place_a"), *[F.col(f"centre.{x}").alias(y) for x, y in (("node", "b"), ("size", "size_b"), ("place", "place_b"))]
+    )
     first = stored(_linked(stored(ordered(central.where(near)), "central-pairs"), documents, classes, similarity), "central-links")
 
     joined = connected_components(first)
-    heads = heads.drop("centre", "rarity").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    heads = heads.drop("rarity").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = heads.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("shingle")
     heads = stored(heads.join(mixed, "shingle", "left_semi"), "open-shingles")
     long = heads.select("shingle", F.col("node").alias("a"), F.col("size").alias("size_a"), F.col("place").alias("place_a"), F.col("component").alias("component_a"))
     short = heads.select("shingle", F.col("node").alias("b"), F.col("size").alias("size_b"), F.col("place").alias("place_b"), F.col("component").alias("component_b"))
-    least = F.ceil(percent * (F.col("size_a") + F.col("size_b")) / (100.0 + percent) - 1e-6)
-    rest = F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b"))
-    open_pairs = long.join(short, "shingle").where((F.col("component_a") != F.col("component_b")) & (F.col("size_a") >= F.col("size_b")) & near & (rest >= least))
+    open_pairs = long.join(short, "shingle").where((F.col("component_a") != F.col("component_b")) & (F.col("size_a") >= F.col("size_b")) & near)
     second = _linked(stored(ordered(open_pairs), "open-pairs"), documents, classes, similarity)
 
     links = stored(first.union(second), "copy-links")
