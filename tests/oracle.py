@@ -14,7 +14,7 @@ TABLES = [
     "loan_csv_lines",
     "loan_status_feed",
     "status_attributes",
-    "ownership_codes",
+    "ownership_codes", "payment_reversals",
 ]
 
 
