@@ -13,12 +13,10 @@ MONTH_ABBREVIATIONS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "
 
 #: A plain decimal number: optional sign, digits with an optional fraction (or a
 #: bare fraction), optional exponent.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 #: An optionally signed digit string.
-INTEGER_NUMBER = r"^[+-]?[0-9]+$"
-
-_EDGE_SPACE = r"^(?U)\s+|(?U)\s+$"
+INTEGER_NUMBER = r"^[+-]?[0-9]+\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -34,7 +32,7 @@ def month_year_date(c: str | Column) -> Column:
     """'Dec-2015' (month abbreviation in any case) -> 2015-12-01; null when not in that form."""
     text = _col(c)
     month = F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), F.lower(F.substring(text, 1, 3)))
-    well_formed = text.rlike(r"^[A-Za-z]{3}-[0-9]{4}$") & (month > 0)
+    well_formed = text.rlike(r"^[A-Za-z]{3}-[0-9]{4}\z") & (month > 0)
     return F.when(
         well_formed,
         F.make_date(F.substring(text, 5, 4).cast("int"), month.cast("int"), F.lit(1)),

@@ -41,6 +41,9 @@ CATEGORY_DIMENSIONS = [
 ]
 DATE_DIMENSION = ("issue_d", "issue_d_id", "issue_d_dim")
 FACT_TABLE = "loans_fact"
+#: Databases of the lean star and of the declared full warehouse; their tables have the same names.
+LEAN_DATABASE = "loan_star"
+FULL_DATABASE = "loan_warehouse"
 STAR_TABLES = ["home_ownership_dim", "loan_status_dim", "issue_d_dim", "loans_fact"]
 
 #: Columns of the delivered listings table and whether each is floating point

@@ -82,10 +82,10 @@ SKETCH_LG_K = 14
 
 
 def sketch_input(df: DataFrame, name: str) -> Column:
-    """A value the HLL sketch accepts: text and integers as they are, other types hashed."""
+    """A value the HLL sketch accepts: integers as they are, other types hashed (the sketch skips empty text)."""
     value = present(df, name)
     kind = df.schema[name].dataType
-    if isinstance(kind, (T.StringType, T.LongType, T.IntegerType, T.BinaryType)):
+    if isinstance(kind, (T.LongType, T.IntegerType)):
         return value
     return F.when(value.isNotNull(), F.xxhash64(value))
 

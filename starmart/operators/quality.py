@@ -19,11 +19,11 @@ def flag_rows(df: DataFrame, rules: list[Rule]) -> DataFrame:
     """Add data_quality_score, has_data_issues and validation_errors from ``rules``.
 
     score = floor(100 * passed / rules); errors = failed rule names joined by ';'
-    (null when none, at most 500 characters).
+    (null when none).
     """
     names = F.array_compact(F.array(*[F.when(r.failed(), F.lit(r.name)) for r in rules]))
     failed = F.size(names)
-    errors = F.when(failed > 0, F.substring(F.array_join(names, ";"), 1, 500))
+    errors = F.when(failed > 0, F.array_join(names, ";"))
     return df.withColumns(
         {
             "data_quality_score": F.floor(F.lit(100) * (F.lit(len(rules)) - failed) / F.lit(len(rules))).cast("smallint"),
@@ -53,20 +53,22 @@ def range_warnings(df: DataFrame, rules: list[Rule]) -> DataFrame:
     return v.select("rule_name", "violations", (F.col("violations") > 0).alias("warning"))
 
 
+def rounded_percent(part: str, whole: str) -> Column:
+    """100 * part / whole of two count columns as decimal(5,2), rounded half up once; null if whole is 0."""
+    hundredths = F.expr(f"({part} * 20000 + {whole}) div (2 * {whole})").cast("decimal(20,0)")
+    return F.when(F.col(whole) > 0, hundredths / 100).cast("decimal(5,2)")
+
+
 def issue_rate(fact: DataFrame, max_pct: float = 5.0) -> DataFrame:
     """Share of rows flagged with issues as decimal(5,2), rounded half up; warn above max_pct."""
     one = fact.agg(
         F.count(F.lit(1)).alias("total_records"),
         F.count_if(F.col("has_data_issues")).alias("issue_records"),
     )
-    pct = F.when(
-        F.col("total_records") > 0,
-        F.round(F.col("issue_records").cast("decimal(38,0)") * 100 / F.col("total_records").cast("decimal(38,0)"), 2),
-    ).cast("decimal(5,2)")
     return one.select(
         F.col("total_records").cast("bigint"),
         F.col("issue_records").cast("bigint"),
-        pct.alias("issue_percentage"),
+        rounded_percent("issue_records", "total_records").alias("issue_percentage"),
     ).withColumn("warning", F.coalesce(F.col("issue_percentage") > F.lit(max_pct), F.lit(False)))
 
 

@@ -226,15 +226,15 @@ def fact_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def business_rule_violations(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Q.rule_violations(load_full_star(spark, source_dir).fact, loan_business_rules())
+    return Q.rule_violations(load_full_star(spark, source_dir, numbered=False).fact, loan_business_rules())
 
 
 def range_rule_warnings(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Q.range_warnings(load_full_star(spark, source_dir).fact, loan_range_rules())
+    return Q.range_warnings(load_full_star(spark, source_dir, numbered=False).fact, loan_range_rules())
 
 
 def issue_rate_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Q.issue_rate(load_full_star(spark, source_dir).fact)
+    return Q.issue_rate(load_full_star(spark, source_dir, numbered=False).fact)
 
 
 def schema_conformance_errors(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -279,7 +279,7 @@ def key_violations_of(tables: dict[str, DataFrame]) -> DataFrame:
 
 def key_constraint_violations(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Constraint violations of the four stored tables of a full build."""
-    wh = warehouse or Warehouse(spark)
+    wh = warehouse or Warehouse(spark, database=loans.FULL_DATABASE)
     stored = write_full_star(wh, load_full_star(spark, source_dir, batch_id=wh.run))
     return key_violations_of(
         {
@@ -304,10 +304,7 @@ def fact_checks(fact: DataFrame, max_issue_pct: float = 5.0) -> DataFrame:
         F.count_if(F.col("has_data_issues")).alias("_issues"),
         *[F.count_if(r.failed()).alias(f"_v{i}") for i, (_, r) in enumerate(rules)],
     )
-    pct = F.when(
-        F.col("_rows") > 0,
-        F.round(F.col("_issues").cast("decimal(38,0)") * 100 / F.col("_rows").cast("decimal(38,0)"), 2),
-    ).cast("decimal(5,2)")
+    pct = Q.rounded_percent("_issues", "_rows")
     structs = [
         F.struct(
             F.lit(prefix + r.name).alias("check_name"),
@@ -328,7 +325,7 @@ def fact_checks(fact: DataFrame, max_issue_pct: float = 5.0) -> DataFrame:
 def quality_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every check's observed value and verdict in one report."""
     raw = _raw(spark, source_dir)
-    full = load_full_star(spark, source_dir)
+    full = load_full_star(spark, source_dir, numbered=False)
     lean = full.lean
 
     def rows(df: DataFrame, name: Column, observed: str, passed) -> DataFrame:
@@ -362,7 +359,7 @@ def orphan_fact_keys(spark: SparkSession, source_dir: str, warehouse: Warehouse
     """Stored fact rows whose non-null dimension id has no dimension row (empty when consistent)."""
     from starmart.operators.star import orphan_keys
 
-    wh = warehouse or Warehouse(spark)
+    wh = warehouse or Warehouse(spark, database=loans.FULL_DATABASE)
     stored = write_full_star(wh, load_full_star(spark, source_dir, batch_id=wh.run))
     return orphan_keys(
         stored.fact,

@@ -35,8 +35,8 @@ def loan_csv_records(
         first = bad.limit(1).collect()
         if first:
             raise MalformedInput(f"record with too many fields: {first[0]['source_file']}:{first[0]['line_no']}")
-    elif warehouse is not None:
-        warehouse.replace("quarantined_csv_records", bad)
+    else:
+        (warehouse or Warehouse(spark)).replace("quarantined_csv_records", bad)
     return records_by_name(parsed, loans.CSV_RECORD_COLUMNS)
 
 
@@ -122,11 +122,11 @@ def typed_value(name: str, kind: str) -> Column:
     if kind == "double":
         return F.when(v.rlike(DECIMAL_NUMBER), v.try_cast("double"))
     if kind == "date":
-        return F.when(v.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(v, "yyyy-MM-dd"))
+        return F.when(v.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(v, "yyyy-MM-dd"))
     if kind == "timestamp_ntz":
         return F.when(
-            v.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"),
-            F.try_to_timestamp(v, F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz"),
+            v.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"),
+            v.try_cast("timestamp_ntz"),
         )
     return v
 
@@ -148,8 +148,15 @@ def conversion_failures(records: DataFrame, types: dict[str, str] = loans.CSV_RE
     return one.select(F.explode(F.array(*structs)).alias("r")).select("r.*")
 
 
-def typed_loan_records(spark: SparkSession, source_dir: str) -> DataFrame:
-    return typed_records(loan_csv_records(spark, source_dir))
+def typed_loan_records(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Delivered records in their declared types.
+
+    The table ``conversion_failures`` reports how many texts of each column did not convert.
+    """
+    wh = warehouse or Warehouse(spark)
+    records = wh.replace("csv_records", loan_csv_records(spark, source_dir, warehouse=wh))
+    wh.replace("conversion_failures", conversion_failures(records))
+    return typed_records(records)
 
 
 # ------------------------------------------------------------------ per-file input contract

@@ -15,6 +15,8 @@ or all at once gives the same tables.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ from starmart.functions.text import month_year_date_strict, percent_fraction
 from starmart.operators.clean import drop_null_rows
 from starmart.operators.keys import first_appearance_ids
 from starmart.operators.star import lookup_keys
-from starmart.session import checkpoint_dir, materialize, run_id
+from starmart.session import materialize, run_id, shared_dir
 from starmart.sources.tables import read_table
 
 DIMENSIONS = [
@@ -96,7 +98,8 @@ class IncrementalStar:
             f"{self.root}/fact/batch={batch}"
         )
         # The commit record goes last: until it exists the batch is invisible.
-        self.spark.createDataFrame([(f,) for f in files], "source_file string").write.parquet(
+        # One file, which appears at once, so that no part of it can be seen alone.
+        self.spark.createDataFrame([(f,) for f in files], "source_file string").coalesce(1).write.parquet(
             f"{self.root}/loaded/batch={batch}"
         )
         return batch
@@ -112,16 +115,16 @@ class IncrementalStar:
             batches.append(self.load_run(listings, chunk))
 
 
-def default_incremental_root(spark: SparkSession) -> str:
-    base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
-    return f"{base.rstrip('/')}/starmart_incremental/{run_id()}"
+def default_incremental_root(spark: SparkSession, source_dir: str) -> str:
+    """The state of one source of deliveries, which later runs take up again."""
+    return f"{shared_dir(spark).rstrip('/')}/starmart_incremental/{hashlib.sha256(source_dir.encode()).hexdigest()[:16]}"
 
 
 def incremental_loan_append(
     spark: SparkSession, source_dir: str, root: str | None = None, files_per_run: int | None = None
 ) -> DataFrame:
     """Append every not-yet-loaded delivery file to the star and return the resulting fact."""
-    star = IncrementalStar(spark, root or default_incremental_root(spark))
+    star = IncrementalStar(spark, root or default_incremental_root(spark, source_dir))
     star.load_pending(read_table(spark, source_dir, loans.LISTINGS), files_per_run)
     return star.fact().select(*loans.FACT_MEASURES, *[i for _, i in DIMENSIONS])
 

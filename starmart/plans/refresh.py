@@ -7,6 +7,7 @@ under the cluster's shared folder).
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,8 @@ from starmart.plans.star_build import (
 from starmart.sources.tables import read_table
 from starmart.sources.warehouse import Warehouse
 
+LOG = logging.getLogger(__name__)
+
 
 def run_counts(star: LeanStar) -> dict[str, int]:
     """Raw and clean shape, dimension sizes and fact rows of a (written) lean star."""
@@ -51,9 +54,15 @@ def counts_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
 
 def refresh_lean(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> LeanStar:
     """Build the lean star and replace the four tables (dimensions first, fact last)."""
-    wh = warehouse or Warehouse(spark)
-    written = write_lean_star(wh, load_lean_star(spark, source_dir))
+    return write_reported(warehouse or Warehouse(spark), load_lean_star(spark, source_dir))
+
+
+def write_reported(warehouse: Warehouse, star: LeanStar) -> LeanStar:
+    """Write the star, and its counts to the table ``refresh_report`` and the log."""
+    written = write_lean_star(warehouse, star)
     written.counts = run_counts(written)
+    warehouse.replace("refresh_report", counts_frame(warehouse.spark, written.counts))
+    LOG.info("refreshed %s: %s", warehouse.database, written.counts)
     return written
 
 
@@ -74,7 +83,7 @@ def warehouse_full_build(
     as_of: datetime | None = None,
 ) -> DataFrame:
     """Build and write the declared full warehouse; returns the fact as stored."""
-    wh = warehouse or Warehouse(spark)
+    wh = warehouse or Warehouse(spark, database=loans.FULL_DATABASE)
     star = load_full_star(spark, source_dir, as_of=as_of, batch_id=wh.run)
     return write_full_star(wh, star).fact
 
@@ -102,14 +111,14 @@ def issue_date_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def status_dimension_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
-    star = load_full_star(spark, source_dir)
+    star = load_full_star(spark, source_dir, numbered=False)
     return star.status_dim.select(
         F.col("loan_status_id").cast("bigint"), "loan_status", "loan_status_desc", "status_category", "is_performing"
     )
 
 
 def ownership_dimension_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
-    star = load_full_star(spark, source_dir)
+    star = load_full_star(spark, source_dir, numbered=False)
     return star.ownership_dim.select(F.col("home_ownership_id").cast("bigint"), "home_ownership", "home_ownership_desc")
 
 
@@ -171,28 +180,25 @@ def csv_star_refresh(
     spark: SparkSession,
     source_dir: str,
     warehouse: Warehouse | None = None,
-    spec: loans.RefreshSpec = loans.RefreshSpec(),
+    spec: loans.RefreshSpec = loans.RefreshSpec(max_null_count=None),
 ) -> DataFrame:
     """The full refresh started from delivered CSV text: parse, type, prune, clean, build, write.
 
-    Records with more fields than their header are set aside; the declared text
-    types are applied (unconvertible values become null) before profiling. The
-    pruning rules are the refresh's own; with the absolute null limit, a large
-    delivery whose dimension fields carry more missing values than the limit
-    stops with MissingDimensionField -- pass ``RefreshSpec(max_null_count=None)``
-    to prune by percentage only.
+    Columns are pruned by their share of nulls alone, so a delivery of any size loads. A file
+    without records or without a required field stops the load before anything is
+    written; only ``application_type`` may be missing, as older files lack it.
     """
-    from starmart.plans.csv_loads import parse_lines, typed_records
+    from starmart.plans.csv_loads import file_contracts, parse_lines, typed_loan_records
     from starmart.plans.star_build import clean_loans, lean_star
-    from starmart.sources.csv_text import records_by_name
 
     lines = read_table(spark, source_dir, loans.CSV_LINES)
-    records = typed_records(records_by_name(parse_lines(lines), loans.CSV_RECORD_COLUMNS))
-    star = lean_star(clean_loans(records, spec), spec)
+    required = [c for c in loans.REQUIRED_FIELDS if c != "application_type"]
+    failed = [r["source_file"] for r in file_contracts(lines, parse_lines(lines), required).where("not passed").limit(5).collect()]
+    if failed:
+        raise ValueError(f"delivered files fail their input contract: {', '.join(failed)}")
     wh = warehouse or Warehouse(spark)
-    written = write_lean_star(wh, star)
-    written.counts = run_counts(written)
-    return written.fact
+    records = typed_loan_records(spark, source_dir, wh)
+    return write_reported(wh, lean_star(clean_loans(records, spec), spec)).fact
 
 
 # ----------------------------------------------------------------------------

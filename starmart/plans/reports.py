@@ -159,7 +159,7 @@ def loan_summary_of(star: FullStar) -> DataFrame:
 
 def loan_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Portfolio summary over a fresh full star built from ``source_dir``."""
-    return loan_summary_of(load_full_star(spark, source_dir))
+    return loan_summary_of(load_full_star(spark, source_dir, numbered=False))
 
 
 def summary_for_year(spark: SparkSession, source_dir: str, year: int = 2016) -> DataFrame:
@@ -220,29 +220,29 @@ def sample_star(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
 
 
 def amount_metrics_by_status(spark: SparkSession, source_dir: str) -> DataFrame:
-    rows = star_rows_of(load_full_star(spark, source_dir))
+    rows = star_rows_of(load_full_star(spark, source_dir, numbered=False))
     return rows.groupBy("loan_status").agg(*M.amount_metrics()).withColumn("loan_count", F.col("loan_count").cast("bigint"))
 
 
 def rate_metrics_by_term(spark: SparkSession, source_dir: str) -> DataFrame:
-    fact = load_full_star(spark, source_dir).fact
+    fact = load_full_star(spark, source_dir, numbered=False).fact
     return fact.groupBy("term").agg(F.count(F.lit(1)).cast("bigint").alias("loan_count"), *M.rate_metrics())
 
 
 def payment_metrics_by_ownership(spark: SparkSession, source_dir: str) -> DataFrame:
-    rows = star_rows_of(load_full_star(spark, source_dir))
+    rows = star_rows_of(load_full_star(spark, source_dir, numbered=False))
     return rows.groupBy("home_ownership").agg(*M.payment_metrics())
 
 
 def funding_metrics_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    rows = star_rows_of(load_full_star(spark, source_dir))
+    rows = star_rows_of(load_full_star(spark, source_dir, numbered=False))
     return rows.groupBy("issue_d").agg(*M.funding_metrics()).withColumn(
         "fully_funded_count", F.col("fully_funded_count").cast("bigint")
     )
 
 
 def performing_rate_by_ownership(spark: SparkSession, source_dir: str) -> DataFrame:
-    rows = star_rows_of(load_full_star(spark, source_dir))
+    rows = star_rows_of(load_full_star(spark, source_dir, numbered=False))
     return (
         rows.groupBy("home_ownership")
         .agg(F.count(F.lit(1)).cast("bigint").alias("loan_count"), *M.performing_counts())
@@ -258,7 +258,7 @@ def performing_rate_by_ownership(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def fiscal_quarter_portfolio(spark: SparkSession, source_dir: str) -> DataFrame:
-    rows = star_rows_of(load_full_star(spark, source_dir))
+    rows = star_rows_of(load_full_star(spark, source_dir, numbered=False))
     fiscal = fiscal_calendar("issue_d")
     return (
         rows.withColumns(fiscal)

@@ -115,7 +115,7 @@ def lean_star(clean: CleanLoans, spec: loans.RefreshSpec = loans.RefreshSpec())
     for key, id_col, _ in loans.CATEGORY_DIMENSIONS:
         fact = lookup_keys(fact, dims[key], key, id_col, rows=sizes[key])
     fact = lookup_keys(fact, dates, date_key, date_id, rows=sizes[date_key])
-    fact_cols = [c for c in spec.measures if c in rows.columns] + [
+    fact_cols = [c if c in rows.columns else F.lit(None).cast("string" if c in loans.TEXT_LIMITS else "double").alias(c) for c in spec.measures] + [
         "home_ownership_id",
         "loan_status_id",
         "issue_d_id",
@@ -135,8 +135,8 @@ def load_lean_star(spark: SparkSession, source_dir: str, spec: loans.RefreshSpec
     return lean_star(clean_loans(raw, spec), spec)
 
 
-def _audit(as_of: datetime | None, source: str) -> dict:
-    created = F.lit(as_of).cast("timestamp_ntz") if as_of else F.localtimestamp()
+def _audit(as_of: datetime, source: str) -> dict:
+    created = F.lit(as_of).cast("timestamp_ntz")
     return {
         "created_date": created,
         "updated_date": created,
@@ -152,9 +152,14 @@ def full_star(
     spec: loans.RefreshSpec = loans.RefreshSpec(),
     as_of: datetime | None = None,
     batch_id: str | None = None,
+    numbered: bool = True,
 ) -> FullStar:
-    """The declared warehouse: enriched dimensions, calendar dates, typed fact with flags."""
+    """The declared warehouse: enriched dimensions, calendar dates, typed fact with flags.
+
+    Reports that don't show ``loan_fact_id`` pass ``numbered=False``, which spares sorting the fact.
+    """
     batch = batch_id or run_id()
+    as_of = as_of or datetime.now()
     audit = _audit(as_of, spec.batch_source)
     own = enrich_dimension(
         lean.ownership_dim, ownership_codes.select("home_ownership", "home_ownership_desc"), "home_ownership"
@@ -181,8 +186,7 @@ def full_star(
     ).withColumns(audit)
 
     clean = lean.clean.rows
-    numbered = fact_identity(clean, [ORDER_KEY], "loan_fact_id", spec.fact_start)
-    fact = numbered
+    fact = fact_identity(clean, [ORDER_KEY], "loan_fact_id", spec.fact_start) if numbered else clean
     for key, id_col, _ in loans.CATEGORY_DIMENSIONS:
         dim = lean.ownership_dim if key == "home_ownership" else lean.status_dim
         fact = lookup_keys(fact, dim, key, id_col, rows=lean.sizes.get(key))
@@ -201,7 +205,7 @@ def _decimal(name: str) -> F.Column:
 def typed_fact(fact: DataFrame, batch_id: str, as_of: datetime | None = None, source: str = "ETL_PIPELINE") -> DataFrame:
     """Declared decimals (half-up rounding, overflow fails), derived measures, flags, audit."""
     typed = fact.select(
-        F.col("loan_fact_id").cast("bigint"),
+        *[F.col(c).cast("bigint") for c in fact.columns if c == "loan_fact_id"],
         F.col("home_ownership_id").cast("int"),
         F.col("loan_status_id").cast("int"),
         F.col("issue_d_id").cast("int"),
@@ -242,6 +246,7 @@ def load_full_star(
     spec: loans.RefreshSpec = loans.RefreshSpec(),
     as_of: datetime | None = None,
     batch_id: str | None = None,
+    numbered: bool = True,
 ) -> FullStar:
     lean = load_lean_star(spark, source_dir, spec)
     return full_star(
@@ -251,6 +256,7 @@ def load_full_star(
         spec,
         as_of,
         batch_id,
+        numbered,
     )
 
 

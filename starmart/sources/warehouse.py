@@ -16,17 +16,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.session import checkpoint_dir, run_id
+from starmart import loans
+from starmart.session import run_id, shared_dir
 
 
 def default_root(spark: SparkSession) -> str:
-    """A warehouse folder under the cluster's shared checkpoint folder, else the warehouse dir."""
-    base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
-    return base.rstrip("/") + "/starmart_warehouse"
+    """A warehouse folder under the folder that all executors share."""
+    return shared_dir(spark).rstrip("/") + "/starmart_warehouse"
 
 
 class Warehouse:
-    def __init__(self, spark: SparkSession, root: str | None = None, database: str = "loan_star"):
+    def __init__(self, spark: SparkSession, root: str | None = None, database: str = loans.LEAN_DATABASE):
         self.spark = spark
         self.root = (root or default_root(spark)).rstrip("/")
         self.database = database
@@ -56,18 +56,14 @@ class Warehouse:
         return self.read(table)
 
     def point(self, table: str, path: str) -> None:
+        """Let the table read ``path``. Only a change of columns needs the table created anew."""
         name = self.name(table)
+        if self.exists(table) and self.read(table).dtypes == self.spark.read.parquet(path).dtypes:
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+            self.spark.sql(f"REFRESH TABLE {name}")
+            return
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
 
-    def append(self, table: str, df: DataFrame, part: str) -> None:
-        """Add ``df`` as one more part of ``table`` (a folder per part, all-or-nothing)."""
-        path = f"{self.root}/{table}/parts/part={part}"
-        df.write.mode("errorifexists").parquet(path)
-        name = self.name(table)
-        if not self.exists(table):
-            self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{self.root}/{table}/parts'")
-        self.spark.sql(f"REFRESH TABLE {name}")
-
     def read(self, table: str) -> DataFrame:
         return self.spark.table(f"{self.database}.{table}")

@@ -8,9 +8,8 @@ where the last committed batch ended. ``trigger(availableNow=True)`` processes
 everything available and stops, which suits scheduled runs and tests; a
 long-running deployment uses a processing-time trigger instead.
 
-Assumptions, stated where they matter: a delivery file arrives whole within
-one micro-batch (it is one file in the stream's folder), so records can be
-parsed and de-duplicated per batch without unbounded streaming state.
+All files that are there when a run starts form one micro-batch. The lines of a delivery
+may be spread over several of them, but must all be there by then.
 """
 
 from __future__ import annotations
@@ -20,26 +19,20 @@ from pyspark.sql import functions as F
 
 from starmart import loans
 from starmart.functions.text import month_year_date
-from starmart.session import checkpoint_dir, run_id
+from starmart.session import run_id, shared_dir
 from starmart.sources.csv_text import malformed_records, parse_lines, records_by_name
 from starmart.sources.tables import table_path
 from starmart.streaming.ledger import BatchLedger
 
 
 def default_stream_root(spark: SparkSession, job: str) -> str:
-    base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
-    return f"{base.rstrip('/')}/starmart_streams/{job}/{run_id()}"
+    return f"{shared_dir(spark).rstrip('/')}/starmart_streams/{job}/{run_id()}"
 
 
-def table_stream(spark: SparkSession, source_dir: str, table: str, max_files: int = 1) -> DataFrame:
-    """A file stream over one input table (the stream picks up new files matching its name)."""
+def table_stream(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    """A file stream over one input table: a file, or a folder of part files, whose name starts with the table's."""
     schema = spark.read.parquet(table_path(source_dir, table)).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{table}*.parquet")
-        .option("maxFilesPerTrigger", max_files)
-        .parquet(source_dir)
-    )
+    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(f"{source_dir.rstrip('/')}/{table}*.parquet")
 
 
 def _run(stream: DataFrame, root: str, handler, mode: str = "append") -> None:
@@ -80,28 +73,22 @@ def streaming_loan_ingest(spark: SparkSession, source_dir: str, root: str | None
 
 
 def monthly_volume_stream(spark: SparkSession, listings: DataFrame, root: str) -> DataFrame:
-    """Running monthly record count and volume; per-batch partial sums, summed on read."""
-    partials = BatchLedger(spark, f"{root}/partials", "issue_month date, record_count bigint, total_amount double")
+    """Running monthly record count and volume.
+
+    A record may arrive again in a later batch, so records are kept by file and line, and counted once on read.
+    """
+    records = BatchLedger(spark, f"{root}/records", "source_file string, line_no bigint, issue_month date, loan_amnt double")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # Rows equal in (source_file, line_no) are whole-row copies: a row distinct is exact.
-        records = batch.distinct()
-        monthly = (
-            records.select(
-                month_year_date("issue_d").alias("issue_month"),
-                F.when(~F.isnan("loan_amnt"), F.col("loan_amnt")).alias("loan_amnt"),
-            )
-            .where(F.col("issue_month").isNotNull() & F.col("loan_amnt").isNotNull())
-            .groupBy("issue_month")
-            .agg(F.count(F.lit(1)).alias("record_count"), F.sum("loan_amnt").alias("total_amount"))
-        )
-        partials.write(batch_id, monthly)
+        dated = batch.select("source_file", "line_no", month_year_date("issue_d").alias("issue_month"), "loan_amnt")
+        records.write(batch_id, dated.where("issue_month is not null and loan_amnt is not null and not isnan(loan_amnt)"))
 
     _run(listings, root, handle)
     return (
-        partials.read()
+        records.read()
+        .dropDuplicates(["source_file", "line_no"])
         .groupBy("issue_month")
-        .agg(F.sum("record_count").cast("bigint").alias("record_count"), F.sum("total_amount").alias("total_amount"))
+        .agg(F.count("*").alias("record_count"), F.sum("loan_amnt").alias("total_amount"))
     )
 
 
@@ -121,14 +108,14 @@ def status_monthly_stream(spark: SparkSession, feed: DataFrame, root: str, max_d
     daily = BatchLedger(
         spark, f"{root}/daily", "day timestamp_ntz, event_type string, event_count bigint, total_amount double"
     )
-    # Watermarks need a zoned timestamp; the wall-clock value is kept in the session zone.
+    # Watermarks need a zoned timestamp: the wall clock is read as UTC, whatever the session's zone.
     counted = (
-        feed.withColumn("_ts", F.col("event_time").cast("timestamp"))
+        feed.withColumn("_ts", F.concat(F.col("event_time").cast("string"), F.lit("Z")).cast("timestamp"))
         .withWatermark("_ts", max_delay)
         .dropDuplicates(["event_id", "_ts"])
         .groupBy(F.window("_ts", "1 day").alias("w"), "event_type")
         .agg(F.count(F.lit(1)).alias("event_count"), F.sum("amount").alias("total_amount"))
-        .select(F.col("w.start").cast("timestamp_ntz").alias("day"), "event_type", "event_count", "total_amount")
+        .select(F.expr("date_from_unix_date(cast(unix_seconds(w.start) div 86400 as int))").cast("timestamp_ntz").alias("day"), "event_type", "event_count", "total_amount")
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:

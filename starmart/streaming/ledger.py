@@ -1,15 +1,16 @@
 """An append-only, replay-safe sink for ``foreachBatch``.
 
-Structured Streaming may run a micro-batch again after a failure. Each run of
-batch ``b`` writes a new folder ``batch_id=b/attempt=<uuid>``; readers keep one
-attempt per batch (the smallest attempt name that holds rows), so a replayed
-batch is never counted twice and no folder is ever overwritten or deleted.
+Structured Streaming may run a micro-batch again after a failure. Each run of a batch
+writes a new folder under ``rows`` and, once that is complete, one record under ``done``.
+Readers take one completed attempt per batch, so a replayed batch is never counted
+twice, an unfinished one not at all, and no folder is ever overwritten or deleted.
 """
 
 from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,19 +22,22 @@ class BatchLedger:
         self.schema = schema
 
     def write(self, batch_id: int, df: DataFrame) -> None:
-        df.write.parquet(f"{self.root}/batch_id={int(batch_id)}/attempt={uuid.uuid4().hex}")
+        attempt = uuid.uuid4().hex
+        df.write.parquet(f"{self.root}/rows/batch_id={int(batch_id)}/attempt={attempt}")
+        done = self.spark.range(1).select(F.lit(int(batch_id)).cast("bigint").alias("batch_id"), F.lit(attempt).alias("attempt"))
+        done.coalesce(1).write.mode("append").parquet(f"{self.root}/done")
 
     def read(self) -> DataFrame:
-        """Rows of every batch, one attempt per batch."""
+        """Rows of every batch, one completed attempt per batch."""
         full = f"{self.schema}, batch_id bigint, attempt string"
         try:
-            rows = self.spark.read.schema(full).parquet(self.root)
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            done = self.spark.read.schema("batch_id bigint, attempt string").parquet(f"{self.root}/done")
+            rows = self.spark.read.schema(full).parquet(f"{self.root}/rows")
+        except AnalysisException as err:
+            if err.getCondition() == "PATH_NOT_FOUND":
                 return self.spark.createDataFrame([], full)
             raise
-        chosen = rows.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-        return rows.join(chosen, ["batch_id", "attempt"], "left_semi")
+        return rows.join(done.groupBy("batch_id").agg(F.min("attempt").alias("attempt")), ["batch_id", "attempt"], "left_semi")
 
     def latest_per_key(self, keys: list[str]) -> DataFrame:
         """For update-mode output: the row of each key from its latest batch."""
