@@ -121,12 +121,13 @@ def secret_spans(spark: SparkSession, source_dir: str) -> DataFrame:
     return found.select("row.doc_id", *counts, F.sha2(_listed(known), 256).alias("base_sha256"), _listed(F.col("secrets")).alias("spans"))
 
 
-def redact_secrets(documents: DataFrame) -> DataFrame:
+def redact_secrets(documents: DataFrame, ratios: list[float] | None = None) -> DataFrame:
     """The documents with every secret in ``text`` replaced by a fixed mark; other columns stay.
 
     Overlapping secrets share one mark. A column ``n_chars`` is counted anew where a text changed.
+    Without ``ratios`` the models are trained on these documents.
     """
-    found = find_secrets(documents, fit_random_strings(documents))
+    found = find_secrets(documents, ratios or fit_random_strings(documents))
 
     def mark(done: Column, span: Column) -> Column:
         gap = F.substring("text", done["at"] + 1, F.greatest(span["start"] - done["at"], F.lit(0)))

@@ -135,7 +135,8 @@ def toxicity_score(text: Column, model: ToxicityModel) -> Column:
             telling = table[at] != 0
             found = np.unique((row[telling] << FEATURE_BITS) | at[telling])
             total[start : start + len(some)] += np.bincount(found >> FEATURE_BITS, table[found & ((1 << FEATURE_BITS) - 1)], len(some))
-        return pd.Series(1 / (1 + np.exp(-np.clip(total, -500, 500))))
+        with np.errstate(over="ignore"):
+            return pd.Series(1 / (1 + np.exp(-total)))
 
     return score(text)
 
