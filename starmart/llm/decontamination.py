@@ -97,7 +97,8 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     own = [c for c in documents.columns if c.lower() not in ("n_words", "positions", "items")]
     key_a, key_b = _text_key(F.coalesce(documents["text"], F.lit("")))
     rows = documents.select(F.struct(*own).alias("own"), text.alias("body"), key_a, key_b).join(hits, ["key_a", "key_b"], "left")
-    rows = rows.select("own", "hits", plain_words(F.col("body")).alias("words"))
+    # Exploding an array of one keeps the optimiser from splitting the text anew for every word compared.
+    rows = rows.select("own", "hits", F.explode(F.array(plain_words(F.col("body")))).alias("words"))
     agreeing = F.transform("hits", lambda h: F.struct(h["item_id"].alias("item_id"), _agreeing_positions(F.col("words"), h).alias("at")))
     rows = rows.select("own", F.size("words").cast("long").alias("n_words"), F.when(F.col("hits").isNotNull(), agreeing).alias("agreeing"))
     rows = rows.select("own", "n_words", F.filter("agreeing", lambda h: F.size(h["at"]) > 0).alias("agreeing"))
