@@ -8,6 +8,8 @@ plan a later step (column pruning).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -68,13 +70,15 @@ def null_counts(df: DataFrame) -> tuple[int, dict[str, int]]:
 
 
 def distinct_value_counts(df: DataFrame) -> DataFrame:
-    """Exact number of distinct non-null (and non-NaN) values per column."""
-    names = df.columns
-    one = df.agg(*[F.count_distinct(present(df, n)).alias(f"_d{i}") for i, n in enumerate(names)])
-    fields = [
-        (n, [("column_name", F.lit(n)), ("distinct_count", F.col(f"_d{i}").cast("bigint"))]) for i, n in enumerate(names)
+    """Exact number of distinct non-null (and non-NaN) values per column.
+
+    Each column is read and reduced by itself, so no row is copied once per column.
+    """
+    each = [
+        df.select(present(df, n).alias("value")).distinct().agg(F.count("value").alias("distinct_count")).select(F.lit(n).alias("column_name"), "distinct_count")
+        for n in df.columns
     ]
-    return _rows_per_column(one, fields)
+    return reduce(DataFrame.union, each)
 
 
 #: log2 of the number of HLL buckets: 2**14 buckets give about 0.8% standard error.

@@ -18,7 +18,9 @@ from starmart.plans.star_build import (
     LEAN_STAR_SQL,
     LISTING_NULLS_CTE,
     LISTING_PROFILE_CTE,
+    WAREHOUSE_KEYS,
     LeanStar,
+    key_violations_of,
     load_full_star,
     load_lean_star,
     missing_sql,
@@ -243,44 +245,10 @@ def schema_conformance_errors(spark: SparkSession, source_dir: str) -> DataFrame
     return Q.conformance_errors(star.clean.rows)
 
 
-#: Declared keys of the warehouse tables: (table, unique columns, not-null columns).
-WAREHOUSE_KEYS = [
-    ("home_ownership_dim", ["home_ownership_id", "home_ownership"], ["home_ownership_id", "home_ownership"]),
-    ("loan_status_dim", ["loan_status_id", "loan_status"], ["loan_status_id", "loan_status"]),
-    (
-        "issue_d_dim",
-        ["issue_d_id", "issue_d"],
-        ["issue_d_id", "issue_d", "year", "quarter", "month", "day"],
-    ),
-    (
-        "loans_fact",
-        ["loan_fact_id"],
-        [
-            "loan_fact_id",
-            "home_ownership_id",
-            "loan_status_id",
-            "issue_d_id",
-            "loan_amnt",
-            "funded_amnt",
-            "int_rate",
-            "installment",
-        ],
-    ),
-]
-
-
-def key_violations_of(tables: dict[str, DataFrame]) -> DataFrame:
-    parts = [Q.key_violations(t, tables[t], unique, not_null) for t, unique, not_null in WAREHOUSE_KEYS]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def key_constraint_violations(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Constraint violations of the four stored tables of a full build."""
+    """Constraint violations of the four stored tables of a full build, which is written without checking its keys."""
     wh = warehouse or Warehouse(spark, database=loans.FULL_DATABASE)
-    stored = write_full_star(wh, load_full_star(spark, source_dir, batch_id=wh.run))
+    stored = write_full_star(wh, load_full_star(spark, source_dir, batch_id=wh.run), check_keys=False)
     return key_violations_of(
         {
             "home_ownership_dim": stored.ownership_dim,

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from starmart import loans
 from starmart.functions.rules import loan_business_rules
 from starmart.operators.clean import PruningPlan, drop_null_rows, parse_fields, plan_pruning, select_available
-from starmart.operators.quality import conformance_errors, flag_rows
+from starmart.operators.quality import conformance_errors, flag_rows, key_violations
 from starmart.operators.keys import file_order_key
 from starmart.operators.star import build_dimension, date_dimension, enrich_dimension, fact_identity, lookup_keys
 from starmart.session import materialize, run_id
@@ -260,6 +260,53 @@ def load_full_star(
     )
 
 
+#: Declared keys of the warehouse tables: (table, unique columns, not-null columns).
+WAREHOUSE_KEYS = [
+    ("home_ownership_dim", ["home_ownership_id", "home_ownership"], ["home_ownership_id", "home_ownership"]),
+    ("loan_status_dim", ["loan_status_id", "loan_status"], ["loan_status_id", "loan_status"]),
+    (
+        "issue_d_dim",
+        ["issue_d_id", "issue_d"],
+        ["issue_d_id", "issue_d", "year", "quarter", "month", "day"],
+    ),
+    (
+        "loans_fact",
+        ["loan_fact_id"],
+        [
+            "loan_fact_id",
+            "home_ownership_id",
+            "loan_status_id",
+            "issue_d_id",
+            "loan_amnt",
+            "funded_amnt",
+            "int_rate",
+            "installment",
+        ],
+    ),
+]
+
+
+def key_violations_of(tables: dict[str, DataFrame]) -> DataFrame:
+    parts = [key_violations(t, tables[t], unique, not_null) for t, unique, not_null in WAREHOUSE_KEYS]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def validate_keys(star: FullStar) -> None:
+    """Fail when a declared key of the four tables has repeated or null values."""
+    tables = {
+        "home_ownership_dim": star.ownership_dim,
+        "loan_status_dim": star.status_dim,
+        "issue_d_dim": star.date_dim,
+        loans.FACT_TABLE: star.fact,
+    }
+    broken = key_violations_of(tables).where("violations > 0").collect()
+    if broken:
+        raise ValueError("; ".join(f"{r['table_name']}.{r['column_name']} breaks {r['constraint_type']} {r['violations']} times" for r in broken))
+
+
 def validate_full_star(star: FullStar) -> None:
     """Fail before writing when a value does not fit its declared type or length."""
     errors = conformance_errors(star.lean.clean.rows)
@@ -281,8 +328,11 @@ def write_lean_star(warehouse: Warehouse, star: LeanStar) -> LeanStar:
     return LeanStar(star.clean, own, status, dates, fact, star.counts, star.sizes)
 
 
-def write_full_star(warehouse: Warehouse, star: FullStar) -> FullStar:
+def write_full_star(warehouse: Warehouse, star: FullStar, check_keys: bool = True) -> FullStar:
+    """Replace the four full tables, the fact last, once their types, lengths and keys are found valid."""
     validate_full_star(star)
+    if check_keys:
+        validate_keys(star)
     own = warehouse.replace("home_ownership_dim", star.ownership_dim)
     status = warehouse.replace("loan_status_dim", star.status_dim)
     dates = warehouse.replace("issue_d_dim", star.date_dim)

@@ -90,3 +90,27 @@ def test_strict_month_parsing_raises_but_lenient_gives_null(spark):
     assert [r[0] is None for r in df.select(month_year_date("issue_d")).collect()] == [False, True, True]
     with pytest.raises(Exception, match="unparsable issue_d"):
         df.select(month_year_date_strict("issue_d")).collect()
+
+
+def test_repeated_fact_key_stops_the_full_build_before_writing(spark):
+    from dataclasses import replace
+
+    from starmart.plans.star_build import write_full_star
+
+    star = full_star(
+        lean_star(clean_loans(spark.createDataFrame(_rows(), SCHEMA))),
+        spark.createDataFrame([], "loan_status string, loan_status_desc string, status_category string, is_performing boolean"),
+        spark.createDataFrame([], "home_ownership string, home_ownership_desc string"),
+    )
+    # No warehouse is given: an attempt to write would fail with another error.
+    with pytest.raises(ValueError, match="loans_fact.loan_fact_id breaks unique 3 times"):
+        write_full_star(None, replace(star, fact=star.fact.union(star.fact)))
+
+
+def test_distinct_counts_skip_nulls_and_copy_no_rows(spark):
+    from starmart.operators.profile import distinct_value_counts
+
+    df = spark.createDataFrame([(1, 1.0, "", None), (1, float("nan"), "a", None), (2, None, "A", None)], "a int, b double, c string, d string")
+    counts = distinct_value_counts(df)
+    assert {r[0]: r[1] for r in counts.collect()} == {"a": 2, "b": 1, "c": 3, "d": 0}
+    assert "Expand" not in counts._jdf.queryExecution().toString()
