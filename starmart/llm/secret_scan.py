@@ -23,9 +23,9 @@ FORMATS = (
     ("access", "AKIA[A-Z0-9]+", 0, 20),
     ("hex", "(?<![0-9a-f])[0-9a-f]{24,}", 0, 24),
 )
-#: Strings that the models judge; they must hold a digit or change case inside.
-LONG_STRING = "(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}"
-MIXED = "[0-9]|[a-z][A-Z]"
+#: Strings that the models judge; shorter ones give too little evidence.
+LEAST_LENGTH = 10
+LONG_STRING = f"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{{{LEAST_LENGTH},}}"
 #: Documents read to train the models, at most about so many.
 MAX_SAMPLE = 2_000
 #: Natural logarithm of the odds at which a string counts as random.
@@ -64,25 +64,32 @@ def fit_random_strings(documents: DataFrame) -> list[float]:
     """Log-likelihood ratio, random against ordinary, of each pair of neighbouring characters.
 
     Random samples are the values found by the known formats, and digests of the sampled
-    texts in base 64. Ordinary ones are the remaining words of 8 characters and more.
+    texts in base 64. Ordinary ones are the remaining runs of letters and digits. Pairs with
+    a sign say nothing, so hyphens and slashes between words don't make a string look random.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     texts = bounded_sample(documents.select(text.alias("text")), "text", MAX_SAMPLE)
     known = [F.regexp_extract_all("text", F.lit(p), F.lit(g)) for _, p, g, _ in FORMATS]
     digest = F.array(F.rtrim(F.translate(F.base64(F.unhex(F.sha2("text", 256))), "=\r\n", "")))
     rest = F.regexp_replace("text", "|".join(p for _, p, _, _ in FORMATS), " ")
-    ordinary = F.regexp_extract_all(rest, F.lit("[A-Za-z][A-Za-z0-9_]{7,}"), F.lit(0))
+    ordinary = F.regexp_extract_all(rest, F.lit("[A-Za-z0-9]{2,}"), F.lit(0))
     samples = F.map_from_arrays(F.array(F.lit(True), F.lit(False)), F.array(F.concat(*known, digest), ordinary))
     strings = texts.select(F.explode(samples).alias("random", "strings")).select("random", F.explode("strings").alias("string")).where(F.length("string") > 1)
     counts = strings.select("random", F.explode(_pairs(F.col("string"))).alias("pair")).groupBy("random", "pair").count()
     seen = {(r["random"], r["pair"]): r["count"] for r in counts.where("pair < 16384").collect()}
-    letters = 66  # letters, digits and the signs + / _ =: unseen pairs share half a count each
+    signs = {a for a in range(128) if not chr(a).isalnum()}
+    letters = 128 - len(signs)  # unseen pairs share half a count each
 
     def log_share(random: bool, first: int, second: int, total: int) -> float:
         return math.log((seen.get((random, first * 128 + second), 0) + 0.5) / (total + 0.5 * letters))
 
-    totals = {(r, a): sum(seen.get((r, a * 128 + b), 0) for b in range(128)) for r in (True, False) for a in range(128)}
-    return [log_share(True, a, b, totals[True, a]) - log_share(False, a, b, totals[False, a]) for a in range(128) for b in range(128)]
+    def ratio(first: int, second: int) -> float:
+        if first in signs or second in signs:
+            return 0.0
+        return log_share(True, first, second, totals[True, first]) - log_share(False, first, second, totals[False, first])
+
+    totals = {(r, a): sum(seen.get((r, a * 128 + b), 0) for b in range(128) if b not in signs) for r in (True, False) for a in range(128)}
+    return [ratio(a, b) for a in range(128) for b in range(128)]
 
 
 def find_secrets(documents: DataFrame, ratios: list[float]) -> DataFrame:
@@ -92,7 +99,7 @@ def find_secrets(documents: DataFrame, ratios: list[float]) -> DataFrame:
     take for random have the kind ``random``.
     """
     rows = documents.select(F.struct(*documents.columns).alias("row"), F.coalesce(F.col("text"), F.lit("")).alias("text"))
-    kinds = (*FORMATS, ("random", LONG_STRING, 0, 16))
+    kinds = (*FORMATS, ("random", LONG_STRING, 0, LEAST_LENGTH))
     rows = rows.select("*", *[F.split("text", pattern).alias(f"gaps_{kind}") for kind, pattern, _, _ in kinds])
     rows = rows.select("row", "text", *[_spans(F.col("text"), F.col(f"gaps_{k}"), i, k, p, g, n).alias(k) for i, (k, p, g, n) in enumerate(kinds)])
     rows = rows.select("row", "text", F.concat(*[k for k, _, _, _ in FORMATS]).alias("known"), "random")
@@ -102,7 +109,7 @@ def find_secrets(documents: DataFrame, ratios: list[float]) -> DataFrame:
         string = F.substring("text", span["start"] + 1, span["end"] - span["start"])
         odds = F.aggregate(_pairs(string), F.lit(0.0), lambda total, pair: total + F.get(table, pair))
         apart = ~F.exists("known", lambda other: (other["start"] < span["end"]) & (span["start"] < other["end"]))
-        return apart & string.rlike(MIXED) & (odds > LEAST_LOG_ODDS)
+        return apart & (odds > LEAST_LOG_ODDS)
 
     return rows.select("row", "text", F.array_sort(F.concat("known", F.filter("random", judged))).alias("secrets"))
 
