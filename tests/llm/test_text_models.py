@@ -74,6 +74,19 @@ def test_loose_writings_are_found_and_dates_are_not(spark, larger):
     assert found == {1: [0, 3], 2: [], 3: [], 4: []}
 
 
+def test_loose_writings_are_found_where_many_documents_hold_them(spark, larger):
+    # Made up for the test: personal data of nobody.
+    phone = F.format_string("(%03d) 555-%04d", F.col("doc_id") % 900 + 100, F.col("doc_id") * 37 % 10000)
+    mail = F.format_string("jo%d (at) mail%d (dot) example (dot) com", F.col("doc_id"), F.col("doc_id") % 9)
+    documents = spark.read.parquet(f"{larger}/documents.parquet").select("doc_id", "text")
+    many = documents.withColumn("text", F.when(F.col("doc_id") % 10 == 0, F.concat_ws(" ", "text", F.lit("ask"), phone, F.lit("or"), mail)).otherwise(F.col("text")))
+    model = personal_data.fit_redactor(many)
+    # Cards are left aside: some of these documents hold two in a row, which no strict pattern takes apart.
+    found = many.select("doc_id", F.filter(personal_data.personal_data(F.col("text"), *model), lambda s: ~s["strict"] & (s["kind"] != 2))["kind"].alias("kinds"))
+    counts = {(r["added"], tuple(r["kinds"])): r["count"] for r in found.groupBy((F.col("doc_id") % 10 == 0).alias("added"), "kinds").count().collect()}
+    assert set(counts) == {(True, (0, 3)), (False, ())}
+
+
 def test_page_text_without_telling_tags(spark, medium):
     trees = page_text.fit_page_trees(spark.read.parquet(f"{medium}/pages.parquet"))
     # Made up for the test: small pages in another style, and broken markup.
