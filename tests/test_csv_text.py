@@ -143,3 +143,24 @@ def test_csv_scan_reads_files_with_tokens_and_overflow(spark, scratch):
         (None, 'x "y"', "NONE", False),
     ]
     assert csv_malformed_files(df).count() == 1
+
+
+def test_csv_scan_reads_each_file_by_its_own_header(spark, scratch):
+    import os
+
+    from starmart.sources.csv_files import csv_scan
+
+    folder = os.path.join(scratch, "own headers")
+    os.makedirs(folder)
+    for name, text in {"a 1.csv": 'id,"x, y",z\n1,2,3\n', "b.csv": "z,id\n6,4\n9,7,8\n", "c.csv": 'id,"x, y",z\n10,11,12\n'}.items():
+        with open(os.path.join(folder, name), "w") as file:
+            file.write(text)
+    rows = csv_scan(spark, folder)
+    assert rows.columns == ["source_file", "file_position", "id", "x, y", "z", "has_extra_fields"]
+    found = sorted((r["id"], r["x, y"], r["z"], r["has_extra_fields"]) for r in rows.collect())
+    assert found == [("1", "2", "3", False), ("10", "11", "12", False), ("4", None, "6", False), ("7", None, "9", True)]
+    with open(os.path.join(folder, "d 1.csv"), "w") as file:
+        file.write('z,"two\nlines",id\n15,14,13\n')
+    rows = csv_scan(spark, folder, multiline=True)
+    assert [(r["id"], r["two\nlines"], r["z"]) for r in rows.where("id = '13'").collect()] == [("13", "14", "15")]
+    assert rows.count() == 5
