@@ -10,6 +10,8 @@ last of these is cut into lengths that are powers of two, which need no padding.
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -29,15 +31,17 @@ END_ID = 2
 WINDOW_IDS = 4096
 OPEN_WINDOWS = 32
 #: Words that a task remembers with their ids; it starts anew when it holds so many.
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 500_000
 #: Longer words are encoded each time.
 LONG_WORD = 64
+#: Punctuation that ends a word: letters and marks never share a token, so it may stand alone.
+MARK_AFTER_WORD = re.compile(r"([a-z])([,.;:!?]) ")
 #: Bytes of one id, an unsigned 32-bit integer in little-endian order.
 WIDTH = 4
 
 
-class WordEncoder:
-    """Encodes texts with a vocabulary whose tokens never span a space, so each word is encoded once.
+class WordEncoder(dict):
+    """Encodes texts with a lower-case vocabulary of words and marks; remembers the ids of each word.
 
     Strings that look like the vocabulary's special tokens are ordinary text.
     """
@@ -46,21 +50,23 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already share out the cores
         self.library = Tokenizer.from_str(vocabulary)
         self.library.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
+        self.model = self.library.model
+
+    def __missing__(self, word: str) -> bytes:
+        if word.isascii() and not word.islower() and (lower := word.lower()) != word:
+            return self[lower]
+        if word.isascii() and word.isalpha():  # already what the vocabulary is matched with
+            ids = array("I", [token.id for token in self.model.tokenize(word)]).tobytes()
+        else:
+            ids = array("I", self.library.encode(word, add_special_tokens=False).ids).tobytes()
+        if len(word) <= LONG_WORD:
+            self[word] = ids
+        return ids
 
     def encode(self, text: str) -> bytes:
-        words = text.split(" ")
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        new = list(set(words).difference(self.known))
-        found = self.library.encode_batch(new, add_special_tokens=False) if new else []
-        for word, encoding in zip(new, found, strict=True):
-            self.known[word] = b"".join(i.to_bytes(WIDTH, "little") for i in encoding.ids)
-        packed = b"".join(map(self.known.__getitem__, words))
-        for word in new:
-            if len(word) > LONG_WORD:
-                del self.known[word]
-        return packed
+        if len(self) > REMEMBERED_WORDS:
+            self.clear()
+        return b"".join(map(self.__getitem__, MARK_AFTER_WORD.sub(r"\1 \2 ", text).split(" ")))
 
 
 class Piece(NamedTuple):
@@ -197,7 +203,7 @@ def pack_documents(documents: DataFrame, vocabulary: str | None = None, size: in
     """One row for each piece of a document: doc_id, start, ids, doc_tokens, sequence_id, offset.
 
     ``documents``: doc_id, text; other columns are left out. ``vocabulary`` is the path of a file for
-    the tokenizers library whose tokens never span a space. A document is its ids and a closing one,
+    the tokenizers library with lower-case words and separate marks. A document is its ids and a closing one,
     so a null or empty text has that one alone. Repeated rows are packed each by itself. ``size`` must
     be a power of two. Every sequence is full or has a power of two as its length. Which documents
     share one depends on how the rows are dealt to tasks; the result is stored, so it stays the same
