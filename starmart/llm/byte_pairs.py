@@ -13,7 +13,6 @@ import base64
 import os
 from array import array
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -27,8 +26,8 @@ from starmart.sources.tables import read_table
 #: Published with the vocabulary: tokens never cross the borders of these matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
-#: Pieces and prefixes that a worker remembers; older ones are dropped when so many are held.
-REMEMBERED_PIECES = 250_000
+#: Entries that each of an encoder's memories may hold; a fuller one starts anew with the next text.
+REMEMBERED = 250_000
 #: Longer pieces get a table of their own, which is not kept.
 SHORT_PIECE = 48
 
@@ -51,19 +50,15 @@ def merge_pairs(data: bytes, ranks: dict[bytes, int]) -> list[int]:
 
 
 class PrefixEncoder:
-    """Encodes byte pieces with one vocabulary; remembers which tokens can be neighbours."""
+    """Encodes byte pieces with one vocabulary; remembers pieces, prefixes and which tokens can be neighbours."""
 
-    def __init__(self, ranks: dict[bytes, int], memory: dict | None = None):
-        memory = {} if memory is None else memory
+    def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.neighbours: dict[tuple[int, int], bool] = memory.setdefault("neighbours", {})
-        self.pieces: dict[str, bytes] = memory.setdefault("pieces", {})
-        self.prefixes: dict[bytes, int] = memory.setdefault("prefixes", {b"": -1})
-        if "tokens" not in memory:
-            memory["tokens"] = {rank: token for token, rank in ranks.items()}
-            memory["longest"] = max(map(len, ranks), default=0)
-        self.tokens: dict[int, bytes] = memory["tokens"]
-        self.longest: int = memory["longest"]
+        self.neighbours: dict[tuple[int, int], bool] = {}
+        self.pieces = PieceMemory(self)
+        self.prefixes: dict[bytes, int] = {b"": -1}
+        self.tokens = {rank: token for token, rank in ranks.items()}
+        self.longest = max(map(len, ranks), default=0)
 
     def fits(self, before: int, token: int) -> bool:
         """Whether BPE leaves ``token`` standing behind ``before``; -1 stands for the start."""
@@ -136,33 +131,39 @@ class PrefixEncoder:
         return array("I", ids).tobytes()
 
     def encode(self, text: str, split: regex.Pattern) -> bytes:
-        known, packed = self.pieces, []
-        for piece in split.findall(text):
-            ids = known.get(piece)
-            if ids is None:
-                ids = self.encode_piece(piece)
-                if len(piece) <= SHORT_PIECE:
-                    known[piece] = ids
-            packed.append(ids)
-        for memory in (known, self.prefixes):
-            if len(memory) > 2 * REMEMBERED_PIECES:
-                for old in list(islice(memory, REMEMBERED_PIECES)):
-                    del memory[old]
-        self.prefixes[b""] = -1
-        return b"".join(packed)
+        if len(self.pieces) > REMEMBERED:
+            self.pieces.clear()
+        if len(self.prefixes) > REMEMBERED:
+            self.prefixes = {b"": -1}
+        if len(self.neighbours) > REMEMBERED:
+            self.neighbours.clear()
+        return b"".join(map(self.pieces.__getitem__, split.findall(text)))
 
     def decode(self, packed: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(packed, "<u4").tolist()))
 
 
+class PieceMemory(dict):
+    """Ids of pieces, found when first asked for; long pieces are not kept."""
+
+    def __init__(self, encoder: PrefixEncoder):
+        self.encoder = encoder
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self.encoder.encode_piece(piece)
+        if len(piece) <= SHORT_PIECE:
+            self[piece] = ids
+        return ids
+
+
 class BytePairCodec:
     """Column functions for one vocabulary file, which is read once and sent to every worker.
 
-    Workers keep the memory of pieces between tasks, as part of the sent value.
+    What an encoder remembers ends with its task, so it never adds up in workers that serve many.
     """
 
     def __init__(self, spark: SparkSession, vocabulary: str, pattern: str = SPLIT_PATTERN):
-        self.shared = spark.sparkContext.broadcast({"ranks": read_ranks(vocabulary), "memory": {}})
+        self.shared = spark.sparkContext.broadcast(read_ranks(vocabulary))
         self.pattern = pattern
 
     def encode(self, text: Column) -> Column:
@@ -171,23 +172,24 @@ class BytePairCodec:
 
         @pandas_udf("binary")
         def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            encoder, split = PrefixEncoder(shared.value["ranks"], shared.value["memory"]), regex.compile(pattern)
+            encoder, split = PrefixEncoder(shared.value), regex.compile(pattern)
             for texts in batches:
                 yield pd.Series([encoder.encode(t, split) if isinstance(t, str) else b"" for t in texts], dtype=object)
 
         return encoded(text)
 
-    def decode(self, packed: Column) -> Column:
-        """The bytes that packed ids stand for."""
-        shared = self.shared
+    def round_trip(self, text: Column) -> Column:
+        """``ids`` as from :meth:`encode`, and ``decoded``, the bytes that they stand for, by one encoder."""
+        shared, pattern = self.shared, self.pattern
 
-        @pandas_udf("binary")
-        def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            encoder = PrefixEncoder(shared.value["ranks"], shared.value["memory"])
-            for ids in batches:
-                yield pd.Series([encoder.decode(x) if x is not None else b"" for x in ids], dtype=object)
+        @pandas_udf("ids binary, decoded binary")
+        def there_and_back(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+            encoder, split = PrefixEncoder(shared.value), regex.compile(pattern)
+            for texts in batches:
+                ids = [encoder.encode(t, split) if isinstance(t, str) else b"" for t in texts]
+                yield pd.DataFrame({"ids": ids, "decoded": [encoder.decode(x) for x in ids]}, dtype=object)
 
-        return decoded(packed)
+        return there_and_back(text)
 
 
 def default_vocabulary() -> str:
@@ -211,12 +213,12 @@ def token_digests(documents: DataFrame, vocabulary: str | None = None) -> DataFr
     A null text counts as empty: no tokens, and the digests of no bytes.
     """
     codec = BytePairCodec(documents.sparkSession, vocabulary or default_vocabulary())
-    encoded = documents.select("doc_id", codec.encode(F.col("text")).alias("ids"))
+    encoded = documents.select("doc_id", codec.round_trip(F.col("text")).alias("tokens"))
     return encoded.select(
         "doc_id",
-        F.expr("octet_length(ids) div 4").cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(codec.decode(F.col("ids")), 256).alias("decoded_sha256"),
+        F.expr("octet_length(tokens.ids) div 4").cast("long").alias("n_tokens"),
+        F.sha2("tokens.ids", 256).alias("ids_sha256"),
+        F.sha2("tokens.decoded", 256).alias("decoded_sha256"),
     )
 
 

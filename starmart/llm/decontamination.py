@@ -91,22 +91,33 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit(""))
     found = _fingerprints(documents.select(*_text_key(text), plain_words(text).alias("words")), sorted(short)).join(marks, "hash")
     found = found.select("key_a", "key_b", "item_key", (F.col("position") - F.col("item_position")).cast("int").alias("offset")).distinct()
-    hit = F.struct("item_id", "offset", "item_words")
-    hits = stored(found.join(items, "item_key").groupBy("key_a", "key_b").agg(F.collect_list(hit).alias("hits")), "benchmark-hits")
+    found = stored(found, "benchmark-hits")
+    keys = found.select("key_a", "key_b").distinct()
+    if found.count() <= MAX_BROADCAST_ROWS:  # else all texts are shuffled once, to find those with hits
+        keys = F.broadcast(keys)
 
     own = [c for c in documents.columns if c.lower() not in ("n_words", "positions", "items")]
     key_a, key_b = _text_key(F.coalesce(documents["text"], F.lit("")))
-    rows = documents.select(F.struct(*own).alias("own"), text.alias("body"), key_a, key_b).join(hits, ["key_a", "key_b"], "left")
+    rows = documents.select(F.struct(*own).alias("own"), text.alias("body"), key_a, key_b)
+    clean = rows.join(keys, ["key_a", "key_b"], "left_anti").select("own", F.size(plain_words(F.col("body"))).cast("long").alias("n_words"))
+    clean = clean.select("own.*", "n_words", F.array().cast("array<int>").alias("positions"), F.array().cast("array<string>").alias("items"))
+    hit = F.struct("item_id", "offset", "item_words")
+    hits = found.join(items, "item_key").groupBy("key_a", "key_b").agg(F.collect_list(hit).alias("hits"))
+    return clean.unionByName(_compared(rows.join(keys, ["key_a", "key_b"], "left_semi").join(hits, ["key_a", "key_b"])))
+
+
+def _compared(rows: DataFrame) -> DataFrame:
+    """Compare texts with the items at each of their hits, word by word."""
     # Exploding an array of one keeps the optimiser from splitting the text anew for every word compared.
     rows = rows.select("own", "hits", F.explode(F.array(plain_words(F.col("body")))).alias("words"))
     agreeing = F.transform("hits", lambda h: F.struct(h["item_id"].alias("item_id"), _agreeing_positions(F.col("words"), h).alias("at")))
-    rows = rows.select("own", F.size("words").cast("long").alias("n_words"), F.when(F.col("hits").isNotNull(), agreeing).alias("agreeing"))
+    rows = rows.select("own", F.size("words").cast("long").alias("n_words"), agreeing.alias("agreeing"))
     rows = rows.select("own", "n_words", F.filter("agreeing", lambda h: F.size(h["at"]) > 0).alias("agreeing"))
     return rows.select(
         "own.*",
         "n_words",
-        F.coalesce(F.array_sort(F.array_distinct(F.flatten("agreeing.at"))), F.array().cast("array<int>")).alias("positions"),
-        F.coalesce(F.array_sort(F.array_distinct("agreeing.item_id")), F.array().cast("array<string>")).alias("items"),
+        F.array_sort(F.array_distinct(F.flatten("agreeing.at"))).alias("positions"),
+        F.array_sort(F.array_distinct("agreeing.item_id")).alias("items"),
     )
 
 
