@@ -120,6 +120,7 @@ def with_previous(
     order_cols: list[str],
     carry: list[str],
     prefix: str = "prev_",
+    back: int = 1,
 ) -> DataFrame:
     """Add the ``carry`` columns of the previous row of the same group in ``order_cols`` order.
 
@@ -127,11 +128,12 @@ def with_previous(
     but skew-proof: rows are numbered in (group, order) order by
     :func:`sequence_ids`, and each row joins the row numbered one less. The join
     key is unique, so no group -- however hot -- lands in a single task. A
-    previous row from another group yields nulls.
+    previous row from another group yields nulls. ``back`` is how many rows to look
+    back; -1 gives the next row, as ``lead`` would.
     """
     seq = sequence_ids(df, group_cols + order_cols, "_seq")
     prev = seq.select(
-        (F.col("_seq") + 1).alias("_seq"),
+        (F.col("_seq") + back).alias("_seq"),
         *[F.col(g).alias(f"_pg_{g}") for g in group_cols],
         *[F.col(c).alias(f"{prefix}{c}") for c in carry],
     )
@@ -143,6 +145,34 @@ def with_previous(
     return out.drop("_seq", *[f"_pg_{g}" for g in group_cols])
 
 
+#: Rows of a block inside which :func:`with_latest` looks for the latest row.
+_BLOCK_BITS = 16
+
+
+def with_latest(df: DataFrame, group_cols: list[str], order_cols: list[str], source: str, carry: list[str], prefix: str = "latest_") -> DataFrame:
+    """Add the ``carry`` columns of the latest row, up to this one, for which the boolean column ``source`` is true.
+
+    An as-of lookup inside each group: put the rows that hold a state and the rows that ask
+    for it into one frame, with ``order_cols`` placing states before questions where they tie.
+    Rows are numbered in (group, order) order and looked at in blocks of equal size; what each
+    block hands on to the next comes from a table with one row per block. So a group of any
+    size spreads over many tasks. Rows without such a row before them get nulls.
+    """
+    seq = sequence_ids(df, group_cols + order_cols, "_seq").withColumn("_block", F.shiftright("_seq", _BLOCK_BITS))
+    state = F.when(F.col(source), F.struct(F.col("_seq"), *[F.col(c) for c in group_cols + carry]))
+    seq = seq.withColumn("_state", state)
+    blocks = seq.groupBy("_block").agg(F.max("_state").alias("_last"))
+    earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    joined = seq.join(blocks.select("_block", F.max("_last").over(earlier).alias("_before")), "_block")
+    here = F.max("_state").over(Window.partitionBy("_block").orderBy("_seq"))
+    found = joined.withColumn("_found", F.coalesce(here, "_before"))
+    same = F.lit(True)
+    for g in group_cols:
+        same = same & F.col(g).eqNullSafe(F.col(f"_found.{g}"))
+    latest = {f"{prefix}{c}": F.when(F.col("_found").isNotNull() & same, F.col(f"_found.{c}")) for c in carry}
+    return found.withColumns(latest).drop("_seq", "_block", "_state", "_before", "_found")
+
+
 #: Bits reserved for the line number inside a file-order key.
 LINE_BITS = 36
 
