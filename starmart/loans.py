@@ -12,6 +12,7 @@ from dataclasses import dataclass, field
 LISTINGS = "loan_listings"
 CSV_LINES = "loan_csv_lines"
 STATUS_FEED = "loan_status_feed"
+BILLS = "loan_bills"
 STATUS_ATTRIBUTES = "status_attributes"
 OWNERSHIP_CODES = "ownership_codes"
 

@@ -84,9 +84,8 @@ changes AS (
 LOAN_STATUS_HISTORY_SQL = f"""
 WITH {_CHANGES},
 begins AS (
-  SELECT * FROM changes
+  SELECT * FROM changes WINDOW w AS (PARTITION BY loan_id ORDER BY event_time)
   QUALIFY row_number() OVER w = 1 OR loan_status IS DISTINCT FROM lag(loan_status) OVER w
-  WINDOW w AS (PARTITION BY loan_id ORDER BY event_time)
 )
 SELECT loan_id, loan_status, event_time AS valid_from, lead(event_time) OVER w AS valid_to, lead(event_time) OVER w IS NULL AS is_current
 FROM begins WINDOW w AS (PARTITION BY loan_id ORDER BY event_time)

@@ -14,7 +14,9 @@ TABLES = [
     "loan_csv_lines",
     "loan_status_feed",
     "status_attributes",
-    "ownership_codes", "payment_reversals",
+    "ownership_codes",
+    "payment_reversals",
+    "loan_bills",
 ]
 
 
