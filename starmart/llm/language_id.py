@@ -50,15 +50,20 @@ def _costs(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
 
 
 def fit_languages(documents: DataFrame) -> LanguageModel:
-    """Learn from rows with a text and a language (``text``, ``lang``), at most about MAX_TEXTS_PER_LANGUAGE of each."""
-    known = documents.where(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("text", "lang")
+    """Learn from rows with a text and a language (``text``, ``lang``), at most about MAX_TEXTS_PER_LANGUAGE of each.
+
+    ``doc_id`` decides which rows are read. Without any such row the model knows no language.
+    """
+    known = documents.where(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("doc_id", "text", "lang")
     sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     languages = sorted(sizes)
+    if not languages:
+        return LanguageModel([], np.zeros(256, np.int64), np.empty((0, 0)), np.empty(0, np.int32), np.empty((0, 0)))
     steps = 1_000_003
     share = F.lit(0)
     for lang, n in sizes.items():
         share = F.when(F.col("lang") == lang, min(steps, int(steps * MAX_TEXTS_PER_LANGUAGE / n))).otherwise(share)
-    sample = known.where(F.pmod(F.xxhash64("text"), F.lit(steps)) < share)
+    sample = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(steps)) < share)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -76,7 +81,7 @@ def fit_languages(documents: DataFrame) -> LanguageModel:
     symbol[used] = np.arange(1, len(used) + 1)
     size, tongues = len(used) + 1, len(languages)
     a, b, c, d = (symbol[p] for p in parts)
-    lang = np.searchsorted(np.array(languages, dtype=object), counted["lang"].to_numpy(object)) if languages else np.empty(0, np.int64)
+    lang = np.searchsorted(np.array(languages, dtype=object), counted["lang"].to_numpy(object))
     seen = counted["seen"].to_numpy(np.float64)
     shape = (size, size, size, tongues)
     three = np.bincount(np.ravel_multi_index((b, c, d, lang), shape), seen, np.prod(shape)).reshape(shape) if len(grams) else np.zeros(shape)

@@ -27,9 +27,17 @@ from starmart.sources.tables import read_table
 
 #: Pages read to train, about, at most.
 MAX_SAMPLE = 2_000
-INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split())
+INLINE = frozenset(
+    "a abbr audio b bdi bdo big canvas cite code data del dfn em font i ins kbd label map mark math meter output picture progress q rb rp rt rtc ruby "
+    "s samp slot small span strike strong sub sup time tt u var video".split()
+)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 SILENT = frozenset("head script style template noscript title svg iframe object select textarea button".split())
+#: Elements that end an open paragraph.
+ENDS_PARAGRAPH = frozenset(
+    "address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup "
+    "li main menu nav ol p pre search section summary table ul".split()
+)
 #: An element of the first kind ends where the next of its kind begins.
 SELF_ENDING = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 #: Words of tags, classes and ids that speak for an article, and for what surrounds one.
@@ -63,7 +71,7 @@ class PageTree(HTMLParser):
         self.nodes = [Node("#page", [], -1, 0)]
         self.blocks: list[tuple[int, str]] = []
         self.open, self.held = [0], []
-        self.links = self.silent = 0
+        self.links = self.silent = self.holder = 0
         self.feed(html)
         self.close()
         self.end_block()
@@ -72,15 +80,17 @@ class PageTree(HTMLParser):
         text = " ".join("".join(self.held).split())
         self.held.clear()
         if text:
-            self.blocks.append((self.open[-1], text))
-            self.nodes[self.open[-1]].blocks += 1
+            self.blocks.append((self.holder, text))
+            self.nodes[self.holder].blocks += 1
 
     def leave(self, depth: int) -> None:
-        self.end_block()
-        for node in self.open[depth:]:
-            self.silent -= self.nodes[node].tag in SILENT
+        """Close elements; silent ones, and those inside them, don't interrupt the text around."""
+        silent = sum(self.nodes[node].tag in SILENT for node in self.open[depth:])
+        if silent == self.silent and self.nodes[self.open[depth]].tag not in SILENT:
+            self.end_block()
+            self.links = 0
+        self.silent -= silent
         del self.open[depth:]
-        self.links = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "a":
@@ -89,10 +99,13 @@ class PageTree(HTMLParser):
             self.held.append(" ")
         if tag in INLINE or tag in VOID:
             return
-        last = self.nodes[self.open[-1]].tag
-        if last == "p" or tag in SELF_ENDING.get(last, ()):
-            self.leave(len(self.open) - 1)
-        self.end_block()
+        if not self.silent and tag not in SILENT:
+            last = self.nodes[self.open[-1]].tag
+            if last == "p" and tag not in ENDS_PARAGRAPH:
+                return
+            if last == "p" or tag in SELF_ENDING.get(last, ()):
+                self.leave(len(self.open) - 1)
+            self.end_block()
         words = [tag, *(w for name, value in attrs if name in ("class", "id", "role") for w in WORDS.findall((value or "").lower()))]
         parent = self.open[-1]
         self.nodes[parent].children.append(len(self.nodes))
@@ -113,6 +126,7 @@ class PageTree(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.silent:
             self.held.append(data)
+            self.holder = self.open[-1]
             node = self.nodes[self.open[-1]]
             node.chars += len(data)
             node.linked += len(data) * self.links
@@ -191,7 +205,7 @@ def fit_page_trees(pages: DataFrame) -> Trees:
                 rows += zip(labels, node_features(nodes), strict=True)
             yield pd.DataFrame(rows, columns=["label", "features"])
 
-    sample = bounded_sample(pages.where(F.col("html").isNotNull()).select("html"), "html", MAX_SAMPLE)
+    sample = bounded_sample(pages.where(F.col("html").isNotNull()).select("page_id", "html"), "page_id", MAX_SAMPLE)
     return fit_trees(stored(sample.mapInPandas(examples, "label int, features array<double>"), "page-nodes"))
 
 

@@ -68,7 +68,7 @@ def fit_random_strings(documents: DataFrame) -> list[float]:
     a sign say nothing, so hyphens and slashes between words don't make a string look random.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    texts = bounded_sample(documents.select(text.alias("text")), "text", MAX_SAMPLE)
+    texts = bounded_sample(documents.select("doc_id", text.alias("text")), "doc_id", MAX_SAMPLE)
     known = [F.regexp_extract_all("text", F.lit(p), F.lit(g)) for _, p, g, _ in FORMATS]
     digest = F.array(F.rtrim(F.translate(F.base64(F.unhex(F.sha2("text", 256))), "=\r\n", "")))
     rest = F.regexp_replace("text", "|".join(p for _, p, _, _ in FORMATS), " ")

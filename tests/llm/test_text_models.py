@@ -44,13 +44,16 @@ def test_languages_on_held_out_rows(spark, medium):
 
 
 def test_code_lengths_follow_from_counts(spark):
-    rows = spark.createDataFrame([("aaaa", "x"), ("abab", "y")], "text string, lang string")
+    rows = spark.createDataFrame([(1, "aaaa", "x"), (2, "abab", "y")], "doc_id int, text string, lang string")
     model = language_id.fit_languages(rows)
     bits = language_id.code_lengths(["aaaa", "abab", "~~"], model)
     assert bits[0].argmin() == 0 and bits[1].argmin() == 1
     assert bits[2, 0] >= 16  # bytes never seen cost eight bits and the escapes
     odd = spark.createDataFrame([(None,), ("",), ("123 !",)], "text string")
     assert {tuple(r[0]) for r in odd.select(language_id.language_of(F.col("text"), model)).collect()} == {("und", 0.0)}
+    for unlabelled in (rows.limit(0), rows.withColumn("lang", F.lit(None).cast("string"))):
+        untrained = language_id.fit_languages(unlabelled)
+        assert {tuple(r[0]) for r in rows.select(language_id.language_of(F.col("text"), untrained)).collect()} == {("und", 0.0)}
 
 
 def test_strict_personal_data_equals_plain_patterns(spark):
@@ -66,6 +69,19 @@ def test_strict_personal_data_equals_plain_patterns(spark):
         assert personal_data.strict_spans(text) == wanted
 
 
+def test_numbers_of_any_length_are_read():
+    long = "1.2.3." + "0" * 5000
+    assert personal_data.strict_spans(long) == [(1, 0, len(long))]
+    assert personal_data.strict_spans("1.2.3." + "9" * 5000) == []
+
+
+def test_overlaps_with_sorted_spans():
+    spans = [(2, 5), (5, 7), (10, 12)]
+    for start in range(14):
+        for end in range(start + 1, 15):
+            assert personal_data.meets(spans, start, end) == any(s < end and start < e for s, e in spans)
+
+
 def test_loose_writings_are_found_and_dates_are_not(spark, larger):
     # Made up for the test: personal data of nobody.
     rows = spark.createDataFrame([(1, "call (829) 555-7292 or jo.doe (at) mail4 (dot) example (dot) com"), (2, "on 2015-11-03 12:45 we sold 1 250 000"), (3, None), (4, "")], "doc_id long, text string")
@@ -87,6 +103,17 @@ def test_loose_writings_are_found_where_many_documents_hold_them(spark, larger):
     assert set(counts) == {(True, (0, 3)), (False, ())}
 
 
+def test_blocks_end_at_block_elements_only():
+    cases = {
+        "<p>a long <svg><g><title>x</title></g></svg> story</p><p>b</p>": ["a long story", "b"],
+        "<p>a <button>no</button><ruby>b</ruby><x-y>c</x-y> d<div>e</div>": ["a bc d", "e"],
+        "<ul><li>a<li>b</ul>c<script>1</script>d": ["a", "b", "cd"],
+        "<p>a<svg></p><p>b</p>": ["a", "b"],
+    }
+    for html, blocks in cases.items():
+        assert [text for _, text in page_text.PageTree(html).blocks] == blocks
+
+
 def test_page_text_without_telling_tags(spark, medium):
     trees = page_text.fit_page_trees(spark.read.parquet(f"{medium}/pages.parquet"))
     # Made up for the test: small pages in another style, and broken markup.
