@@ -34,12 +34,25 @@ OPEN_WINDOWS = 32
 REMEMBERED_WORDS = 500_000
 #: Longer words are encoded each time.
 LONG_WORD = 64
-#: Punctuation that ends a word: letters and marks never share a token, so it may stand alone.
-MARK_AFTER_WORD = re.compile(r"([a-z])([,.;:!?]) ")
+#: Lower-case letters of most western European texts.
+LETTERS = re.compile("[a-zß-öø-ÿ]+")
+#: A word and the marks that it ends with; letters and marks never share a token.
+WORD_WITH_MARKS = re.compile(r"(.*[A-Za-zÀ-ÖØ-öø-ÿ])([!-&(-/:-@\[-`{-~]+)", re.DOTALL)
 #: Bytes of one id, an unsigned 32-bit integer in little-endian order.
 WIDTH = 4
 
 
+class Spelling(dict):
+    """How the vocabulary writes characters, by code point: one sign for each UTF-8 byte."""
+
+    def __init__(self, library: Tokenizer):
+        self.library = library
+
+    def __missing__(self, code: int) -> str:
+        self[code] = signs = "".join(part for part, _ in self.library.pre_tokenizer.pre_tokenize_str(chr(code)))
+        return signs
+
+
 class WordEncoder(dict):
     """Encodes texts with a lower-case vocabulary of words and marks; remembers the ids of each word.
 
@@ -50,13 +63,15 @@ class WordEncoder(dict):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already share out the cores
         self.library = Tokenizer.from_str(vocabulary)
         self.library.encode_special_tokens = True
-        self.model = self.library.model
+        self.model, self.spelling = self.library.model, Spelling(self.library)
 
     def __missing__(self, word: str) -> bytes:
-        if word.isascii() and not word.islower() and (lower := word.lower()) != word:
-            return self[lower]
-        if word.isascii() and word.isalpha():  # already what the vocabulary is matched with
-            ids = array("I", [token.id for token in self.model.tokenize(word)]).tobytes()
+        if LETTERS.fullmatch(word):  # already one part of a text, so only its tokens are to be found
+            ids = array("I", [token.id for token in self.model.tokenize(word.translate(self.spelling))]).tobytes()
+        elif parts := WORD_WITH_MARKS.fullmatch(word):
+            ids = self[parts[1]] + self[parts[2]]
+        elif LETTERS.fullmatch(lower := word.lower()):
+            ids = self[lower]
         else:
             ids = array("I", self.library.encode(word, add_special_tokens=False).ids).tobytes()
         if len(word) <= LONG_WORD:
@@ -66,7 +81,7 @@ class WordEncoder(dict):
     def encode(self, text: str) -> bytes:
         if len(self) > REMEMBERED_WORDS:
             self.clear()
-        return b"".join(map(self.__getitem__, MARK_AFTER_WORD.sub(r"\1 \2 ", text).split(" ")))
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 class Piece(NamedTuple):

@@ -170,3 +170,14 @@ def test_inertia_of_embeddings(spark, small):
     for r in rows:
         sums[r["cluster"]] = sums.get(r["cluster"], 0) + r["distance"]
     assert all(r["cluster_inertia"] == sums[r["cluster"]] for r in rows)
+
+
+def test_remembered_words_encode_like_the_library(library):
+    library.encode_special_tokens = True
+    encoder = packing.WordEncoder(library.to_str())
+    rng = random.Random(1)
+    signs = "abzZAéÉßẞøſKÅİΣς̈́ \n\r\t.,;:!?'*-_\"12٣中あ<|>[]~`@stremdl"
+    texts = ["".join(rng.choices(signs, k=rng.randint(0, 14))) for _ in range(20_000)]
+    for text in [*texts, "", "it's, don't.", "<s> [UNK] <|endoftext|>", "word," * 50]:
+        wanted = library.encode(text, add_special_tokens=False).ids
+        assert list(memoryview(encoder.encode(text)).cast("I")) == wanted, text
