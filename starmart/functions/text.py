@@ -5,12 +5,17 @@ Everything here is a JVM-side expression, so it stays inside whole-stage codegen
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Month abbreviations accepted in 'Mon-YYYY' texts, compared case-insensitively.
 MONTH_ABBREVIATIONS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
 
+#: Datetime pattern of such texts.
+MONTH_YEAR = "MMM-yyyy"
+
 #: A plain decimal number: optional sign, digits with an optional fraction (or a
 #: bare fraction), optional exponent.
 DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
@@ -39,10 +44,23 @@ def month_year_date(c: str | Column) -> Column:
     )
 
 
+def formatted_date(c: str | Column, pattern: str = MONTH_YEAR) -> Column:
+    """The date that a text states in Spark's datetime ``pattern``; null when not in that form.
+
+    Month and year alone mean the month's first day, with the month in any case.
+    """
+    return month_year_date(c) if pattern == MONTH_YEAR else F.try_to_date(_col(c), pattern)
+
+
 def month_year_date_strict(c: str | Column, field: str = "issue_d") -> Column:
     """As :func:`month_year_date`, but a non-null text that does not parse fails the job."""
+    return formatted_date_strict(c, field)
+
+
+def formatted_date_strict(c: str | Column, field: str, pattern: str = MONTH_YEAR) -> Column:
+    """As :func:`formatted_date`, but a non-null text that does not parse fails the job."""
     text = _col(c)
-    parsed = month_year_date(text)
+    parsed = formatted_date(text, pattern)
     return F.when(
         text.isNotNull() & parsed.isNull(),
         F.raise_error(F.concat(F.lit(f"unparsable {field} value: "), text)),
@@ -54,7 +72,15 @@ def percent_fraction(c: str | Column, divide_by: float = 100.0) -> Column:
 
     Null when the text is null or not a number after stripping.
     """
-    core = F.regexp_replace(strip_spaces(c), "%+$", "")
+    return marked_number(c, "%", divide_by)
+
+
+def marked_number(c: str | Column, mark: str, divide_by: float = 1.0) -> Column:
+    """'250bp' -> 0.025 for mark 'bp' and 10,000: trim, drop every trailing ``mark``, read a number, divide.
+
+    Null when the text is null or not a number after stripping.
+    """
+    core = F.regexp_replace(strip_spaces(c), f"({re.escape(mark)})+$", "")
     return F.when(core.rlike(DECIMAL_NUMBER), core.cast("double") / F.lit(divide_by))
 
 

@@ -156,13 +156,15 @@ class RefreshSpec:
     ``max_null_pct``: keep columns at most this percent null.
     ``max_null_count``: of those, keep columns with at most this many nulls
     (``None`` turns the absolute rule off).
+    ``date_formats``: the datetime pattern of each date text.
+    ``number_marks``: the mark at the end of a number's text, and its divisor.
     """
 
     max_null_pct: float = 30.0
     max_null_count: int | None = 26
     order: tuple[str, ...] = FILE_ORDER
-    date_field: str = "issue_d"
-    percent_fields: tuple[str, ...] = ("int_rate",)
+    date_formats: dict[str, str] = field(default_factory=lambda: {"issue_d": "MMM-yyyy"})
+    number_marks: dict[str, tuple[str, float]] = field(default_factory=lambda: {"int_rate": ("%", 100.0)})
     measures: tuple[str, ...] = tuple(FACT_MEASURES)
     dimension_start: int = 0
     fact_start: int = 1

@@ -8,12 +8,13 @@ and filter over the scan.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.text import month_year_date, month_year_date_strict, percent_fraction
+from starmart.functions.text import formatted_date, formatted_date_strict, marked_number
 from starmart.operators.profile import null_counts
 
 
@@ -65,26 +66,21 @@ def select_available(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.select(*[c for c in columns if c in present])
 
 
-def parse_fields(
-    df: DataFrame,
-    date_fields: tuple[str, ...] = ("issue_d",),
-    percent_fields: tuple[str, ...] = ("int_rate",),
-    strict: bool = True,
-) -> DataFrame:
-    """Parse 'Mon-YYYY' date texts and percent texts in place; absent fields are skipped.
+def parse_fields(df: DataFrame, dates: Mapping[str, str], numbers: Mapping[str, tuple[str, float]], strict: bool = True) -> DataFrame:
+    """Parse date texts and marked numbers in place, each column in its own form; absent fields are skipped.
 
-    Percent parsing applies to text columns only: a numeric column is already a
-    number and is left alone.
+    ``dates``: the datetime pattern of each date column. ``numbers``: the mark that a column's values end
+    with, and what they are divided by. Only text columns are parsed: others are typed already.
+    A text that doesn't fit becomes null; with ``strict``, a date that doesn't fit fails the job.
     """
-    present = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    updates = {}
-    for name in date_fields:
-        if name in present and present[name] == "string":
-            updates[name] = month_year_date_strict(name, name) if strict else month_year_date(name)
-    for name in percent_fields:
-        if name in present and present[name] == "string":
-            updates[name] = percent_fraction(name)
-    return df.withColumns(updates) if updates else df
+    texts = {name for name, kind in df.dtypes if kind == "string"}
+    parsed = {
+        name: formatted_date_strict(name, name, pattern) if strict else formatted_date(name, pattern)
+        for name, pattern in dates.items()
+        if name in texts
+    }
+    parsed |= {name: marked_number(name, mark, divisor) for name, (mark, divisor) in numbers.items() if name in texts}
+    return df.withColumns(parsed) if parsed else df
 
 
 def filter_rows(df: DataFrame, predicate) -> DataFrame:

@@ -110,12 +110,13 @@ def merge_newest(current: DataFrame, updates: DataFrame, key: str, rank_cols: li
 
 def listed_status(listings: DataFrame) -> DataFrame:
     """Current-status rows taken from each loan's latest listing."""
-    latest = latest_versions(listings.select("id", "source_file", "line_no", "loan_status"))
+    latest = latest_versions(listings.select("id", *loans.FILE_ORDER, "loan_status"))
     return latest.select(
         F.col("id").alias("loan_id"),
         F.lit(0).alias("_precedence"),
         F.lit(None).cast("timestamp_ntz").alias("status_time"),
         F.lit(None).cast("bigint").alias("_event_id"),
+        *loans.FILE_ORDER,
         "loan_status",
         F.lit("listing").alias("status_source"),
     )
@@ -129,21 +130,30 @@ def feed_status(events: DataFrame, known: DataFrame) -> DataFrame:
         F.lit(1).alias("_precedence"),
         F.col("event_time").alias("status_time"),
         F.col("event_id").alias("_event_id"),
+        F.lit(None).cast("string").alias("source_file"),
+        F.lit(None).cast("bigint").alias("line_no"),
         "loan_status",
         F.lit("feed").alias("status_source"),
     )
 
 
-STATUS_RANK = ["_precedence", "status_time", "_event_id"]
+STATUS_TABLE = "loan_current_status"
+STATUS_RANK = ["_precedence", "status_time", "_event_id", *loans.FILE_ORDER]
 
 
 def loan_status_upsert(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Merge feed status events into the keyed current-status table and store the result."""
-    listed = listed_status(read_table(spark, source_dir, loans.LISTINGS))
+    """Merge listings and feed status events into the keyed current-status table; returns the table.
+
+    With a ``warehouse``, loans and statuses stored there by earlier runs take part, so a run needs
+    only what is new: later listings, and events of loans listed now or before. Without one, the
+    table is built from this input alone.
+    """
+    current = listed_status(read_table(spark, source_dir, loans.LISTINGS))
+    if warehouse and warehouse.exists(STATUS_TABLE):
+        current = current.unionByName(warehouse.read(STATUS_TABLE))
     events = _feed(spark, source_dir, ["loan_id", "event_type", "event_time", "loan_status"])
-    merged = merge_newest(listed, feed_status(events, listed.select("loan_id")), "loan_id", STATUS_RANK)
-    wh = warehouse or Warehouse(spark)
-    stored = wh.replace("loan_current_status", merged)
+    merged = merge_newest(current, feed_status(events, current.select("loan_id")), "loan_id", STATUS_RANK)
+    stored = (warehouse or Warehouse(spark)).replace(STATUS_TABLE, merged)
     return stored.select("loan_id", "loan_status", "status_source", "status_time")
 
 

@@ -91,7 +91,7 @@ def clean_loans(raw: DataFrame, spec: loans.RefreshSpec = loans.RefreshSpec(), s
         if c not in kept:
             raise MissingDimensionField(f"order column lost to pruning: {c}")
     complete = drop_null_rows(raw.select(*kept))
-    parsed = parse_fields(complete, (spec.date_field,), spec.percent_fields, strict=strict)
+    parsed = parse_fields(complete, spec.date_formats, spec.number_marks, strict)
     star_cols = [c for c in ("id",) if c in kept] + list(spec.order) + [c for c in loans.REQUIRED_FIELDS if c in kept]
     # One bigint in file order (file rank, then line) serves every later ordering.
     ordered = file_order_key(select_available(parsed, star_cols), spec.order[0], spec.order[1], ORDER_KEY)

@@ -2,13 +2,14 @@
 
 import datetime
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from starmart import loans
 from starmart.functions.calendar import calendar_columns
 from starmart.functions.text import month_year_date, percent_fraction
-from starmart.operators.clean import plan_pruning
+from starmart.operators.clean import parse_fields, plan_pruning
 from starmart.operators.keys import first_appearance_ids, sequence_ids, with_previous
 from starmart.plans.reports import loan_summary_of, monthly_trends_of
 from starmart.plans.star_build import clean_loans, full_star, lean_star
@@ -143,3 +144,15 @@ def test_star_plans_stay_in_the_jvm(spark, small):
 
     plan = reports.monthly_trends(spark, small)._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+
+
+def test_each_text_column_has_its_own_form(spark):
+    rows = [("Dec-2015", "31/01/2016", " 10.5%", "250bp", 7), ("dec-2016", "2016-01-31", "x", None, 8)]
+    df = spark.createDataFrame(rows, "issued string, paid string, rate string, spread string, n int")
+    dates = {"issued": "MMM-yyyy", "paid": "dd/MM/yyyy", "absent": "yyyy"}
+    numbers = {"rate": ("%", 100.0), "spread": ("bp", 10_000.0), "n": ("%", 100.0)}
+    first, second = (tuple(r) for r in parse_fields(df, dates, numbers, strict=False).collect())
+    assert first == (datetime.date(2015, 12, 1), datetime.date(2016, 1, 31), 0.105, 0.025, 7)
+    assert second == (datetime.date(2016, 12, 1), None, None, None, 8)
+    with pytest.raises(Exception, match="unparsable paid value: 2016-01-31"):
+        parse_fields(df, dates, numbers).collect()

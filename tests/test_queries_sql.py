@@ -80,6 +80,24 @@ def test_loan_status_upsert_matches_sql(spark, medium, scratch):
     assert_same_rows(feed.loan_status_upsert(spark, medium, wh), medium, feed.LOAN_STATUS_UPSERT_SQL)
 
 
+def test_status_upsert_keeps_what_earlier_runs_stored(spark, small, scratch):
+    from starmart.sources.warehouse import Warehouse
+
+    wh = Warehouse(spark, scratch + "/wh-upsert-twice", "upsert_twice_test")
+    listings, events = (spark.read.parquet(f"{small}/{t}.parquet") for t in ("loan_listings", "loan_status_feed"))
+    early = "loan_id % 2 = 0 and event_id % 2 = 0"
+    deliveries = {
+        "half": (listings.where("id % 2 = 0"), events.where(early)),
+        "rest": (listings.where("id % 2 = 1"), events.where(f"not ({early})")),  # also events of loans listed before
+        "nothing": (listings.limit(0), events.limit(0)),
+    }
+    for name, (listed, happened) in deliveries.items():
+        listed.write.parquet(f"{scratch}/upsert-{name}/loan_listings.parquet")
+        happened.write.parquet(f"{scratch}/upsert-{name}/loan_status_feed.parquet")
+        merged = feed.loan_status_upsert(spark, f"{scratch}/upsert-{name}", wh)
+    assert_same_rows(merged, small, feed.LOAN_STATUS_UPSERT_SQL)
+
+
 def test_key_constraint_violations_match_sql(spark, medium, scratch):
     from starmart.sources.warehouse import Warehouse
 
