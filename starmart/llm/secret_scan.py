@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 from starmart.llm.batches import bounded_sample
 from starmart.sources.tables import read_table
 
-ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+#: Patterns start with a look at the next characters, which passes most places in a text at once.
+ASSIGN = r"""(?=[PpSsTtAa][AaEeOoPp])(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 #: Kind, pattern, group whose length counts, its least length. Spans are listed in this order.
 FORMATS = (
     ("assign", ASSIGN, 1, 6),
     ("access", "AKIA[A-Z0-9]+", 0, 20),
-    ("hex", "(?<![0-9a-f])[0-9a-f]{24,}", 0, 24),
+    ("hex", "(?=[0-9a-f]{24})(?<![0-9a-f])[0-9a-f]+", 0, 24),
 )
 #: Strings that the models judge; shorter ones give too little evidence.
 LEAST_LENGTH = 10
@@ -34,16 +35,17 @@ REDACTED = "[secret]"
 SPAN_TYPE = "struct<start:int,rank:int,end:int,kind:string>"
 
 
-def _spans(text: Column, gaps: Column, rank: int, kind: str, pattern: str, group: int, least: int) -> Column:
-    """Leftmost non-overlapping matches as spans in code points; ``gaps`` is the text split by the pattern."""
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    counted = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else found
+def _spans(text: Column, found: Column, kept: Column, rank: int, kind: str, pattern: str) -> Column:
+    """Those of the matches ``found`` that are ``kept``, as spans in code points.
+
+    Only a text with such a match is cut at the pattern, to learn where its matches lie.
+    """
     parts = F.zip_with(
-        F.zip_with(found, counted, lambda a, b: F.struct(F.length(a).alias("size"), (F.length(b) >= least).alias("kept"))),
-        F.slice(gaps, 1, F.size(gaps) - 1),
+        F.zip_with(found, kept, lambda a, b: F.struct(F.length(a).alias("size"), b.alias("kept"))),
+        F.slice(F.split(text, pattern), 1, F.size(found)),
         lambda a, gap: F.struct(F.length(gap).alias("gap"), a["size"].alias("size"), a["kept"].alias("kept")),
     )
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN_TYPE}>").alias("spans"))
+    none = F.array().cast(f"array<{SPAN_TYPE}>")
 
     def add(done: Column, part: Column) -> Column:
         begin = done["at"] + part["gap"]
@@ -51,13 +53,14 @@ def _spans(text: Column, gaps: Column, rank: int, kind: str, pattern: str, group
         spans = F.when(part["kept"], F.concat(done["spans"], F.array(span))).otherwise(done["spans"])
         return F.struct((begin + part["size"]).alias("at"), spans.alias("spans"))
 
-    return F.when(F.size(gaps) > 1, F.aggregate(parts, start, add, lambda done: done["spans"])).otherwise(F.array().cast(f"array<{SPAN_TYPE}>"))
+    placed = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda done: done["spans"])
+    return F.when(F.exists(kept, lambda k: k), placed).otherwise(none)
 
 
 def _pairs(strings: Column) -> Column:
-    """Codes of neighbouring characters of ASCII strings, as 128 * first + second."""
-    codes = F.transform(F.split(strings, ""), lambda c: F.ascii(c))
-    return F.zip_with(F.slice(codes, 1, F.size(codes) - 1), F.slice(codes, 2, F.size(codes)), lambda a, b: a * 128 + b)
+    """Codes of neighbouring characters of ASCII strings of two or more, as 128 * first + second."""
+    first = F.split(F.substr(strings, F.lit(1), F.length(strings) - 1), "")
+    return F.zip_with(first, F.split(F.substr(strings, F.lit(2)), ""), lambda a, b: F.ascii(a) * 128 + F.ascii(b))
 
 
 def fit_random_strings(documents: DataFrame) -> list[float]:
@@ -100,18 +103,28 @@ def find_secrets(documents: DataFrame, ratios: list[float]) -> DataFrame:
     """
     rows = documents.select(F.struct(*documents.columns).alias("row"), F.coalesce(F.col("text"), F.lit("")).alias("text"))
     kinds = (*FORMATS, ("random", LONG_STRING, 0, LEAST_LENGTH))
-    rows = rows.select("*", *[F.split("text", pattern).alias(f"gaps_{kind}") for kind, pattern, _, _ in kinds])
-    rows = rows.select("row", "text", *[_spans(F.col("text"), F.col(f"gaps_{k}"), i, k, p, g, n).alias(k) for i, (k, p, g, n) in enumerate(kinds)])
-    rows = rows.select("row", "text", F.concat(*[k for k, _, _, _ in FORMATS]).alias("known"), "random")
     table = F.split(F.lit(",".join(f"{x:.4f}" for x in ratios)), ",").cast("array<double>")
 
-    def judged(span: Column) -> Column:
-        string = F.substring("text", span["start"] + 1, span["end"] - span["start"])
-        odds = F.aggregate(_pairs(string), F.lit(0.0), lambda total, pair: total + F.get(table, pair))
-        apart = ~F.exists("known", lambda other: (other["start"] < span["end"]) & (span["start"] < other["end"]))
-        return apart & (odds > LEAST_LOG_ODDS)
+    def looks_random(string: Column) -> Column:
+        return F.aggregate(_pairs(string), F.lit(0.0), lambda total, pair: total + F.get(table, pair)) > LEAST_LOG_ODDS
+
+    def kept(kind: str, pattern: str, group: int, least: int) -> Column:
+        found = F.col(f"found_{kind}")
+        if kind == "random":
+            return F.transform(found, looks_random)
+        counted = F.when(F.size(found) > 0, F.regexp_extract_all("text", F.lit(pattern), F.lit(group))).otherwise(found) if group else found
+        return F.transform(counted, lambda c: F.length(c) >= least)
+
+    # Each step reads the columns of the one before several times, so that Spark computes them once.
+    rows = rows.select("*", *[F.regexp_extract_all("text", F.lit(p), F.lit(0)).alias(f"found_{k}") for k, p, _, _ in kinds])
+    rows = rows.select("*", *[kept(*kind).alias(f"kept_{kind[0]}") for kind in kinds])
+    spans = [_spans(F.col("text"), F.col(f"found_{k}"), F.col(f"kept_{k}"), i, k, p).alias(k) for i, (k, p, _, _) in enumerate(kinds)]
+    rows = rows.select("row", "text", *spans).select("row", "text", F.concat(*[k for k, _, _, _ in FORMATS]).alias("known"), "random")
+
+    def apart(span: Column) -> Column:
+        return ~F.exists("known", lambda other: (other["start"] < span["end"]) & (span["start"] < other["end"]))
 
-    return rows.select("row", "text", F.array_sort(F.concat("known", F.filter("random", judged))).alias("secrets"))
+    return rows.select("row", "text", F.array_sort(F.concat("known", F.filter("random", apart))).alias("secrets"))
 
 
 def _listed(spans: Column) -> Column:
