@@ -35,6 +35,15 @@ DIMENSIONS = [
 ]
 
 
+def first_lines(rows: DataFrame, key: str) -> DataFrame:
+    """The first line of each value in each file; a missing line number comes before all others.
+
+    Later steps move these few rows, not the records, most of which may share one value.
+    """
+    file, line = loans.FILE_ORDER
+    return rows.groupBy(key, file).agg(F.min(F.coalesce(line, F.lit(-1))).alias(line))
+
+
 class IncrementalStar:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -88,10 +97,11 @@ class IncrementalStar:
         for key, id_col in DIMENSIONS:
             existing = self.dimension(key, id_col)
             start = int(existing.agg(F.coalesce(F.max(id_col), F.lit(-1))).first()[0]) + 1
-            unseen = clean.join(existing.select(key), key, "left_anti")
+            unseen = first_lines(clean, key).join(existing.select(key), key, "left_anti")
             added = first_appearance_ids(unseen, key, list(loans.FILE_ORDER), id_col, start)
             new_parts.append((key, added))
-            fact = lookup_keys(fact, existing.unionByName(added), key, id_col)
+            known = existing.unionByName(added)
+            fact = lookup_keys(fact, known, key, id_col, rows=known.count())
         for key, added in new_parts:
             added.write.parquet(f"{self.root}/dims/{key}/batch={batch}")
         fact.select(*loans.FACT_MEASURES, *[i for _, i in DIMENSIONS], *loans.FILE_ORDER).write.parquet(

@@ -5,6 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from starmart.operators.keys import first_appearance_ids
 from starmart.plans import csv_loads, feed, incremental
 from starmart.sources.tables import read_table
 from starmart.streaming import jobs
@@ -133,6 +134,27 @@ def test_incremental_uncommitted_batch_is_invisible(spark, small, scratch):
     assert star.pending_files(listings) == files
 
 
+def test_incremental_numbering_moves_values_not_records(spark, scratch, monkeypatch):
+    rows = spark.range(3000).selectExpr(
+        "concat('file', id % 3) AS source_file", "id AS line_no", "1000.0D AS loan_amnt", "900.0D AS funded_amnt", "'36 months' AS term",
+        "'7.5%' AS int_rate", "30.0D AS installment", "if(id = 7, 'OWN', 'RENT') AS home_ownership", "'Current' AS loan_status",
+        "'Mar-2012' AS issue_d", "'Individual' AS application_type",
+    )
+    numbered = []
+
+    def counting(df, *args):
+        numbered.append(df.count())
+        return first_appearance_ids(df, *args)
+
+    monkeypatch.setattr(incremental, "first_appearance_ids", counting)
+    star = incremental.IncrementalStar(spark, tempfile.mkdtemp(prefix="incr-values-", dir=scratch))
+    star.load_pending(rows)
+    assert numbered == [4, 3, 3]
+    counts = star.fact().groupBy("home_ownership_id").count().collect()
+    assert {r[0]: r[1] for r in counts} == {0: 2999, 1: 1}
+    assert {r[0]: r[1] for r in star.dimension("home_ownership", "home_ownership_id").collect()} == {"RENT": 0, "OWN": 1}
+
+
 def _deliver(df, path):
     """Write ``df`` as one parquet file, as a delivery lands in the stream's folder."""
     import pyarrow as pa
