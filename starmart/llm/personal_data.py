@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from starmart.llm.batches import bounded_sample
+from starmart.llm.batches import text_slices
 from starmart.llm.boosting import Trees, fit_trees
 from starmart.session import stored
 from starmart.sources.tables import read_table
@@ -38,9 +38,9 @@ LOOSE_NUMBER = re.compile(r"(?<![0-9])[+(]?[0-9](?:[ ()./-]{0,2}[0-9]){6,18}(?![
 CONTACT = re.compile(r"(?i)\b(phone|tel|call|mobile|fax|card|visa|mail|contact|reach|ip|host|server)\b")
 #: A date, year first or last, as proposals of numbers may begin.
 DATE = re.compile(r"(?:(?:19|20)[0-9]{2}([-/.])(?:0?[1-9]|1[0-2])\1(?:0?[1-9]|[12][0-9]|3[01])|(?:0?[1-9]|[12][0-9]|3[01])([-/.])(?:0?[1-9]|[12][0-9]|3[01])\2(?:19|20)[0-9]{2})(?![0-9])")
-#: Documents read to train, about, at most; share of correct proposals that a threshold must reach.
-MAX_SAMPLE = 20_000
+#: Share of correct proposals that a threshold must reach, and steps in a unit of log odds at which it may lie.
 LEAST_PRECISION = 0.995
+ODDS_STEPS = 1000
 
 
 def luhn(digits: str) -> bool:
@@ -155,7 +155,7 @@ def other_writings(kind: int, span: str) -> list[tuple[int, str]]:
 
 
 def fit_redactor(documents: DataFrame) -> tuple[Trees, list[float]]:
-    """Trees, and a threshold for each kind, from about MAX_SAMPLE texts at most.
+    """Trees, and a threshold for each kind, from all texts.
 
     Proposals that meet a strict match are examples of personal data, those that fail a check are examples
     of other text. The rest may be loose writings, so they teach nothing. Each strict match is also rewritten,
@@ -163,9 +163,9 @@ def fit_redactor(documents: DataFrame) -> tuple[Trees, list[float]]:
     """
 
     def examples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for texts in (part for batch in batches for _, part in text_slices(batch["text"])):
             rows = []
-            for text in batch["text"]:
+            for text in texts:
                 strict = strict_spans(text)
                 known = spans_by_kind(strict)
                 part = zlib.crc32(text.encode("utf-8", "replace")) % 5
@@ -181,20 +181,35 @@ def fit_redactor(documents: DataFrame) -> tuple[Trees, list[float]]:
                         rows += [(part, k, int(label and k == kind), features(made, k, s, e)) for k, s, e in near]
             yield pd.DataFrame(rows, columns=["part", "kind", "label", "features"])
 
-    texts = bounded_sample(documents.where(F.col("text").isNotNull()).select("doc_id", "text"), "doc_id", MAX_SAMPLE)
+    texts = documents.where(F.col("text").isNotNull()).select("text")
     made = stored(texts.mapInPandas(examples, "part int, kind int, label int, features array<double>"), "personal-data-examples")
     trees = fit_trees(made.where("part > 0"))
-    unseen = bounded_sample(made.where("part = 0").withColumn("key", F.monotonically_increasing_id()), "key", 5 * MAX_SAMPLE).toPandas()
-    odds = trees.log_odds(np.stack(unseen["features"])) if len(unseen) else np.empty(0)
+    return trees, least_odds(made.where("part = 0"), trees)
+
+
+def least_odds(unseen: DataFrame, trees: Trees) -> list[float]:
+    """For each kind the lowest log odds from which on enough examples are right; infinite if there are none.
+
+    Examples are counted by steps of their odds, so the table that is ranked stays small.
+    """
+    parts: dict[str, np.ndarray | float] = trees.__dict__
+    judge: Callable = Trees.log_odds
+
+    @pandas_udf("double")
+    def odds(features: pd.Series) -> pd.Series:
+        from types import SimpleNamespace
+
+        return pd.Series(judge(SimpleNamespace(**parts), np.stack(features)) if len(features) else [], dtype=float)
+
+    judged = unseen.select("kind", "label", odds("features").alias("odds"))
+    steps = judged.groupBy("kind", F.floor(F.col("odds") * ODDS_STEPS).alias("step")).agg(F.count("*").alias("n"), F.sum("label").alias("right"), F.min("odds").alias("odds"))
+    ranked = steps.toPandas().sort_values("step", ascending=False)
     thresholds = []
     for kind in range(len(KINDS)):
-        own = (unseen["kind"] == kind).to_numpy()
-        order = np.argsort(-odds[own], kind="stable")
-        ranked, labels = odds[own][order], unseen["label"].to_numpy()[own][order]
-        last = np.append(ranked[1:] != ranked[:-1], True)[: len(ranked)]
-        right = last & (np.cumsum(labels) / np.arange(1, len(labels) + 1) >= LEAST_PRECISION)
-        thresholds.append(float(ranked[np.flatnonzero(right)[-1]]) if right.any() else float("inf"))
-    return trees, thresholds
+        own = ranked[ranked["kind"] == kind]
+        enough = own["odds"][own["right"].cumsum() / own["n"].cumsum() >= LEAST_PRECISION]
+        thresholds.append(float(enough.min()) if len(enough) else float("inf"))
+    return thresholds
 
 
 def personal_data(text: Column, trees: Trees, thresholds: list[float]) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm import language_id, page_text, personal_data, toxicity
 from starmart.llm.batches import held_out
+from starmart.llm.boosting import fit_trees
 
 
 @pytest.fixture(scope="module")
@@ -103,6 +104,21 @@ def test_loose_writings_are_found_where_many_documents_hold_them(spark, larger):
     assert set(counts) == {(True, (0, 3)), (False, ())}
 
 
+def test_personal_data_models_learn_from_all_documents(spark, monkeypatch):
+    learned = []
+
+    def counting(examples):
+        learned.append(examples.count())
+        return fit_trees(examples.limit(0))
+
+    monkeypatch.setattr(personal_data, "fit_trees", counting)
+    # Made up for the test: addresses of nobody.
+    documents = spark.range(30_000).selectExpr("id AS doc_id", "concat('from 10.1.', id % 200, '.', id % 256, ' no ', id) AS text")
+    for rows in (documents, documents.where("doc_id < 15000"), documents.where("doc_id >= 15000")):
+        personal_data.fit_redactor(rows)
+    assert learned[0] == learned[1] + learned[2] > 0
+
+
 def test_blocks_end_at_block_elements_only():
     cases = {
         "<p>a long <svg><g><title>x</title></g></svg> story</p><p>b</p>": ["a long story", "b"],
