@@ -96,13 +96,19 @@ def first_appearance_ids(
     """Distinct values of ``value_col`` numbered by the order of their first row.
 
     The distinct step is a grouped ``min`` with map-side partial aggregation, so a
-    value that fills a third of the table costs no more than any other.
+    value that fills a third of the table costs no more than any other. With a single
+    numeric order column it aggregates by hash; Spark sorts all rows for the ``min`` of a struct.
     """
     src = df if keep_nulls else df.where(F.col(value_col).isNotNull())
-    firsts = src.groupBy(value_col).agg(F.min(F.struct(*order_cols)).alias("_first"))
-    expanded = materialize(
-        firsts.select(value_col, *[F.col(f"_first.{c}").alias(f"_first_{c}") for c in order_cols]), stable=True
-    )
+    if len(order_cols) == 1:
+        order = F.col(order_cols[0])
+        # A null comes first, as it does in a struct.
+        first = F.when(F.every(order.isNotNull()), F.min(order))
+        firsts = src.groupBy(value_col).agg(first.alias(f"_first_{order_cols[0]}"))
+    else:
+        grouped = src.groupBy(value_col).agg(F.min(F.struct(*order_cols)).alias("_first"))
+        firsts = grouped.select(value_col, *[F.col(f"_first.{c}").alias(f"_first_{c}") for c in order_cols])
+    expanded = materialize(firsts, stable=True)
     rows = expanded.count()
     numbered = sequence_ids(
         expanded,

@@ -139,6 +139,14 @@ def test_first_appearance_ids_and_previous_row(spark):
     assert got == {("a", 1): None, ("a", 4): 1, ("b", 2): None, ("b", 3): 2, ("c", 5): None}
 
 
+def test_first_appearances_are_found_without_sorting_all_rows(spark):
+    rows = [("b", 3), ("a", 1), ("c", 2), ("b", None), ("a", 1), (None, 0)]
+    df = spark.createDataFrame(rows, "v string, pos bigint")
+    ids = first_appearance_ids(df, "v", ["pos"], "id")
+    assert {r[0]: r[1] for r in ids.collect()} == {"b": 0, "a": 1, "c": 2}
+    assert "SortAggregate" not in ids._jdf.queryExecution().toString()
+
+
 def test_star_plans_stay_in_the_jvm(spark, small):
     from starmart.plans import reports
 
