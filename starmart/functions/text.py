@@ -60,11 +60,8 @@ def month_year_date_strict(c: str | Column, field: str = "issue_d") -> Column:
 def formatted_date_strict(c: str | Column, field: str, pattern: str = MONTH_YEAR) -> Column:
     """As :func:`formatted_date`, but a non-null text that does not parse fails the job."""
     text = _col(c)
-    parsed = formatted_date(text, pattern)
-    return F.when(
-        text.isNotNull() & parsed.isNull(),
-        F.raise_error(F.concat(F.lit(f"unparsable {field} value: "), text)),
-    ).otherwise(parsed)
+    failure = F.raise_error(F.concat(F.lit(f"unparsable {field} value: "), text))
+    return F.coalesce(formatted_date(text, pattern), F.when(text.isNotNull(), failure))
 
 
 def percent_fraction(c: str | Column, divide_by: float = 100.0) -> Column:
@@ -81,7 +78,8 @@ def marked_number(c: str | Column, mark: str, divide_by: float = 1.0) -> Column:
     Null when the text is null or not a number after stripping.
     """
     core = F.regexp_replace(strip_spaces(c), f"({re.escape(mark)})+$", "")
-    return F.when(core.rlike(DECIMAL_NUMBER), core.cast("double") / F.lit(divide_by))
+    # Named once, as Spark would run the replacements anew for each mention.
+    return F.regexp_extract(core, DECIMAL_NUMBER, 0).try_cast("double") / F.lit(divide_by)
 
 
 def casefold_text(c: str | Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starmart import loans
 from starmart.functions.calendar import calendar_columns
-from starmart.functions.text import month_year_date, percent_fraction
+from starmart.functions.text import formatted_date_strict, month_year_date, percent_fraction
 from starmart.operators.clean import parse_fields, plan_pruning
 from starmart.operators.keys import first_appearance_ids, sequence_ids, with_previous
 from starmart.plans.reports import loan_summary_of, monthly_trends_of
@@ -147,6 +147,16 @@ def test_first_appearances_are_found_without_sorting_all_rows(spark):
     assert "SortAggregate" not in ids._jdf.queryExecution().toString()
 
 
+def test_texts_are_parsed_once(spark):
+    rows = [("Dec-2015", "NaN%"), (None, "1d"), ("Jan-2016", "% %"), ("Jan-2016", ""), ("Jan-2016", "\n-.5e1 ")]
+    df = spark.createDataFrame(rows, "m string, p string")
+    parsed = df.select(formatted_date_strict("m", "m").alias("d"), percent_fraction("p").alias("r"))
+    assert [r["r"] for r in parsed.collect()] == [None, None, None, None, -0.05]
+    assert [r["d"] is None for r in parsed.collect()] == [False, True, False, False, False]
+    plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+    assert (plan.count("make_date"), plan.count("regexp_replace")) == (1, 2)
+
+
 def test_star_plans_stay_in_the_jvm(spark, small):
     from starmart.plans import reports
 
