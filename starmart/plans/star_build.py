@@ -185,8 +185,10 @@ def full_star(
         "issue_d_id", F.col("issue_d_id").cast("int")
     ).withColumns(audit)
 
-    clean = lean.clean.rows
-    fact = fact_identity(clean, [ORDER_KEY], "loan_fact_id", spec.fact_start) if numbered else clean
+    # Numbering sorts and stores whole rows, so it gets only the columns the fact is made of.
+    fact = select_available(lean.clean.rows, [ORDER_KEY, *loans.REQUIRED_FIELDS])
+    if numbered:
+        fact = fact_identity(fact, [ORDER_KEY], "loan_fact_id", spec.fact_start)
     for key, id_col, _ in loans.CATEGORY_DIMENSIONS:
         dim = lean.ownership_dim if key == "home_ownership" else lean.status_dim
         fact = lookup_keys(fact, dim, key, id_col, rows=lean.sizes.get(key))

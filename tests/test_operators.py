@@ -174,3 +174,24 @@ def test_each_text_column_has_its_own_form(spark):
     assert second == (datetime.date(2016, 12, 1), None, None, None, 8)
     with pytest.raises(Exception, match="unparsable paid value: 2016-01-31"):
         parse_fields(df, dates, numbers).collect()
+
+
+def test_sample_is_the_start_of_the_star_join(spark, scratch, monkeypatch):
+    from starmart.plans import reports, star_build
+
+    source = f"{scratch}/repeated_loans"
+    # Each made-up loan comes twice, one status lacks attributes, and another has them twice.
+    spark.createDataFrame(GOLDEN + GOLDEN, SCHEMA).write.parquet(f"{source}/loan_listings.parquet")
+    statuses = [("Current", "Being repaid", "Open", True), ("Fully Paid", "Repaid", "Closed", True), ("Fully Paid", "Repaid", "Closed", True)]
+    attributes = spark.createDataFrame(statuses, "loan_status string, loan_status_desc string, status_category string, is_performing boolean")
+    attributes.write.parquet(f"{source}/status_attributes.parquet")
+    spark.createDataFrame([("RENT", "Rents")], "home_ownership string, home_ownership_desc string").write.parquet(f"{source}/ownership_codes.parquet")
+
+    numbered, number = [], star_build.fact_identity
+    monkeypatch.setattr(star_build, "fact_identity", lambda df, *args: numbered.append(df.columns) or number(df, *args))
+    columns = ["loan_fact_id", "loan_amnt", "home_ownership", "loan_status", "issue_d"]
+    joined = reports.star_join_rows(spark, source).select(*columns).orderBy("loan_fact_id").collect()
+    for n in (5, 100):
+        assert reports.sample_star(spark, source, n).collect() == joined[:n]
+    assert len(joined) == 12
+    assert all(set(c) == {"_ord", *loans.REQUIRED_FIELDS} for c in numbered)
