@@ -9,6 +9,8 @@ rows.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -214,8 +216,12 @@ def star_join_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sample_star(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
-    """The n smallest fact ids of the star join (a top-n, not a scan of everything to the driver)."""
-    rows = star_rows_of(load_full_star(spark, source_dir))
+    """The n smallest fact ids of the star join (a top-n, not a scan of everything to the driver).
+
+    Every fact row has its dimension rows, so the n first facts are found before the join.
+    """
+    star = load_full_star(spark, source_dir)
+    rows = star_rows_of(replace(star, fact=star.fact.orderBy("loan_fact_id").limit(n)))
     return rows.select("loan_fact_id", "loan_amnt", "home_ownership", "loan_status", "issue_d").orderBy("loan_fact_id").limit(n)
 
 
