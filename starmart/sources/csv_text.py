CSV records: look up each column's place once per file

Symptom: In csv_star_refresh, writing the parsed records took most of the time.
Evidence: That stage used 50 of the query's CPU seconds for 300,000 lines. For each record and column it searched the file's header by name, up to four times.
Fix: Find the places beside the headers, one row per file, and join those to the records.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1812 -> 1037 s, shuffle 2.20 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 3.51 GB, longest task 72 -> 16 s, peak JVM execution memory of a task 210 -> 143 MB; at 6 GB of input CPU 8706 -> 2492 s, shuffle 13.20 -> 4.40 GB, spill 0.00 -> 0.00 GB, read 21.85 -> 20.68 GB, longest task 180 -> 37 s, peak JVM execution memory of a task 286 -> 235 MB; with hot keys, at 1 GB of input CPU 1945 -> 964 s, shuffle 2.20 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 3.51 GB, longest task 77 -> 16 s, peak JVM execution memory of a task 210 -> 143 MB.

@@ -184,15 +184,20 @@ def missing_token_to_null(c: Column, tokens: list[str] = loans.MISSING_TOKENS) -
 
 
 def records_by_name(parsed: ParsedCsv, columns: list[str], tokens: list[str] = loans.MISSING_TOKENS) -> DataFrame:
-    """Well-formed records (no more fields than the header) with columns mapped by header name."""
+    """Well-formed records (no more fields than the header) with columns mapped by header name.
+
+    Each column's place is looked up once per file, not once per record.
+    """
     ok = parsed.records.where(F.col("field_count") <= F.col("expected_count"))
-    with_header = join_small(ok, parsed.headers.select("source_file", "header"), "source_file", "inner", rows=parsed.files)
-    cols = []
-    for name in columns:
+    places = []
+    for i, name in enumerate(columns):
         pos = F.array_position(F.col("header"), F.lit(name)).cast("int")
-        value = F.when(pos > 0, F.element_at(F.col("fields"), F.greatest(pos, F.lit(1))))
-        cols.append(missing_token_to_null(value, tokens).alias(name))
-    return with_header.select("source_file", F.col("line_no").cast("bigint"), *cols)
+        places.append(F.when(pos > 0, pos - 1).alias(f"_place{i}"))
+    with_places = join_small(ok, parsed.headers.select("source_file", *places), "source_file", "inner", rows=parsed.files)
+    cols = [
+        missing_token_to_null(F.get(F.col("fields"), F.col(f"_place{i}")), tokens).alias(name) for i, name in enumerate(columns)
+    ]
+    return with_places.select("source_file", F.col("line_no").cast("bigint"), *cols)
 
 
 def malformed_records(parsed: ParsedCsv) -> DataFrame:

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from starmart.plans import csv_loads
-from starmart.sources.csv_text import field_count, parse_lines
+from starmart.sources.csv_text import field_count, parse_lines, records_by_name
 from tests import csv_python
 from tests.conftest import sf_dir
 
@@ -85,7 +85,7 @@ def test_quoted_fields_span_lines_and_blank_lines_skip(spark):
     ]
     df = spark.createDataFrame([("g.csv", i, t) for i, t in enumerate(lines)], "source_file string, line_no bigint, line string")
     parsed = parse_lines(df)
-    from starmart.sources.csv_text import malformed_records, records_by_name
+    from starmart.sources.csv_text import malformed_records
 
     recs = {r["line_no"]: r for r in records_by_name(parsed, ["id", "member_id", "loan_amnt", "desc"]).collect()}
     assert sorted(recs) == [1, 2, 3, 7, 9]
@@ -164,3 +164,14 @@ def test_csv_scan_reads_each_file_by_its_own_header(spark, scratch):
     rows = csv_scan(spark, folder, multiline=True)
     assert [(r["id"], r["two\nlines"], r["z"]) for r in rows.where("id = '13'").collect()] == [("13", "14", "15")]
     assert rows.count() == 5
+
+
+def test_column_places_are_found_per_file(spark):
+    # Made-up lines: b.csv has other columns in another order, one of them twice, and a short record.
+    lines = [("a.csv", "id,term,grade"), ("a.csv", "1,36,A"), ("b.csv", "id,grade,grade"), ("b.csv", "2,B,C"), ("b.csv", "3"), ("b.csv", "4,NA,D")]
+    df = spark.createDataFrame([(f, i, t) for i, (f, t) in enumerate(lines)], "source_file string, line_no bigint, line string")
+    records = records_by_name(parse_lines(df), ["id", "grade", "term", "purpose"])
+    got = _sorted(tuple(r)[2:] for r in records.collect())
+    assert got == [("1", "A", "36", None), ("2", "B", None, None), ("3", None, None, None), ("4", None, None, None)]
+    each_record = records._jdf.queryExecution().optimizedPlan().toString().splitlines()[0]
+    assert "array_position" not in each_record
