CSV refresh: parse the delivered lines once

Symptom: csv_star_refresh read and shuffled all delivered lines again for the file contracts, the quarantine and the stored records.
Evidence: 5.97 million rows read and 218 MB shuffled for 300,000 lines; three stages each took the same 35 MB of lines from a shuffle.
Fix: Parse the deliveries once, keep the records in memory or on disk until all three are done, and hand them to the later steps.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1812 -> 1037 s, shuffle 2.20 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 3.51 GB, longest task 72 -> 16 s, peak JVM execution memory of a task 210 -> 143 MB; at 6 GB of input CPU 8706 -> 2492 s, shuffle 13.20 -> 4.40 GB, spill 0.00 -> 0.00 GB, read 21.85 -> 20.68 GB, longest task 180 -> 37 s, peak JVM execution memory of a task 286 -> 235 MB; with hot keys, at 1 GB of input CPU 1945 -> 964 s, shuffle 2.20 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 3.51 GB, longest task 77 -> 16 s, peak JVM execution memory of a task 210 -> 143 MB.

@@ -22,14 +22,19 @@ def parsed_deliveries(spark: SparkSession, source_dir: str) -> ParsedCsv:
 
 
 def loan_csv_records(
-    spark: SparkSession, source_dir: str, strict: bool = False, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    source_dir: str,
+    strict: bool = False,
+    warehouse: Warehouse | None = None,
+    parsed: ParsedCsv | None = None,
 ) -> DataFrame:
     """Records of every delivered file, columns mapped by header name, missing tokens as null.
 
     Records with more fields than their header are left out and written to a
-    quarantine table; ``strict`` fails the job instead.
+    quarantine table; ``strict`` fails the job instead. ``parsed``: the deliveries, when the
+    caller has parsed them already.
     """
-    parsed = parsed_deliveries(spark, source_dir)
+    parsed = parsed or parsed_deliveries(spark, source_dir)
     bad = malformed_records(parsed)
     if strict:
         first = bad.limit(1).collect()
@@ -148,13 +153,15 @@ def conversion_failures(records: DataFrame, types: dict[str, str] = loans.CSV_RE
     return one.select(F.explode(F.array(*structs)).alias("r")).select("r.*")
 
 
-def typed_loan_records(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def typed_loan_records(
+    spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None, parsed: ParsedCsv | None = None
+) -> DataFrame:
     """Delivered records in their declared types.
 
     The table ``conversion_failures`` reports how many texts of each column did not convert.
     """
     wh = warehouse or Warehouse(spark)
-    records = wh.replace("csv_records", loan_csv_records(spark, source_dir, warehouse=wh))
+    records = wh.replace("csv_records", loan_csv_records(spark, source_dir, warehouse=wh, parsed=parsed))
     wh.replace("conversion_failures", conversion_failures(records))
     return typed_records(records)
 

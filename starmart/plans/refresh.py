@@ -27,6 +27,7 @@ from starmart.plans.star_build import (
     write_full_star,
     write_lean_star,
 )
+from starmart.session import materialize
 from starmart.sources.tables import read_table
 from starmart.sources.warehouse import Warehouse
 
@@ -188,16 +189,20 @@ def csv_star_refresh(
     without records or without a required field stops the load before anything is
     written; only ``application_type`` may be missing, as older files lack it.
     """
-    from starmart.plans.csv_loads import file_contracts, parse_lines, typed_loan_records
+    from starmart.plans.csv_loads import file_contracts, parsed_deliveries, typed_loan_records
     from starmart.plans.star_build import clean_loans, lean_star
 
     lines = read_table(spark, source_dir, loans.CSV_LINES)
     required = [c for c in loans.REQUIRED_FIELDS if c != "application_type"]
-    failed = [r["source_file"] for r in file_contracts(lines, parse_lines(lines), required).where("not passed").limit(5).collect()]
+    parsed = parsed_deliveries(spark, source_dir)
+    # The contracts, the quarantine and the stored records each go through all parsed records.
+    parsed.records = materialize(parsed.records, stable=True)
+    failed = [r["source_file"] for r in file_contracts(lines, parsed, required).where("not passed").limit(5).collect()]
     if failed:
         raise ValueError(f"delivered files fail their input contract: {', '.join(failed)}")
     wh = warehouse or Warehouse(spark)
-    records = typed_loan_records(spark, source_dir, wh)
+    records = typed_loan_records(spark, source_dir, wh, parsed)
+    parsed.records.unpersist()
     return write_reported(wh, lean_star(clean_loans(records, spec), spec)).fact
 
 

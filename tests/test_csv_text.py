@@ -175,3 +175,22 @@ def test_column_places_are_found_per_file(spark):
     assert got == [("1", "A", "36", None), ("2", "B", None, None), ("3", None, None, None), ("4", None, None, None)]
     each_record = records._jdf.queryExecution().optimizedPlan().toString().splitlines()[0]
     assert "array_position" not in each_record
+
+
+def test_refresh_parses_the_lines_once(spark, scratch, monkeypatch):
+    from starmart.plans import refresh
+    from starmart.sources.warehouse import Warehouse
+
+    # Made-up deliveries: a repeated record, one without a status, one with too many fields, and one over two lines.
+    header = "id,loan_amnt,funded_amnt,term,int_rate,installment,home_ownership,loan_status,issue_d,desc"
+    loan = "1,1000,900, 36 months, 10%,30,RENT,Current,Dec-2015,"
+    lines = [header, *[loan + "x"] * 5, loan.replace("Current", "") + "x", loan + "x,y", loan + '"x', 'y"']
+    df = spark.createDataFrame([("a.csv", i, t) for i, t in enumerate(lines)], "source_file string, line_no bigint, line string")
+    df.write.parquet(f"{scratch}/few_lines/loan_csv_lines.parquet")
+    calls, parse = [], csv_loads.parse_lines
+    monkeypatch.setattr(csv_loads, "parse_lines", lambda *args: calls.append(args) or parse(*args))
+    warehouse = Warehouse(spark, f"{scratch}/few_lines_warehouse", "few_lines")
+    fact = refresh.csv_star_refresh(spark, f"{scratch}/few_lines", warehouse).collect()
+    assert [tuple(r) for r in fact] == [(None, 1000.0, 900.0, " 36 months", 0.1, 30.0, 0, 0, 0)] * 6
+    assert warehouse.read("quarantined_csv_records").count() == 1
+    assert len(calls) == 1
